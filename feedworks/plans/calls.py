@@ -221,10 +221,15 @@ def archive_messages(feed: DataFrame, path: str, observation: Observation | None
         msgs = msgs.observe(observation, F.count("*").alias("records"))
     kept = msgs.where(F.col("value").isNotNull() & F.col("value").rlike(NON_WS))
     out = kept.select("topic", "topic_partition", "msg_offset", "msg_ts", "ts_type", "key", "value")
-    (out.coalesce(1) if single_file else out).write.mode("overwrite").json(path)
+    (out.coalesce(1) if single_file else out).write.mode("overwrite") \
+        .option("timestampFormat", ARCHIVE_TIME_FORMAT).json(path)
     schema = ("topic STRING, topic_partition INT, msg_offset BIGINT, msg_ts TIMESTAMP, "
               "ts_type INT, key STRING, value STRING")
-    return feed.sparkSession.read.schema(schema).json(path)
+    return feed.sparkSession.read.schema(schema).option("timestampFormat", ARCHIVE_TIME_FORMAT).json(path)
+
+
+# Archive timestamps keep microseconds and the UTC offset.
+ARCHIVE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 # ---- jobs over a tables folder -------------------------------------------
@@ -358,3 +363,154 @@ def run_call_graph_components(spark, folder):
 
 def run_call_failure_model(spark, folder):
     return call_failure_model(_feed(spark, folder), run_dir(spark, "call_failure_model"))
+
+
+# ---- reference SQL (DuckDB) over the exported topic, for testing ----------
+
+# Six-field calls parsed from the topic: trimmed, trailing commas removed.
+CALLS_SQL = r"""
+WITH v AS (
+  SELECT *, decode(msg_value) AS value FROM call_feed
+), n AS (
+  SELECT *, regexp_replace(regexp_replace(value, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'),
+                           ',+$', '') AS norm
+  FROM v WHERE value IS NOT NULL
+), s AS (
+  SELECT *, string_split(norm, ',') AS f FROM n
+), c AS (
+  SELECT *, f[1] AS station_id, f[2] AS caller, f[3] AS callee, f[4] AS call_status,
+         f[5] AS call_time, f[6] AS duration,
+         CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS BIGINT) END AS duration_ms,
+         CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS BIGINT) END AS call_ms
+  FROM s WHERE len(f) = 6
+)
+"""
+
+CALL_DURATION_BY_STATION_SQL = CALLS_SQL + r"""
+SELECT station_id, CAST(sum(duration_ms) AS BIGINT) AS total_duration
+FROM c WHERE duration_ms IS NOT NULL GROUP BY station_id
+"""
+
+TOTAL_CALL_DURATION_SQL = CALLS_SQL + r"""
+SELECT CAST(sum(duration_ms) AS BIGINT) AS total_duration FROM c WHERE duration_ms IS NOT NULL
+"""
+
+TOP_K_CALL_DURATIONS_SQL = CALLS_SQL + r"""
+SELECT duration_ms AS duration FROM c WHERE duration_ms IS NOT NULL
+ORDER BY duration_ms DESC LIMIT 10
+"""
+
+BOTTOM_K_CALL_DURATIONS_SQL = CALLS_SQL + r"""
+SELECT duration_ms AS duration FROM c WHERE duration_ms IS NOT NULL
+ORDER BY duration_ms ASC LIMIT 10
+"""
+
+CALL_DURATION_SECONDS_SQL = CALLS_SQL + r"""
+SELECT station_id, duration_ms / 1000.0 AS duration_s FROM c WHERE duration_ms IS NOT NULL
+"""
+
+FORMAT_CALL_TIMES_SQL = CALLS_SQL + r"""
+SELECT call_ms, strftime(make_timestamp(call_ms * 1000), '%Y%m%d%H%M%S') AS compact,
+       strftime(make_timestamp(call_ms * 1000), '%Y-%m-%d %H:%M:%S') AS readable
+FROM c WHERE call_ms IS NOT NULL
+"""
+
+CALLERS_UNION_CALLEES_SQL = CALLS_SQL + r"""
+SELECT DISTINCT number FROM (SELECT caller AS number FROM c UNION ALL SELECT callee FROM c)
+WHERE number <> ''
+"""
+
+CALLERS_AND_CALLEES_SQL = CALLS_SQL + r"""
+SELECT caller AS number FROM c WHERE caller <> '' INTERSECT SELECT callee FROM c
+"""
+
+CALLERS_NEVER_CALLED_SQL = CALLS_SQL + r"""
+SELECT caller FROM c AS o
+WHERE NOT EXISTS (SELECT 1 FROM c AS i WHERE i.callee IS NOT DISTINCT FROM o.caller)
+"""
+
+ENCODE_CALL_RECORDS_SQL = CALLS_SQL + r"""
+SELECT station_id AS msg_key, norm AS msg_value FROM c
+"""
+
+FIRST_CALL_RECORDS_SQL = r"""
+SELECT topic_partition, msg_offset, decode(msg_key) AS key, decode(msg_value) AS value
+FROM call_feed ORDER BY topic_partition, msg_offset LIMIT 20
+"""
+
+DECODE_MESSAGES_SQL = r"""
+SELECT decode(msg_key) AS key, decode(msg_value) AS value, topic, topic_partition, msg_offset,
+       timezone('UTC', msg_ts) AS msg_ts, ts_type
+FROM call_feed
+"""
+
+ARCHIVE_CALL_MESSAGES_SQL = r"""
+SELECT topic, topic_partition, msg_offset, timezone('UTC', msg_ts) AS msg_ts, ts_type,
+       decode(msg_key) AS key, decode(msg_value) AS value
+FROM call_feed
+WHERE msg_value IS NOT NULL AND regexp_matches(decode(msg_value), '[^ \t\n\x0B\f\r]')
+"""
+
+STATION_HOURLY_CALL_REPORT_SQL = CALLS_SQL + r"""
+, d AS (
+  SELECT DISTINCT ON (regexp_replace(value, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) *
+  FROM c WHERE call_ms IS NOT NULL AND duration_ms IS NOT NULL
+), k AS (
+  SELECT station_id, date_trunc('hour', make_timestamp(call_ms * 1000)) AS hour,
+         lower(regexp_replace(call_status, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) = 'success' AS ok,
+         duration_ms
+  FROM d
+)
+SELECT station_id, hour, count(*) AS calls, count(*) FILTER (WHERE ok) AS successes,
+       (count(*) FILTER (WHERE ok)) / count(*) AS success_rate,
+       CAST(coalesce(sum(duration_ms) FILTER (WHERE ok), 0) AS BIGINT) AS total_duration
+FROM k GROUP BY station_id, hour
+"""
+
+TOP3_DURATIONS_PER_STATION_SQL = CALLS_SQL + r"""
+SELECT station_id, list(duration_ms ORDER BY duration_ms DESC)[1:3] AS top_durations
+FROM c WHERE duration_ms IS NOT NULL GROUP BY station_id
+"""
+
+# First failed check of every record.
+CALL_QUALITY_SQL = r"""
+WITH v AS (
+  SELECT *, decode(msg_value) AS value FROM call_feed
+), s AS (
+  SELECT *, string_split(regexp_replace(regexp_replace(value,
+           '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'), ',+$', ''), ',') AS f
+  FROM v
+), q AS (
+  SELECT *, CASE
+    WHEN msg_value IS NULL THEN 'null_value'
+    WHEN regexp_full_match(value, '[ \t\n\x0B\f\r]*') THEN 'blank_value'
+    WHEN len(f) <> 6 THEN 'bad_field_count'
+    WHEN lower(regexp_replace(f[4], '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'))
+         NOT IN ('success', 'fail', 'busy', 'barring') THEN 'bad_status'
+    WHEN NOT regexp_full_match(f[5], '[+-]?[0-9]+') THEN 'bad_time'
+    WHEN NOT regexp_full_match(f[6], '[+-]?[0-9]+') THEN 'bad_duration'
+    ELSE 'valid' END AS status,
+    CASE WHEN len(f) = 6 THEN f[1] END AS station_id
+  FROM s
+)
+"""
+
+CALL_FEED_QUARANTINE_SQL = CALL_QUALITY_SQL + r"""
+SELECT topic_partition, msg_offset, station_id, status FROM q
+"""
+
+LAND_CALL_RECORDS_SQL = CALL_QUALITY_SQL + r"""
+, d AS (
+  SELECT DISTINCT ON (array_to_string(f, ',')) * FROM q WHERE status = 'valid'
+)
+SELECT f[1] AS station_id, f[2] AS caller, f[3] AS callee,
+       lower(regexp_replace(f[4], '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS call_status,
+       make_timestamp(CAST(f[5] AS BIGINT) * 1000) AS call_time,
+       CAST(f[6] AS BIGINT) AS duration_ms,
+       CAST(make_timestamp(CAST(f[5] AS BIGINT) * 1000) AS DATE) AS call_date
+FROM d
+"""
+
+CALL_SUCCESS_ETL_SQL = CALLS_SQL + r"""
+SELECT decode(msg_key) AS key, value FROM c WHERE call_status = 'success'
+"""

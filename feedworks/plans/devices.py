@@ -245,3 +245,120 @@ def run_approx_distinct_devices_by_type(spark: SparkSession, folder: str) -> Dat
 def run_approx_signal_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx_signal_percentiles(_feed(spark, folder))
 
+
+
+# ---- reference SQL (DuckDB) over the exported topic, for testing ----------
+
+# Device messages with fields by JSON path; invalid JSON gives null fields.
+DEVICE_FIELDS_SQL = r"""
+WITH v AS (
+  SELECT *, decode(msg_value) AS value FROM device_feed
+), j AS (
+  SELECT *, CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS valid
+  FROM v
+), o AS (
+  SELECT *, CASE WHEN valid THEN value END AS obj FROM j
+), f AS (
+  SELECT *,
+    obj ->> '$.device' AS device,
+    obj ->> '$.deviceType' AS device_type,
+    obj ->> '$.time' AS time_text,
+    CASE WHEN regexp_full_match(obj ->> '$.signal',
+                   '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(obj ->> '$.signal' AS DOUBLE) END AS signal
+  FROM o
+), d AS (
+  SELECT *, CASE WHEN regexp_full_match(time_text, '[+-]?[0-9]+')
+                 THEN TRY_CAST(time_text AS BIGINT) END AS event_ms
+  FROM f
+)
+"""
+
+DEVICE_STATS_SQL = DEVICE_FIELDS_SQL + r"""
+SELECT device_type, count(device_type) AS count_device, round(avg(signal), 2) AS avg_signal
+FROM d WHERE msg_value IS NOT NULL AND octet_length(msg_value) > 0 AND signal > 30
+GROUP BY device_type
+"""
+
+DEVICE_STATS_TYPED_SQL = DEVICE_FIELDS_SQL + r"""
+SELECT device_type, count(device_type) AS count_device, avg(signal) AS avg_signal
+FROM d WHERE msg_value IS NOT NULL AND octet_length(msg_value) > 0 AND valid AND signal > 90
+GROUP BY device_type
+"""
+
+STREAM_DEVICE_STATS_TYPED_SQL = DEVICE_FIELDS_SQL + r"""
+SELECT device_type, count(device) AS count_device, avg(signal) AS avg_signal
+FROM d WHERE msg_value IS NOT NULL AND octet_length(msg_value) > 0 AND valid AND signal > 10
+GROUP BY device_type
+"""
+
+EXTRACT_DEVICE_FIELDS_SQL = DEVICE_FIELDS_SQL + r"""
+SELECT topic_partition, msg_offset, decode(msg_key) AS key, device, device_type, signal, event_ms
+FROM d
+"""
+
+DECODE_DEVICE_RECORDS_SQL = DEVICE_FIELDS_SQL + r"""
+SELECT topic_partition, msg_offset, device, device_type, signal, event_ms,
+       NOT valid AS corrupt, value AS raw
+FROM d WHERE msg_value IS NOT NULL AND octet_length(msg_value) > 0
+"""
+
+# First failed check of every record.
+DEVICE_QUALITY_SQL = DEVICE_FIELDS_SQL + r"""
+, q AS (
+  SELECT *, CASE
+    WHEN msg_value IS NULL THEN 'null_value'
+    WHEN regexp_full_match(value, '[ \t\n\x0B\f\r]*') THEN 'blank_value'
+    WHEN NOT valid THEN 'malformed_json'
+    WHEN device IS NULL OR device = '' THEN 'missing_device'
+    WHEN device_type IS NULL THEN 'missing_type'
+    WHEN signal IS NULL OR signal < 0 THEN 'bad_signal'
+    WHEN event_ms IS NULL THEN 'bad_time'
+    ELSE 'valid' END AS status
+  FROM d
+)
+"""
+
+DEVICE_FEED_QUARANTINE_SQL = DEVICE_QUALITY_SQL + r"""
+SELECT topic_partition, msg_offset, device, status FROM q
+"""
+
+DEVICE_SILENCE_GAPS_SQL = DEVICE_FIELDS_SQL + r"""
+, t AS (
+  SELECT DISTINCT device, event_ms AS t FROM d
+  WHERE valid AND device <> '' AND event_ms IS NOT NULL
+), p AS (
+  SELECT device, t, lag(t) OVER (PARTITION BY device ORDER BY t) AS prev FROM t
+)
+SELECT device, make_timestamp(prev * 1000) AS gap_start, make_timestamp(t * 1000) AS gap_end,
+       t - prev AS gap_ms
+FROM p WHERE t - prev > 600000
+"""
+
+DEVICE_DAILY_HEALTH_SQL = DEVICE_QUALITY_SQL + r"""
+, m AS (
+  SELECT msg_key, msg_value, any_value(device) AS device, any_value(signal) AS signal,
+         any_value(event_ms) AS event_ms, min(msg_ts) AS msg_ts
+  FROM q WHERE status = 'valid' GROUP BY msg_key, msg_value
+)
+SELECT device, CAST(make_timestamp(event_ms * 1000) AS DATE) AS day, count(*) AS messages,
+       avg(signal) AS avg_signal, max(signal) AS max_signal,
+       count(*) FILTER (WHERE epoch_us(msg_ts) - event_ms * 1000 > 60000000) AS late_messages
+FROM m GROUP BY 1, 2
+"""
+
+MERGE_DEVICE_LATEST_STATE_SQL = DEVICE_QUALITY_SQL + r"""
+SELECT device, device_type, signal, event_ms FROM q WHERE status = 'valid'
+QUALIFY row_number() OVER (PARTITION BY device
+          ORDER BY event_ms DESC, msg_ts DESC, topic_partition DESC, msg_offset DESC) = 1
+"""
+
+DEVICE_WINDOW_STATS_SQL = DEVICE_FIELDS_SQL + r"""
+, w AS (
+  SELECT make_timestamp((event_ms // 60000) * 60000 * 1000) AS window_start, device_type, signal
+  FROM d WHERE valid AND event_ms IS NOT NULL AND signal IS NOT NULL
+)
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, device_type,
+       count(*) AS messages, avg(signal) AS avg_signal
+FROM w GROUP BY window_start, device_type
+"""

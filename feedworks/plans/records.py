@@ -172,3 +172,75 @@ def run_read_json_inferred(spark, folder):
 
 # Usual member order of action messages, used to order inferred columns.
 ACTION_COLUMNS = ["eventTime", "eventType", "userID", "page"]
+
+
+# ---- reference SQL (DuckDB) over the tables, for testing -------------------
+
+# Rating lines split on '::' after trimming and stripping trailing separators.
+RATINGS_SQL = r"""
+WITH s AS (
+  SELECT line_id, string_split(regexp_replace(regexp_replace(line,
+           '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'), '(::)+$', ''), '::') AS f
+  FROM rating_lines
+), r AS (
+  SELECT line_id, f[1] AS user_id, f[2] AS item_id, CAST(f[3] AS DOUBLE) AS rating,
+         CAST(f[4] AS BIGINT) AS ts
+  FROM s
+  WHERE len(f) = 4 AND regexp_full_match(f[3], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+    AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
+)
+"""
+
+PARSE_RATING_LINES_SQL = RATINGS_SQL + "SELECT line_id, user_id, item_id, rating, ts FROM r"
+
+TOP_RATED_ITEMS_SQL = RATINGS_SQL + r"""
+SELECT item_id, round(avg(rating), 2) AS avg_rating, count(*) AS cnt FROM r
+GROUP BY item_id HAVING count(*) > 0
+ORDER BY avg_rating DESC, cnt DESC, item_id ASC LIMIT 10
+"""
+
+MAX_ITEM_ID_SQL = RATINGS_SQL + "SELECT max(item_id) AS max_item_id FROM r"
+
+# People lines split on ';' after trimming and stripping trailing separators.
+PEOPLE_SQL = r"""
+WITH s AS (
+  SELECT file_name, line_no, string_split(regexp_replace(regexp_replace(line,
+           '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'), ';+$', ''), ';') AS f
+  FROM people_lines WHERE NOT regexp_full_match(line, '[ \t\n\x0B\f\r]*')
+), p AS (
+  SELECT file_name, line_no, f[1] AS name, TRY_CAST(f[2] AS INTEGER) AS age, f[3] AS hobby
+  FROM s WHERE len(f) = 3 AND regexp_full_match(f[2], '[+-]?[0-9]+')
+    AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+)
+"""
+
+PEOPLE_RECORDS_SQL = PEOPLE_SQL + "SELECT file_name, line_no, name, age, hobby FROM p"
+
+INTEGER_AVG_AGE_BY_HOBBY_SQL = PEOPLE_SQL + r"""
+SELECT hobby, CAST(trunc(sum(age) / count(*)) AS BIGINT) AS avg_age FROM p GROUP BY hobby
+"""
+
+# People lines read as headerless ';' CSV: empty or missing fields are null.
+YOUNG_HOBBY_COUNTS_SQL = r"""
+WITH s AS (
+  SELECT string_split(line, ';') AS f FROM people_lines WHERE line <> ''
+), p AS (
+  SELECT CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS age,
+         nullif(f[3], '') AS hobby
+  FROM s
+)
+SELECT hobby, count(*) AS count FROM p WHERE age < 25 GROUP BY hobby
+"""
+
+READ_JSON_INFERRED_SQL = r"""
+WITH l AS (
+  SELECT line, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS ok
+  FROM user_actions WHERE NOT regexp_full_match(line, '[ \t\n\x0B\f\r]*')
+), o AS (
+  SELECT line, ok, CASE WHEN ok THEN line END AS obj FROM l
+)
+SELECT obj ->> '$.eventTime' AS eventTime, obj ->> '$.eventType' AS eventType,
+       obj ->> '$.userID' AS userID, obj ->> '$.page' AS page,
+       CASE WHEN NOT ok THEN line END AS corrupt_record
+FROM o
+"""

@@ -29,3 +29,6 @@ def run_word_totals_sql(spark, folder):
     totals = tables.load(spark, folder, "word_totals")
     return run_sql(spark, WORD_TOTALS_SQL.replace("word_totals", f"word_totals_{suffix}"),
                    **{f"word_totals_{suffix}": totals})
+
+# The same statement in DuckDB, for testing.
+WORD_TOTALS_DUCKDB_SQL = "SELECT word, CAST(sum(cnt) AS BIGINT) AS total FROM word_totals GROUP BY word"

@@ -234,3 +234,126 @@ def run_sync_error_budget(spark, folder):
 def run_sync_metrics(spark, folder):
     source = tables.load(spark, folder, "word_totals").select("id", "word", "cnt", "updated_at")
     return copy_with_metrics(source, run_dir(spark, "sync_metrics"))
+
+
+# ---- reference SQL (DuckDB) over the tables, for testing -------------------
+
+# Specs that are one valid JSON object.
+VALID_SPECS_SQL = r"""
+WITH v AS (
+  SELECT job_id, CASE WHEN CASE WHEN json_valid(spec) THEN json_type(spec) = 'OBJECT' ELSE false END
+                      THEN spec END AS spec
+  FROM sync_jobs
+), s AS (
+  SELECT job_id, spec FROM v WHERE spec IS NOT NULL
+)
+"""
+
+EXPAND_JSON_ARRAYS_SQL = VALID_SPECS_SQL + r"""
+, c AS (
+  SELECT job_id, spec, json_extract(spec, '$.job.content[0].writer.parameter.column') AS cols FROM s
+), e AS (
+  SELECT job_id, spec, cols,
+         unnest(range(CAST(coalesce(json_array_length(cols), 0) AS BIGINT))) AS pos
+  FROM c
+)
+SELECT job_id, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(cols, '$[' || pos || '].name') AS name,
+       json_extract_string(cols, '$[' || pos || '].type') AS type,
+       TRY_CAST(json_extract_string(spec, '$.job.setting.errorLimit.record') AS DECIMAL(20, 0)) AS error_limit,
+       TRY_CAST(json_extract_string(spec, '$.job.setting.speed.channel') AS INTEGER) AS channel
+FROM e
+"""
+
+SYNC_COLUMN_MAPPING_SQL = VALID_SPECS_SQL + r"""
+, r AS (
+  SELECT job_id, spec, unnest(range(CAST(coalesce(json_array_length(spec,
+           '$.job.content[0].reader.parameter.column'), 0) AS BIGINT))) AS place
+  FROM s
+), k AS (
+  SELECT job_id, spec, place,
+    json_extract_string(spec, '$.job.content[0].reader.parameter.column[' || place || '].name') AS source_name,
+    coalesce(TRY_CAST(json_extract_string(spec,
+      '$.job.content[0].reader.parameter.column[' || place || '].index') AS INTEGER), place) AS position
+  FROM r
+), o AS (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY position, place) - 1 AS rank FROM k
+)
+SELECT job_id, CAST(rank AS INTEGER) AS rank, source_name,
+  json_extract_string(spec, '$.job.content[0].writer.parameter.column[' || rank || '].name') AS target_name,
+  json_extract_string(spec, '$.job.content[0].writer.parameter.column[' || rank || '].type') AS target_type
+FROM o
+"""
+
+SYNC_TARGET_DDL_SQL = VALID_SPECS_SQL + r"""
+, w AS (
+  SELECT job_id, json_extract(spec, '$.job.content[0].writer.parameter.column') AS cols,
+         json_extract(spec, '$.job.content[0].writer.parameter.connection') AS conns
+  FROM s
+), cn AS (
+  SELECT job_id, cols, conns,
+         unnest(range(CAST(coalesce(json_array_length(conns), 0) AS BIGINT))) AS ci
+  FROM w WHERE coalesce(json_array_length(cols), 0) > 0
+), t AS (
+  SELECT job_id, cols, coalesce(json_extract_string(conns, '$[' || ci || '].jdbcUrl'), '') AS url,
+         json_extract(conns, '$[' || ci || '].table') AS tabs
+  FROM cn
+), tt AS (
+  SELECT job_id, cols, url, json_extract_string(tabs, '$[' || ti || ']') AS target_table
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(tabs), 0) AS BIGINT))) AS ti FROM t)
+), q AS (
+  SELECT *, CASE WHEN starts_with(url, 'jdbc:mysql') THEN '`'
+                 WHEN starts_with(url, 'jdbc:oracle') OR starts_with(url, 'jdbc:postgresql')
+                      OR starts_with(url, 'jdbc:pivotal:greenplum') THEN '"'
+                 ELSE '' END AS qc
+  FROM tt
+), cq AS (
+  SELECT job_id, target_table, qc, k,
+         json_extract_string(cols, '$[' || k || '].name') AS cname,
+         json_extract_string(cols, '$[' || k || '].type') AS ctype
+  FROM (SELECT *, unnest(range(CAST(json_array_length(cols) AS BIGINT))) AS k FROM q)
+), d AS (
+  SELECT *,
+    CASE WHEN qc = '' OR (length(cname) >= 2 AND starts_with(cname, qc) AND ends_with(cname, qc))
+         THEN cname ELSE qc || cname || qc END
+    || ' ' || CASE ctype WHEN 'double' THEN 'double precision' WHEN 'string' THEN 'text' ELSE ctype END
+    AS def,
+    CASE WHEN qc = '' OR (length(target_table) >= 2 AND starts_with(target_table, qc)
+                          AND ends_with(target_table, qc))
+         THEN target_table ELSE qc || target_table || qc END AS qtable
+  FROM cq
+)
+SELECT job_id, target_table,
+       'create table ' || qtable || ' (' || string_agg(def, ',' ORDER BY k) || ')' AS create_sql
+FROM d GROUP BY job_id, target_table, qtable
+"""
+
+SYNC_TABLE_SQL = "SELECT id, word, cnt, timezone('UTC', updated_at) AS updated_at FROM word_totals"
+
+SYNC_ERROR_BUDGET_SQL = r"""
+WITH s AS (
+  SELECT string_split(regexp_replace(regexp_replace(line,
+           '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'), '(::)+$', ''), '::') AS f
+  FROM rating_lines WHERE NOT regexp_full_match(line, '[ \t\n\x0B\f\r]*')
+), k AS (
+  SELECT coalesce(len(f) = 4 AND regexp_full_match(f[3], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+                  AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL,
+                  false) AS ok
+  FROM s
+)
+SELECT count(*) FILTER (WHERE ok) AS accepted, count(*) FILTER (WHERE NOT ok) AS rejected,
+       count(*) FILTER (WHERE NOT ok) <= 100 AS loaded
+FROM k
+"""
+
+SYNC_METRICS_SQL = r"""
+WITH b AS (
+  SELECT strlen(CAST(id AS VARCHAR)) + coalesce(strlen(word), 0)
+         + coalesce(strlen(CAST(cnt AS VARCHAR)), 0)
+         + coalesce(strlen(strftime(timezone('UTC', updated_at), '%Y-%m-%d %H:%M:%S.%f')), 0) AS n
+  FROM word_totals
+)
+SELECT count(*) AS records_read, count(*) AS records_written,
+       CAST(sum(n) AS BIGINT) AS bytes_read, CAST(sum(n) AS BIGINT) AS bytes_written
+FROM b
+"""

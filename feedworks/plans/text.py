@@ -205,3 +205,80 @@ def run_join_cross(spark, folder):
     region = tables.load(spark, folder, "region").select("r_regionkey", "r_name")
     nation = tables.load(spark, folder, "nation").select("n_nationkey", "n_name")
     return rel.join_cross(region, nation)
+
+
+# ---- reference SQL (DuckDB) over the tables, for testing -------------------
+
+# All whitespace-separated tokens of text_lines.
+TOKENS_SQL = r"""
+WITH t AS (
+  SELECT word FROM (
+    SELECT unnest(regexp_split_to_array(line, '[ \t\n\x0B\f\r]+')) AS word
+    FROM text_lines WHERE line IS NOT NULL)
+  WHERE word <> ''
+), wc AS (
+  SELECT word, count(*) AS count FROM t GROUP BY word
+)
+"""
+
+WORD_COUNT_SQL = TOKENS_SQL + "SELECT word, count FROM wc"
+
+WORD_COUNT_TO_TEXT_SQL = TOKENS_SQL + "SELECT word, count FROM wc WHERE word <> 'hadoop'"
+
+WORD_COUNT_WITH_REJECTS_SQL = TOKENS_SQL + r"""
+SELECT word, count FROM wc WHERE word NOT IN (',', '.', '!', '#', '$', '&')
+"""
+
+WORD_COUNT_PER_SHARD_SQL = r"""
+SELECT CAST(line_id % 3 AS INTEGER) AS shard, word, count(*) AS count FROM (
+  SELECT line_id, unnest(regexp_split_to_array(line, '[ \t\n\x0B\f\r]+')) AS word
+  FROM text_lines WHERE line IS NOT NULL)
+WHERE word <> '' GROUP BY 1, 2
+"""
+
+WORDS_BY_INITIAL_BUCKET_SQL = TOKENS_SQL + r"""
+SELECT word, count,
+       CAST(CASE WHEN regexp_matches(word, '^[a-z]') THEN 0
+                 WHEN regexp_matches(word, '^[A-Z]') THEN 1 ELSE 2 END AS INTEGER) AS bucket
+FROM wc
+"""
+
+WORD_TOTALS_BY_HASH_PARTITION_SQL = r"""
+SELECT word, CAST(sum(cnt) AS BIGINT) AS total FROM word_totals GROUP BY word
+"""
+
+WORD_COUNT_TO_CELLS_SQL = TOKENS_SQL + r"""
+SELECT encode(word) AS row_key, encode('info') AS family, encode('count') AS qualifier,
+       encode(CAST(count AS VARCHAR)) AS cell_value
+FROM wc
+"""
+
+APPROX_FREQUENT_WORDS_EXACT_SQL = TOKENS_SQL + r"""
+SELECT word, count AS est_count FROM wc
+WHERE count >= 0.001 * (SELECT sum(count) FROM wc)
+"""
+
+LINE_BYTE_OFFSETS_SQL = r"""
+SELECT source, line_no, CAST(strlen(line) AS BIGINT) AS line_bytes,
+       CAST(coalesce(sum(strlen(line) + 1) OVER (PARTITION BY source ORDER BY line_no
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS byte_offset
+FROM text_lines WHERE starts_with(source, 'hdfs://')
+"""
+
+JOIN_INNER_SQL = TOKENS_SQL + r"""
+SELECT l.id, l.word, l.cnt, r.count FROM word_totals l JOIN wc r ON l.word IS NOT DISTINCT FROM r.word
+"""
+
+JOIN_LEFT_SQL = TOKENS_SQL + r"""
+SELECT l.id, l.word, l.cnt, r.count FROM word_totals l LEFT JOIN wc r
+ON l.word IS NOT DISTINCT FROM r.word
+"""
+
+JOIN_FULL_SQL = TOKENS_SQL + r"""
+SELECT l.id, CASE WHEN l.id IS NOT NULL THEN l.word ELSE r.word END AS word, l.cnt, r.count
+FROM word_totals l FULL JOIN wc r ON l.word IS NOT DISTINCT FROM r.word
+"""
+
+JOIN_CROSS_SQL = r"""
+SELECT r_regionkey, r_name, n_nationkey, n_name FROM region, nation
+"""

@@ -96,3 +96,34 @@ def run_export_word_totals_extended(spark, folder):
 def run_catalog_filter_to_parquet(spark, folder):
     name = register_table(spark, "word_totals", tables.table_path(folder, "word_totals"))
     return filter_to_parquet(spark, name, run_dir(spark, "catalog_filter"), threshold=10)
+
+
+# ---- reference SQL (DuckDB) over the tables, for testing -------------------
+
+PADDED_WORD_IDS_SQL = "SELECT id, printf('W%012d', id) AS padded FROM word_totals"
+
+RENDER_ROWS_SQL = r"""
+SELECT CAST(id AS VARCHAR) AS id, word, CAST(cnt AS VARCHAR) AS cnt,
+       strftime(timezone('UTC', updated_at), '%Y-%m-%d %H:%M:%S') AS updated_at
+FROM word_totals
+"""
+
+PAGINATE_QUERY_RESULT_SQL = r"""
+SELECT id, word, cnt, timezone('UTC', updated_at) AS updated_at,
+       (SELECT count(*) FROM word_totals) AS total
+FROM word_totals ORDER BY id LIMIT 100 OFFSET 0
+"""
+
+EXPORT_WORD_TOTALS_EXTENDED_SQL = r"""
+SELECT id, word, cnt, timezone('UTC', updated_at) AS updated_at,
+       CAST(NULL AS VARCHAR) AS school, CAST(NULL AS INTEGER) AS grand,
+       CASE WHEN regexp_full_match(word, '[ \t\n\x0B\f\r]*[+-]?[0-9]+[ \t\n\x0B\f\r]*')
+            THEN TRY_CAST(regexp_replace(word, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')
+                          AS INTEGER) END AS game,
+       word AS lol, TRY_CAST(cnt AS INTEGER) AS chiji
+FROM word_totals
+"""
+
+CATALOG_FILTER_TO_PARQUET_SQL = r"""
+SELECT id, word, cnt, timezone('UTC', updated_at) AS updated_at FROM word_totals WHERE cnt > 10
+"""

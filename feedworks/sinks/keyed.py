@@ -60,14 +60,14 @@ def upsert(updates: DataFrame, path: str, keys: list[str], part: Column | None =
     except AnalysisException:
         current = None
     if current is None:
-        new.write.mode("overwrite").partitionBy(PART).parquet(path)
+        new.repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(path)
         return
     touched = new.select(PART).distinct()
     affected = current.join(touched, PART, "left_semi")
     n, c = new.alias("n"), affected.alias("c")
     kept = c.join(n, _key_match(c, n, keys), "left_anti").select(*[F.col(f"c.{x}") for x in current.columns])
     merged = kept.unionByName(new.select(*current.columns)).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(PART).parquet(path))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.binary import utf8
 from feedworks.functions.delimited import field, split_fields, to_long
-from feedworks.plans.calls import MAX_EPOCH_MS, MIN_EPOCH_MS, calls
+from feedworks.plans.calls import CALLS_SQL, MAX_EPOCH_MS, MIN_EPOCH_MS, calls
 from feedworks.session import run_dir
 from feedworks.sinks.keyed import read_keyed_table, upsert_sink
 from feedworks.streaming.runner import run_once, start, stream_table
@@ -69,3 +69,17 @@ def run_stream_station_success_windows(spark, folder):
     return read_keyed_table(spark, f"{root}/table",
                             "station_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
                             "calls BIGINT, successes BIGINT")
+
+
+# ---- reference SQL (DuckDB) over the tables, for testing -------------------
+
+STREAM_STATION_SUCCESS_WINDOWS_SQL = CALLS_SQL + r"""
+, w AS (
+  SELECT station_id, make_timestamp((call_ms // 300000) * 300000 * 1000) AS window_start,
+         call_status = 'success' AS ok
+  FROM c WHERE call_ms IS NOT NULL
+)
+SELECT station_id, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS calls, count(*) FILTER (WHERE ok) AS successes
+FROM w GROUP BY station_id, window_start
+"""

@@ -135,3 +135,89 @@ def run_stream_young_hobby_counts(spark, folder):
                  .orderBy(F.col("count").desc()))
 
 
+
+
+# ---- reference SQL (DuckDB) over the tables, for testing -------------------
+
+# (line_id, event_time, word) for every parsable timed line.
+EVENT_LINES_SQL = r"""
+WITH s AS (
+  SELECT line_id, source, line,
+         regexp_extract(line, '^([^,]*),', 1) AS head,
+         substr(line, strpos(line, ',') + 1) AS rest
+  FROM timed_lines WHERE strpos(line, ',') > 0
+), p AS (
+  SELECT line_id, source,
+    regexp_replace(CASE WHEN source = 'sentences' THEN head ELSE rest END,
+                   '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS ttext,
+    CASE WHEN source = 'sentences' THEN rest
+         ELSE regexp_replace(head, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') END AS wtext
+  FROM s
+), e AS (
+  SELECT line_id, source, wtext, TRY_CAST(ttext AS TIMESTAMP) AS event_time FROM p
+  WHERE regexp_full_match(ttext, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?')
+), w AS (
+  SELECT line_id, source, event_time, unnest(regexp_split_to_array(wtext, '[ \t\n\x0B\f\r]+')) AS word
+  FROM e WHERE source = 'sentences' AND event_time IS NOT NULL
+  UNION ALL
+  SELECT line_id, source, event_time, wtext AS word
+  FROM e WHERE source <> 'sentences' AND event_time IS NOT NULL
+), ev AS (
+  SELECT * FROM w WHERE word <> ''
+)
+"""
+
+PARSE_EVENT_LINES_SQL = EVENT_LINES_SQL + "SELECT line_id, event_time, word FROM ev"
+
+# Each occurrence falls in the two ten-second windows starting on the five
+# seconds at or before it.
+SLIDING_COUNTS_SQL = EVENT_LINES_SQL + r"""
+, b AS (
+  SELECT source, word, make_timestamp((epoch_us(event_time) // 5000000) * 5000000) AS b0 FROM ev
+), x AS (
+  SELECT source, word, b0 AS window_start FROM b
+  UNION ALL SELECT source, word, b0 - INTERVAL 5 SECOND FROM b
+)
+SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, word, count(*) AS count
+FROM x WHERE source = '{source}' GROUP BY window_start, word
+"""
+
+STREAM_SLIDING_COUNTS_SQL = SLIDING_COUNTS_SQL.replace("{source}", "sentences")
+
+STREAM_WATERMARKED_COUNTS_SQL = SLIDING_COUNTS_SQL.replace("{source}", "words")
+
+# Action lines with fields by JSON path; invalid JSON gives null fields.
+ACTIONS_SQL = r"""
+WITH l AS (
+  SELECT line, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS ok
+  FROM user_actions WHERE NOT regexp_full_match(line, '[ \t\n\x0B\f\r]*')
+), o AS (
+  SELECT ok, CASE WHEN ok THEN line END AS obj FROM l
+), a AS (
+  SELECT ok, obj ->> '$.userID' AS user_id, obj ->> '$.eventType' AS event_type,
+         obj ->> '$.eventTime' AS event_text
+  FROM o
+)
+"""
+
+STREAM_DEDUP_ACTIONS_SQL = ACTIONS_SQL + r"""
+SELECT DISTINCT user_id, event_type, CAST(1 AS BIGINT) AS count FROM a
+"""
+
+STREAM_USER_SESSIONS_SQL = ACTIONS_SQL + r"""
+, d AS (
+  SELECT DISTINCT user_id, event_type, TRY_CAST(event_text AS TIMESTAMP) AS event_ts FROM a
+  WHERE ok AND user_id IS NOT NULL
+    AND regexp_full_match(event_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+), g AS (
+  SELECT *, CASE WHEN event_ts - lag(event_ts) OVER w < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new
+  FROM d WHERE event_ts IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY event_ts)
+), s AS (
+  SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY event_ts
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM g
+)
+SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS actions
+FROM s GROUP BY user_id, sid
+"""
