@@ -8,7 +8,7 @@ valid only when it is exactly one JSON object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,24 +30,28 @@ JSON_NUMBER_RE = "^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?$"
 PLAIN_NUMBER_RE = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def parse_object(c, keys: list[str]) -> Column:
-    """Parse JSON text into a struct of the given keys as text plus a validity flag.
+def with_json_fields(df: DataFrame, text_col: str, keys: list[str], prefix: str = "_j_",
+                     valid_col: str = "valid") -> DataFrame:
+    """Parse JSON text once and add its members as text columns ``prefix + key``.
 
-    The result struct has one STRING field per key (numbers keep their JSON
-    text, nested values their JSON text) and a boolean ``valid``.  Missing,
-    null and invalid messages give null fields; ``valid`` is false for
-    anything that is not one complete JSON object.
+    Numbers keep their JSON text and nested values their JSON text; missing
+    and null members are null.  ``valid_col`` is true only for one complete
+    JSON object; for anything else every member column is null.
+
+    The parse runs inside a generator, so later filters and expressions work
+    on its output columns and never repeat the parse.
     """
-    c = F.col(c) if isinstance(c, str) else c
     schema = T.StructType([T.StructField(k, T.StringType()) for k in keys]
                           + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(c, schema, strict_options())
-    trimmed = trim_ws(c)
-    valid = (parsed.isNotNull() & parsed[CORRUPT].isNull()
-             & trimmed.startswith("{") & trimmed.endswith("}"))
-    valid = F.coalesce(valid, F.lit(False))
-    return F.struct(*[F.when(valid, parsed[k]).alias(k) for k in keys],
-                    valid.alias("valid"))
+    parsed = F.from_json(F.col(text_col), schema, strict_options())
+    names = [prefix + k for k in keys] + [prefix + CORRUPT]
+    out = df.select("*", F.inline(F.array(parsed)).alias(*names))
+    trimmed = trim_ws(text_col)
+    valid = F.coalesce(F.col(prefix + CORRUPT).isNull() & trimmed.startswith("{")
+                       & trimmed.endswith("}"), F.lit(False))
+    out = out.withColumn(valid_col, valid)
+    return out.select(*[c for c in out.columns if c not in names],
+                      *[F.when(F.col(valid_col), F.col(prefix + k)).alias(prefix + k) for k in keys])
 
 
 def as_double(c) -> Column:

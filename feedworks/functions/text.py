@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The six separator characters, as a Java regex character class.
+# The six separator characters, as a Java regex character class and as text.
 WS = "[ \\t\\n\\x0B\\f\\r]"
 NON_WS = "[^ \\t\\n\\x0B\\f\\r]"
+WS_CHARS = " \t\n\x0b\f\r"
 
 
 def _col(c) -> Column:
@@ -22,12 +23,12 @@ def _col(c) -> Column:
 def is_blank(c) -> Column:
     """True for null, empty and whitespace-only text."""
     c = _col(c)
-    return c.isNull() | ~c.rlike(NON_WS)
+    return c.isNull() | (trim_ws(c) == "")
 
 
 def trim_ws(c) -> Column:
     """Remove leading and trailing whitespace characters."""
-    return F.regexp_replace(_col(c), f"^{WS}+|{WS}+$", "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def split_ws(c) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedworks import tables
 from feedworks.functions.binary import utf8
+from feedworks.functions.computed import with_computed
 from feedworks.functions.delimited import field, is_integer_text, normalize_record, split_fields, to_long
 from feedworks.functions.text import NON_WS, is_blank, trim_ws
 from feedworks.operators import relational as rel
@@ -30,10 +31,9 @@ MIN_EPOCH_MS, MAX_EPOCH_MS = -62_135_596_800_000, 253_402_300_799_999
 
 def call_fields(feed: DataFrame) -> DataFrame:
     """Add text ``value``, the field array ``_f`` and its size ``_n``."""
-    value = utf8("msg_value")
-    return (feed.withColumn("value", value)
-                .withColumn("_f", split_fields("value", ","))
-                .withColumn("_n", F.size("_f")))
+    with_value = with_computed(feed, {"value": utf8("msg_value")})
+    with_f = with_computed(with_value, {"_f": split_fields("value", ",")})
+    return with_f.withColumn("_n", F.size("_f"))
 
 
 def calls(feed: DataFrame) -> DataFrame:

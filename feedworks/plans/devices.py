@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedworks import tables
 from feedworks.functions.binary import utf8
-from feedworks.functions.jsonfields import as_double, as_long, is_integer, parse_object
+from feedworks.functions.jsonfields import as_double, as_long, is_integer, with_json_fields
 from feedworks.functions.text import is_blank
 from feedworks.operators.sketches import approx_distinct, approx_percentiles
 from feedworks.operators.timeseries import gaps_over
@@ -29,16 +29,14 @@ def device_fields(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     The message is parsed once; ``_time_text`` keeps the raw time text for
     integer checks.
     """
-    return (df.withColumn("value", utf8(value_col))
-              .withColumn("_p", parse_object("value", DEVICE_KEYS))
-              .select("*",
-                      F.col("_p.device").alias("device"),
-                      F.col("_p.deviceType").alias("device_type"),
-                      as_double("_p.signal").alias("signal"),
-                      as_long("_p.time").alias("event_ms"),
-                      F.col("_p.valid").alias("valid"),
-                      F.col("_p.time").alias("_time_text"))
-              .drop("_p"))
+    parsed = with_json_fields(df.withColumn("value", utf8(value_col)), "value", DEVICE_KEYS)
+    return (parsed.select("*",
+                          F.col("_j_device").alias("device"),
+                          F.col("_j_deviceType").alias("device_type"),
+                          as_double("_j_signal").alias("signal"),
+                          as_long("_j_time").alias("event_ms"),
+                          F.col("_j_time").alias("_time_text"))
+                  .drop("_j_device", "_j_deviceType", "_j_signal", "_j_time"))
 
 
 def _present(df: DataFrame) -> DataFrame:
@@ -159,11 +157,13 @@ def device_silence_gaps(feed: DataFrame, min_gap_ms: int = 600_000) -> DataFrame
                        (F.col("t") - F.col("prev_t")).alias("gap_ms"))
 
 
-def dedup_copies(df: DataFrame) -> DataFrame:
-    """One row per byte-equal (key, value): the copy with the lowest msg_ts."""
-    first = F.min_by(F.struct("*"), F.struct("msg_ts", "topic_partition", "msg_offset"))
-    return (df.groupBy(F.col("msg_key").alias("_k"), F.col("msg_value").alias("_v"))
-              .agg(first.alias("_r")).select("_r.*"))
+def first_copies(feed: DataFrame) -> DataFrame:
+    """One row per byte-equal (key, value) with the lowest msg_ts of its copies.
+
+    Copies are combined per task before the shuffle, so a message repeated
+    many times costs one row per task.
+    """
+    return feed.groupBy("msg_key", "msg_value").agg(F.min("msg_ts").alias("msg_ts"))
 
 
 def device_daily_health(feed: DataFrame, late_after_s: int = 60) -> DataFrame:
@@ -171,12 +171,10 @@ def device_daily_health(feed: DataFrame, late_after_s: int = 60) -> DataFrame:
 
     Valid records only; byte-equal copies count once (the earliest).  A
     message is late when it was appended more than ``late_after_s`` seconds
-    after its event time.
+    after its event time.  Copies are merged before parsing, so each
+    distinct message is parsed once.
     """
-    valid = valid_device_messages(feed).select(
-        "msg_key", "msg_value", "msg_ts", "topic_partition", "msg_offset",
-        "device", "signal", "event_ms")
-    msgs = dedup_copies(valid)
+    msgs = valid_device_messages(first_copies(feed))
     late = (F.unix_micros("msg_ts") - F.col("event_ms") * 1000) > late_after_s * 1_000_000
     return (msgs.groupBy("device", F.to_date(F.timestamp_millis("event_ms")).alias("day"))
                 .agg(F.count("*").alias("messages"), F.avg("signal").alias("avg_signal"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks import tables
+from feedworks.functions.computed import with_computed
 from feedworks.functions.delimited import field, is_decimal_text, is_integer_text, split_fields, to_int
 from feedworks.functions.text import is_blank
 from feedworks.operators import relational as rel
@@ -30,8 +31,8 @@ def parse_delimited(lines: DataFrame, sep: str, names: list[str], checks: dict,
     ``kept`` and ``rejected`` are reported.
     """
     keep = keep or []
-    f = split_fields(line_col, sep)
-    parsed = lines.select(*keep, f.alias("_f"), F.col(line_col).alias("_line"))
+    parsed = with_computed(lines.select(*keep, F.col(line_col).alias("_line")),
+                           {"_f": split_fields("_line", sep)})
     ok = F.size("_f") == len(names)
     for i, name in enumerate(names):
         if name in checks:

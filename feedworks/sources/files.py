@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedworks.functions.jsonfields import strict_options
-from feedworks.functions.text import is_blank
+from feedworks.functions.text import is_blank, trim_ws
 
 
 def read_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -63,7 +63,7 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line",
                           + [T.StructField(corrupt_col, T.StringType())])
     line = F.col(line_col)
     parsed = F.from_json(line, schema, strict_options(corrupt_col))
-    trimmed = F.regexp_replace(line, "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$", "")
+    trimmed = trim_ws(line)
     ok = F.coalesce(parsed.isNotNull() & parsed[corrupt_col].isNull()
                     & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
     return (lines.where(~is_blank(line_col))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.functions.jsonfields import parse_object
+from feedworks.functions.jsonfields import with_json_fields
 from feedworks.functions.text import explode_words, is_blank, trim_ws
 from feedworks.plans.records import parse_people_csv, young_hobby_counts
 from feedworks.session import run_dir
@@ -60,10 +60,9 @@ ACTION_KEYS = ["userID", "eventType", "eventTime"]
 
 def actions(lines: DataFrame) -> DataFrame:
     """user_id, event_type, event_text, valid from JSON action lines (blank lines skipped)."""
-    p = parse_object("line", ACTION_KEYS)
-    return (lines.where(~is_blank("line"))
-                 .select(p["userID"].alias("user_id"), p["eventType"].alias("event_type"),
-                         p["eventTime"].alias("event_text"), p["valid"].alias("valid")))
+    parsed = with_json_fields(lines.where(~is_blank("line")), "line", ACTION_KEYS)
+    return parsed.select(F.col("_j_userID").alias("user_id"), F.col("_j_eventType").alias("event_type"),
+                         F.col("_j_eventTime").alias("event_text"), "valid")
 
 
 def distinct_pairs(acts: DataFrame) -> DataFrame:

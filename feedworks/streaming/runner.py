@@ -11,13 +11,18 @@ from feedworks import tables
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay table ``name`` of a tables folder as a file stream (new files are picked up)."""
+                 max_files_per_trigger: int | None = None, spread_input: bool = True) -> DataFrame:
+    """Replay table ``name`` of a tables folder as a file stream (new files are picked up).
+
+    An exported table is one file, which a stream reads in one task per
+    trigger; ``spread_input`` redistributes each trigger's rows over the cores.
+    """
     schema = spark.read.parquet(tables.table_path(folder, name)).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spark.sparkContext.defaultParallelism) if spread_input else stream
 
 
 def stream_folder(spark: SparkSession, folder: str, schema,
