@@ -71,8 +71,14 @@ def distinct_pairs(acts: DataFrame) -> DataFrame:
                 .groupBy("user_id", "event_type").agg(F.count("*").alias("count")))
 
 
-def sessions(acts: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Per user, sessions of distinct actions split by ``gap`` of inactivity."""
+def sessions(acts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per user, sessions of distinct actions; a gap of ``gap_minutes`` or more starts a new one.
+
+    A session window merges actions closer than its gap, and one that is
+    exactly the gap apart would still touch the window's end, so the window
+    gap is one microsecond short of the inactivity limit.
+    """
+    gap = f"{gap_minutes * 60 * 1_000_000 - 1} microseconds"
     timed = acts.where(F.col("valid") & F.col("user_id").isNotNull()).withColumn(
         "event_ts", F.when(F.col("event_text").rlike(
             "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
