@@ -68,3 +68,16 @@ def as_long(c) -> Column:
 def is_integer(c) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return c.rlike(INTEGER_RE)
+
+
+def explode_json_array(df: DataFrame, text_col: str, element_schema: str,
+                       keep: list[str] | None = None) -> DataFrame:
+    """One row per element of a JSON array held in ``text_col``, with its 0-based ``pos``.
+
+    Elements are typed by ``element_schema`` (e.g. ``"name STRING, amount
+    DECIMAL(12,2)"``); exact decimals stay exact.  Text that is not an array
+    gives no rows.
+    """
+    keep = keep or []
+    arr = F.from_json(F.col(text_col), f"ARRAY<STRUCT<{element_schema}>>", strict_options())
+    return df.select(*keep, F.posexplode(arr).alias("pos", "element")).select(*keep, "pos", "element.*")

@@ -89,6 +89,11 @@ def subtract(left: DataFrame, right: DataFrame, keys: list[str] | None = None) -
     return l.join(r, _key_condition(l, r, keys, True), "left_anti")
 
 
+def map_values(df: DataFrame, col: str, expr: Column) -> DataFrame:
+    """Replace the value column with ``expr``; keys and other columns unchanged."""
+    return df.withColumn(col, expr)
+
+
 def sort_rows(df: DataFrame, keys: list[str | Column]) -> DataFrame:
     return df.orderBy(*keys)
 

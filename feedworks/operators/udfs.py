@@ -53,3 +53,18 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch],
         for b in batches:
             yield fn(b)
     return df.mapInArrow(run, schema)
+
+
+def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterator[tuple]], schema: str) -> DataFrame:
+    """One input row to any number of output rows, by a Python generator ``fn``.
+
+    Rows reach Python in Arrow batches; ``fn`` sees each row as a dict and
+    yields tuples in ``schema`` order.
+    """
+    names = [f.strip().split(" ")[0] for f in schema.split(",")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = [t for row in pdf.to_dict("records") for t in fn(row)]
+            yield pd.DataFrame(out, columns=names)
+    return df.mapInPandas(run, schema)

@@ -201,11 +201,17 @@ def landed_calls(feed: DataFrame) -> DataFrame:
                       F.to_date(ts).alias("call_date"))
 
 
-def land_call_records(feed: DataFrame, path: str) -> DataFrame:
-    """Write valid calls as Parquet partitioned by call date; reruns replace partitions."""
+def land_call_records(feed: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> DataFrame:
+    """Write valid calls as Parquet partitioned by call date; reruns replace partitions.
+
+    Every task of the de-duplication shuffle writes its own file per date, so
+    one busy date is written by many tasks in parallel; file sizes are capped
+    by ``max_records_per_file``.
+    """
     landed = landed_calls(feed)
-    (landed.repartition("call_date").write.mode("overwrite")
+    (landed.write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
+           .option("maxRecordsPerFile", max_records_per_file)
            .partitionBy("call_date").parquet(path))
     return feed.sparkSession.read.parquet(path).select(*landed.columns)
 
@@ -215,13 +221,15 @@ def archive_messages(feed: DataFrame, path: str, observation: Observation | None
     """Count all records, then overwrite a JSON archive of non-blank messages.
 
     The record count is reported as metric ``records`` of ``observation``.
+    ``single_file`` gathers the decoded rows into one writing task (decoding
+    still runs in parallel); without it every task writes its own file.
     """
     msgs = decode_messages(feed)
     if observation is not None:
         msgs = msgs.observe(observation, F.count("*").alias("records"))
     kept = msgs.where(F.col("value").isNotNull() & F.col("value").rlike(NON_WS))
     out = kept.select("topic", "topic_partition", "msg_offset", "msg_ts", "ts_type", "key", "value")
-    (out.coalesce(1) if single_file else out).write.mode("overwrite") \
+    (out.repartition(1) if single_file else out).write.mode("overwrite") \
         .option("timestampFormat", ARCHIVE_TIME_FORMAT).json(path)
     schema = ("topic STRING, topic_partition INT, msg_offset BIGINT, msg_ts TIMESTAMP, "
               "ts_type INT, key STRING, value STRING")

@@ -1,7 +1,8 @@
 """Text output forms and their readers.
 
 ``single_file`` output is opt-in: it funnels the final (already aggregated)
-rows through one task, which is what a one-file deliverable requires.
+rows through one writing task, which is what a one-file deliverable
+requires; the work before it keeps its parallelism.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ def write_tuple_text(df: DataFrame, path: str, columns: list[str],
     """Write ``(a,b,...)`` lines without quoting, replacing ``path``."""
     body = F.concat_ws(",", *[F.col(c).cast("string") for c in columns])
     out = df.select(F.concat(F.lit("("), body, F.lit(")")).alias("value"))
-    (out.coalesce(1) if single_file else out).write.mode("overwrite").text(path)
+    (out.repartition(1) if single_file else out).write.mode("overwrite").text(path)
 
 
 def read_tuple_text(spark: SparkSession, path: str) -> DataFrame:

@@ -77,16 +77,19 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return df.groupBy(*keys).agg(pick.alias("_r")).select("_r.*")
 
 
-def upsert_sink(path: str, keys: list[str], part_fn=None, order: list[str] | None = None):
+def upsert_sink(path: str, keys: list[str], part_fn=None, order: list[str] | None = None,
+                buckets: int = DEFAULT_BUCKETS):
     """A ``foreachBatch`` function upserting each micro-batch into a keyed table.
 
     ``part_fn`` maps the batch DataFrame to the partition column (default:
-    key hash bucket).  When a batch may hold several rows per key, ``order``
-    picks the last one.
+    one of ``buckets`` key-hash buckets).  An upsert rewrites the buckets its
+    keys touch, so ``buckets`` should grow with the table.  When a batch may
+    hold several rows per key, ``order`` picks the last one.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = latest_per_key(batch, keys, order) if order else batch
-        upsert(rows, path, keys, part_fn(rows) if part_fn else None)
+        part = part_fn(rows) if part_fn else bucket_of(keys, buckets)
+        upsert(rows, path, keys, part)
     return write
 
 

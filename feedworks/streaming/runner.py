@@ -70,3 +70,34 @@ def run_once(df: DataFrame, checkpoint: str, mode: str = "append", **kw) -> Stre
     q = start(df, checkpoint, mode, **kw)
     drain(q)
     return q
+
+
+def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines arriving on a TCP socket (``line`` column); for demos, not fault tolerant."""
+    return (spark.readStream.format("socket").option("host", host).option("port", str(port))
+            .load().withColumnRenamed("value", "line"))
+
+
+def stream_csv(spark: SparkSession, folder: str, schema: str, sep: str = ";",
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Headerless delimited files picked up as they arrive in ``folder``."""
+    return stream_folder(spark, folder, schema, max_files_per_trigger, fmt="csv",
+                         options={"sep": sep, "header": "false", "mode": "PERMISSIVE"})
+
+
+def stream_rate(spark: SparkSession, rows_per_second: int = 1, ramp_up_s: int = 0,
+                partitions: int | None = None) -> DataFrame:
+    """Generated (timestamp, value) rows at a fixed rate."""
+    reader = (spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second))
+              .option("rampUpTime", f"{ramp_up_s}s"))
+    if partitions:
+        reader = reader.option("numPartitions", str(partitions))
+    return reader.load()
+
+
+def console_sink(df: DataFrame, checkpoint: str, mode: str = "update", rows: int = 20,
+                 truncate: bool = False) -> StreamingQuery:
+    """Print each trigger's result on the driver (small results only)."""
+    return start(df, checkpoint, mode, fmt="console",
+                 options={"numRows": str(rows), "truncate": str(truncate).lower()},
+                 trigger={"processingTime": "5 seconds"})

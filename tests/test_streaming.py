@@ -138,3 +138,26 @@ def test_each_batch_handler_sees_only_non_empty_results(spark, work):
              sink=sdev.each_batch(lambda df, bid: seen.append((bid, [tuple(r) for r in df.collect()]))))
     assert [b for b, _ in seen] == [1, 2]
     assert seen[-1][1] == [("db", 2, 50.0)]
+
+
+def test_call_filter_runs_in_continuous_mode(spark, work):
+    import time
+    from feedworks.streaming.calls import successful_calls
+    from feedworks.streaming.runner import start, stream_rate
+    rate = stream_rate(spark, rows_per_second=50, partitions=2)
+    status = F.when(F.col("value") % 2 == 0, F.lit("success")).otherwise(F.lit("fail"))
+    feed = rate.select(F.encode(F.lit("s"), "UTF-8").alias("msg_key"),
+                       F.encode(F.concat_ws(",", F.lit("s"), F.lit("1"), F.lit("2"), status,
+                                            F.col("value").cast("string"), F.lit("1000")),
+                                "UTF-8").alias("msg_value"))
+    name = "continuous_" + uuid.uuid4().hex[:8]
+    q = start(successful_calls(feed), f"{work}/c", "append", fmt="memory", name=name,
+              trigger={"continuous": "1 second"})
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.table(name).count() < 5:
+            time.sleep(1)
+    finally:
+        q.stop()
+    rows = spark.table(name).collect()
+    assert len(rows) >= 5 and all(r.value.split(",")[3] == "success" for r in rows)

@@ -107,3 +107,36 @@ def test_upper_udf_sql_and_dataframe_agree(spark):
     via_df = sorted(records.upper_names(df, via_sql=False).collect(), key=lambda r: r.line_no)
     assert via_sql == via_df
     assert [r.upper_name for r in via_sql] == ["SØREN", "STRASSE", None]
+
+
+def test_extension_points_equal_built_ins(spark):
+    import pandas as pd
+    import pyarrow.compute as pc
+    import pyarrow as pa
+    from feedworks.operators.udfs import flat_map_rows, map_batches, udf_column, udf_sql
+    df = lines_df(spark, ["b a", "c", "", None])
+    name = udf_sql(spark, "lower_len", lambda s: s.str.len(), "long")
+    df.createOrReplaceTempView("ext_lines")
+    via_sql = [r[0] for r in spark.sql(f"SELECT {name}(line) FROM ext_lines ORDER BY line_id").collect()]
+    assert via_sql == [3, 1, 0, None]
+    up = udf_column(df, lambda s: s.str.upper(), "string", "line", "up").orderBy("line_id")
+    assert [r.up for r in up.collect()] == ["B A", "C", "", None]
+    mapped = map_batches(df, lambda b: pa.RecordBatch.from_arrays(
+        [b.column(0), pc.utf8_length(b.column(1))], ["line_id", "n"]), "line_id long, n int")
+    assert sorted(tuple(r) for r in mapped.collect()) == [(0, 3), (1, 1), (2, 0), (3, None)]
+    flat = flat_map_rows(df.where("line is not null"),
+                         lambda row: ((row["line_id"], w) for w in row["line"].split()),
+                         "line_id long, word string")
+    builtin = explode_words(df, "line", keep=["line_id"])
+    assert sorted(flat.collect()) == sorted(builtin.collect())
+    del pd
+
+
+def test_json_arrays_expand_with_exact_decimals(spark):
+    from feedworks.functions.jsonfields import explode_json_array
+    df = spark.createDataFrame([(1, '[{"name":"a","amount":12.10},{"name":"b","amount":0.3}]'),
+                                (2, "[]"), (3, "{bad")], "id int, doc string")
+    out = explode_json_array(df, "doc", "name STRING, amount DECIMAL(12,2)", keep=["id"]).collect()
+    from decimal import Decimal
+    assert [(r.id, r.pos, r.name, r.amount) for r in out] == [
+        (1, 0, "a", Decimal("12.10")), (1, 1, "b", Decimal("0.30"))]
