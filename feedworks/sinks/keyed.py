@@ -49,7 +49,8 @@ def upsert(updates: DataFrame, path: str, keys: list[str], part: Column | None =
     """Replace all rows of each updated key by its update row; other rows stay.
 
     ``updates`` must hold one row per key.  Only partitions containing an
-    updated key are read and rewritten.
+    updated key are read and rewritten, by as many parallel writers as the
+    cluster has cores, each writing whole partitions.
     """
     spark = updates.sparkSession
     work_dir(spark)
@@ -59,15 +60,16 @@ def upsert(updates: DataFrame, path: str, keys: list[str], part: Column | None =
         current = spark.read.schema(new.schema).parquet(path)
     except AnalysisException:
         current = None
+    writers = spark.sparkContext.defaultParallelism
     if current is None:
-        new.repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(path)
+        new.repartition(writers, PART).write.mode("overwrite").partitionBy(PART).parquet(path)
         return
     touched = new.select(PART).distinct()
     affected = current.join(touched, PART, "left_semi")
     n, c = new.alias("n"), affected.alias("c")
     kept = c.join(n, _key_match(c, n, keys), "left_anti").select(*[F.col(f"c.{x}") for x in current.columns])
     merged = kept.unionByName(new.select(*current.columns)).checkpoint()
-    (merged.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.repartition(writers, PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(PART).parquet(path))
 
 

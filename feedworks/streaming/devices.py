@@ -79,41 +79,85 @@ def device_window_stats(feed: DataFrame, size: str = "1 minute", delay: str = "1
 
 
 DEDUP_OUT = "msg_key BINARY, msg_value BINARY, topic_partition INT, msg_offset BIGINT, msg_ts TIMESTAMP"
+DEDUP_STATE = "keys ARRAY<BINARY>, vals ARRAY<BINARY>, kept ARRAY<BIGINT>"
 HOUR_US = 3_600_000_000
+# Messages are spread over this many state groups; each group's state holds
+# the messages of its bucket kept within the last hour.
+DEDUP_BUCKETS = 1024
 
 
-def _first_copies(key, pdfs, state):
-    """Emit copies more than one hour after the key's last kept copy (state: its msg_ts in µs)."""
+def _kept_copies(key, pdfs, state):
+    """Per bucket: emit each message's earliest copy unless one was kept less than an hour before.
+
+    State lists, per message (key and value bytes), the msg_ts in µs of the
+    copy last kept; entries an hour behind the watermark are dropped.
+    """
+    limit_us = state.getCurrentWatermarkMs() * 1000 - HOUR_US
+    if state.exists:
+        keys, vals, kept = state.get
+        known = pd.DataFrame({"msg_key": keys, "msg_value": vals, "kept": kept})
+    else:
+        known = pd.DataFrame({"msg_key": [], "msg_value": [], "kept": []})
     if state.hasTimedOut:
+        rows = pd.DataFrame(columns=["msg_key", "msg_value", "topic_partition", "msg_offset", "msg_ts"])
+    else:
+        rows = pd.concat(list(pdfs), ignore_index=True)
+    out = rows.iloc[0:0]
+    if len(rows):
+        rows["_k"] = rows["msg_key"].map(lambda b: None if b is None else bytes(b))
+        rows["_v"] = rows["msg_value"].map(bytes)
+        rows["_us"] = rows["msg_ts"].astype("int64") // 1000
+        rows = rows.sort_values(["_us", "topic_partition", "msg_offset"], kind="stable")
+        known["_k"] = known["msg_key"].map(lambda b: None if b is None else bytes(b))
+        known["_v"] = known["msg_value"].map(bytes)
+        merged = rows.merge(known[["_k", "_v", "kept"]], on=["_k", "_v"], how="left")
+        copies = merged.groupby(["_k", "_v"], dropna=False, sort=False)["_us"].transform("size")
+        single = merged[copies == 1]
+        emit_single = single["kept"].isna() | (single["_us"] - single["kept"] > HOUR_US)
+        chosen = [single[emit_single]]
+        for _, group in merged[copies > 1].groupby(["_k", "_v"], dropna=False, sort=False):
+            last = group["kept"].iloc[0]
+            picks = []
+            for i, us in zip(group.index, group["_us"]):
+                if pd.isna(last) or us - last > HOUR_US:
+                    picks.append(i)
+                    last = us
+            chosen.append(group.loc[picks])
+        out = pd.concat(chosen)
+        latest = out.sort_values("_us").drop_duplicates(["_k", "_v"], keep="last")
+        fresh = pd.DataFrame({"_k": latest["_k"], "_v": latest["_v"], "kept": latest["_us"]})
+        rest = known[["_k", "_v", "kept"]]
+        rest = rest[~rest.set_index(["_k", "_v"]).index.isin(fresh.set_index(["_k", "_v"]).index)]
+        known = pd.concat([rest, fresh], ignore_index=True)
+    else:
+        known = known[["_k", "_v", "kept"]] if "_k" in known else known.rename(
+            columns={"msg_key": "_k", "msg_value": "_v"})
+    known = known[known["kept"] >= limit_us] if len(known) else known
+    if len(known):
+        state.update(([k for k in known["_k"]], [v for v in known["_v"]],
+                      [int(x) for x in known["kept"]]))
+        state.setTimeoutTimestamp(int(known["kept"].min()) // 1000 + HOUR_US // 1000)
+    elif state.exists:
         state.remove()
-        return
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(
-        ["msg_ts", "topic_partition", "msg_offset"], kind="stable")
-    micros = rows["msg_ts"].astype("int64") // 1000
-    kept = int(state.get[0]) if state.exists else None
-    keep = []
-    for i, ts in enumerate(micros):
-        if kept is None or ts - kept > HOUR_US:
-            keep.append(i)
-            kept = int(ts)
-    state.update((kept,))
-    state.setTimeoutTimestamp(kept // 1000 + HOUR_US // 1000)
-    if keep:
-        yield rows.iloc[keep][["msg_key", "msg_value", "topic_partition", "msg_offset", "msg_ts"]]
-
-
-def dedup_messages(feed: DataFrame, within: str = "1 hour") -> DataFrame:
-    """Drop re-sent copies (byte-equal key and value) arriving within ``within`` of the kept copy.
-
-    Within a trigger the earliest copy (by msg_ts, partition, offset) is
-    kept; state per message lives until the watermark passes one hour after
-    its kept copy, so state stays bounded by an hour of traffic.
+    if len(out):
+        yield out[["msg_key", "msg_value", "topic_partition", "msg_offset", "msg_ts"]]
+
+
+def dedup_messages(feed: DataFrame, within: str = "1 hour", buckets: int = DEDUP_BUCKETS) -> DataFrame:
+    """Drop re-sent copies (byte-equal key and value) of messages kept within the last hour.
+
+    Each trigger emits the earliest copy (by msg_ts, partition, offset) of
+    every message not kept in the hour before it.  Messages are grouped into
+    hash buckets, so per trigger Python runs once per bucket over Arrow
+    batches, and state holds only the last hour of kept messages.
     """
+    bucket = F.pmod(F.xxhash64("msg_key", "msg_value"), F.lit(buckets))
     src = (feed.where(F.col("msg_value").isNotNull())
-               .select("msg_key", "msg_value", "topic_partition", "msg_offset", "msg_ts")
+               .select("msg_key", "msg_value", "topic_partition", "msg_offset", "msg_ts",
+                       bucket.alias("bucket"))
                .withWatermark("msg_ts", within))
-    out = src.groupBy("msg_key", "msg_value").applyInPandasWithState(
-        _first_copies, DEDUP_OUT, "kept_us BIGINT", "append", GroupStateTimeout.EventTimeTimeout)
+    out = src.groupBy("bucket").applyInPandasWithState(
+        _kept_copies, DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return out.select("topic_partition", "msg_offset", "msg_ts", utf8("msg_key").alias("key"),
                       utf8("msg_value").alias("value"))
 

@@ -200,3 +200,21 @@ def test_failure_model_beats_constant_rate(spark, medium):
     model_loss = -(y * pd.Series(p).apply(math.log) + (1 - y) * pd.Series(1 - p).apply(math.log)).mean()
     const_loss = -(y * math.log(r) + (1 - y) * math.log(1 - r)).mean()
     assert model_loss < const_loss
+
+
+def test_message_dedup_equals_greedy_brute_force(spark, medium):
+    from feedworks.streaming.devices import run_stream_device_message_dedup
+    got = sorted((r.topic_partition, r.msg_offset) for r in
+                 run_stream_device_message_dedup(spark, medium).collect())
+    pdf = tables.load(spark, medium, "device_feed").where("msg_value is not null").toPandas()
+    pdf["k"] = pdf.msg_key.map(lambda b: None if b is None else bytes(b))
+    pdf["v"] = pdf.msg_value.map(bytes)
+    pdf = pdf.sort_values(["msg_ts", "topic_partition", "msg_offset"], kind="stable")
+    want = []
+    for _, g in pdf.groupby(["k", "v"], dropna=False, sort=False):
+        last = None
+        for r in g.itertuples():
+            if last is None or (r.msg_ts - last) > pd.Timedelta(hours=1):
+                want.append((r.topic_partition, r.msg_offset))
+                last = r.msg_ts
+    assert got == sorted(want)
