@@ -16,6 +16,7 @@ from feedworks.functions.binary import utf8
 from feedworks.functions.computed import with_computed
 from feedworks.functions.delimited import field, is_integer_text, normalize_record, split_fields, to_long
 from feedworks.functions.text import NON_WS, is_blank, trim_ws
+from feedworks.functions.times import MAX_EPOCH_MS, MIN_EPOCH_MS
 from feedworks.operators import relational as rel
 from feedworks.operators.custom_agg import top_k_per_group
 from feedworks.operators.sketches import approx_distinct
@@ -25,8 +26,6 @@ from feedworks.sources.topic import decode_messages
 
 CALL_FIELDS = ["station_id", "caller", "callee", "call_status", "call_time", "duration"]
 CALL_STATUSES = ["success", "fail", "busy", "barring"]
-# Bounds of epoch milliseconds that map to years 0001-9999.
-MIN_EPOCH_MS, MAX_EPOCH_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def call_fields(feed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from feedworks import tables
 from feedworks.functions.binary import utf8
 from feedworks.functions.jsonfields import as_double, as_long, is_integer, with_json_fields
 from feedworks.functions.text import is_blank
+from feedworks.functions.times import ts_from_millis
 from feedworks.operators.sketches import approx_distinct, approx_percentiles
 from feedworks.operators.timeseries import gaps_over
 from feedworks.session import run_dir
@@ -152,9 +153,9 @@ def device_silence_gaps(feed: DataFrame, min_gap_ms: int = 600_000) -> DataFrame
                           & F.col("event_ms").isNotNull())
              .select("device", F.col("event_ms").alias("t")).distinct())
     gaps = gaps_over(times, "device", "t", min_gap_ms)
-    return gaps.select("device", F.timestamp_millis("prev_t").alias("gap_start"),
-                       F.timestamp_millis("t").alias("gap_end"),
-                       (F.col("t") - F.col("prev_t")).alias("gap_ms"))
+    return gaps.select("device", ts_from_millis("prev_t").alias("gap_start"),
+                       ts_from_millis("t").alias("gap_end"),
+                       F.try_subtract("t", "prev_t").alias("gap_ms"))
 
 
 def first_copies(feed: DataFrame) -> DataFrame:
@@ -175,8 +176,9 @@ def device_daily_health(feed: DataFrame, late_after_s: int = 60) -> DataFrame:
     distinct message is parsed once.
     """
     msgs = valid_device_messages(first_copies(feed))
-    late = (F.unix_micros("msg_ts") - F.col("event_ms") * 1000) > late_after_s * 1_000_000
-    return (msgs.groupBy("device", F.to_date(F.timestamp_millis("event_ms")).alias("day"))
+    event_us = F.try_multiply("event_ms", F.lit(1000))
+    late = F.try_subtract(F.unix_micros("msg_ts"), event_us) > late_after_s * 1_000_000
+    return (msgs.groupBy("device", F.to_date(ts_from_millis("event_ms")).alias("day"))
                 .agg(F.count("*").alias("messages"), F.avg("signal").alias("avg_signal"),
                      F.max("signal").alias("max_signal"),
                      F.count_if(late).alias("late_messages")))

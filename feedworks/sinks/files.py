@@ -23,7 +23,7 @@ def read_tuple_text(spark: SparkSession, path: str) -> DataFrame:
     """Read ``(word,count)`` lines back; the count follows the last comma."""
     m = F.regexp_extract("value", r"^\((.*),([0-9]+)\)$", 1)
     n = F.regexp_extract("value", r"^\((.*),([0-9]+)\)$", 2)
-    return spark.read.text(path).select(m.alias("word"), n.cast("bigint").alias("count"))
+    return spark.read.text(path).select(m.alias("word"), n.try_cast("bigint").alias("count"))
 
 
 def write_kv_text(df: DataFrame, path: str, key: str, value: str) -> None:
@@ -37,7 +37,7 @@ def read_kv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read ``word<TAB>count`` lines back."""
     parts = F.split("value", "\t", 2)
     return spark.read.text(path).select(parts[0].alias("word"),
-                                        parts[1].cast("bigint").alias("count"))
+                                        parts[1].try_cast("bigint").alias("count"))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.binary import utf8
 from feedworks.functions.delimited import field, split_fields, to_long
-from feedworks.plans.calls import CALLS_SQL, MAX_EPOCH_MS, MIN_EPOCH_MS, calls
+from feedworks.functions.times import MAX_EPOCH_MS, MIN_EPOCH_MS
+from feedworks.plans.calls import CALLS_SQL, calls
 from feedworks.session import run_dir
 from feedworks.sinks.keyed import read_keyed_table, upsert_sink
 from feedworks.streaming.runner import run_once, start, stream_table

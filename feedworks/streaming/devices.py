@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from feedworks.functions.binary import utf8
+from feedworks.functions.times import ts_from_millis
 from feedworks.plans.devices import device_fields, device_records, valid_device_messages
 from feedworks.session import run_dir
 from feedworks.sinks.keyed import read_keyed_table, snapshot_sink, upsert_sink
@@ -71,7 +72,8 @@ def device_window_stats(feed: DataFrame, size: str = "1 minute", delay: str = "1
     f = device_fields(feed.where(F.col("msg_value").isNotNull()))
     usable = f.where(F.col("valid") & F.col("event_ms").isNotNull() & F.col("signal").isNotNull()
                      & F.col("_time_text").rlike("^[+-]?[0-9]+$"))
-    timed = usable.withColumn("event_ts", F.timestamp_millis("event_ms")).withWatermark("event_ts", delay)
+    timed = (usable.withColumn("event_ts", ts_from_millis("event_ms"))
+                   .where(F.col("event_ts").isNotNull()).withWatermark("event_ts", delay))
     return (timed.groupBy(F.window("event_ts", size).alias("w"), "device_type")
                  .agg(F.count("*").alias("messages"), F.avg("signal").alias("avg_signal"))
                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

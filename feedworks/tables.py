@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedworks.session import apply_runtime_defaults
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def load(spark: SparkSession, folder: str, name: str, spread_input: bool = True) -> DataFrame:
-    """Read table ``name`` from ``folder`` (see ``spread`` for ``spread_input``)."""
+    """Read table ``name`` from ``folder`` (see ``spread`` for ``spread_input``).
+
+    Jobs interpret times in UTC, so the session's time zone is set to UTC.
+    """
+    apply_runtime_defaults(spark)
     df = spark.read.parquet(table_path(folder, name))
     return spread(df) if spread_input else df
 

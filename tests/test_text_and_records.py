@@ -140,3 +140,30 @@ def test_json_arrays_expand_with_exact_decimals(spark):
     from decimal import Decimal
     assert [(r.id, r.pos, r.name, r.amount) for r in out] == [
         (1, 0, "a", Decimal("12.10")), (1, 1, "b", Decimal("0.30"))]
+
+
+def test_hadoop_text_offsets_match_running_byte_offsets(spark, tmp_path):
+    from feedworks.sources.files import read_text_with_offsets
+    # Made-up file lines: empty, multi-byte and carriage-return endings.
+    lines = ["first", "", "zwei ü", "信号 x\r", "last"]
+    path = tmp_path / "part-00000"
+    path.write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
+    got = [(r.byte_offset, r.line) for r in read_text_with_offsets(spark, str(path)).collect()]
+    table = spark.createDataFrame([("hdfs://x", i + 1, l) for i, l in enumerate(lines)],
+                                  "source string, line_no int, line string")
+    offsets = [r.byte_offset for r in text.line_byte_offsets(table).orderBy("line_no").collect()]
+    assert [o for o, _ in got] == offsets
+    assert [l for _, l in got][0] == "first"
+
+
+def test_row_keys_are_md5_and_distinct_uuids(spark):
+    import hashlib
+    import re
+    from feedworks.plans.word_totals import add_row_keys
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, "ü")], "id long, word string")
+    rows = {r.id: r for r in add_row_keys(df).collect()}
+    assert rows[1].md5_key == rows[2].md5_key == hashlib.md5(b"a").hexdigest()
+    assert rows[3].md5_key is None
+    assert rows[4].md5_key == hashlib.md5("ü".encode()).hexdigest()
+    uuids = [r.row_uuid for r in rows.values()]
+    assert len(set(uuids)) == 4 and all(re.fullmatch("[0-9a-f]{32}", u) for u in uuids)
