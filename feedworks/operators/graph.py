@@ -2,17 +2,25 @@
 
 Each round every node takes the smallest label among itself and its
 neighbours, then jumps to its label's label (pointer jumping), so long
-chains collapse in logarithmically many rounds.  Rounds are cut from their
-lineage with reliable checkpoints; the loop stops when no label changes.
+chains collapse in logarithmically many rounds.  Each round is written to the
+shared work folder, cutting its lineage; the loop stops when no label changes.
 Hub nodes become skewed join keys, which adaptive execution splits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from feedworks.session import work_dir
+from feedworks.session import drop_stage, materialize, work_dir
+
+
+def _fingerprint(labels: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """Attach an order-free fingerprint of the (node, label) set, collected as the rows are written."""
+    obs = Observation(name)
+    h1 = F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))
+    h2 = F.sum(F.hash("node", "label").cast("decimal(38,0)"))
+    return labels.observe(obs, h1.alias("h1"), h2.alias("h2"), F.count(F.lit(1)).alias("n")), obs
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -20,30 +28,38 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     """(node, component): component is the smallest node id reachable from node.
 
     Ids are compared in their natural order (code points for text).  Self
-    loops and repeated edges change nothing.
+    loops and repeated edges change nothing.  Labels only ever decrease, so a
+    round that leaves the set of (node, label) pairs unchanged is final; the
+    set is compared by two independent 64-bit hash sums collected while the
+    round is written, which costs no extra pass.  Each round is written to
+the work folder and read back, which cuts the lineage.
     """
     work_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     adj = (e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .distinct().checkpoint())
-    labels = (adj.groupBy("a").agg(F.min("b").alias("m"))
-                 .select(F.col("a").alias("node"), F.least("a", "m").alias("label"))
-                 .checkpoint())
-    for _ in range(max_rounds):
+            .distinct())
+    adj = materialize(adj, "adjacency")
+    first = (adj.groupBy("a").agg(F.min("b").alias("m"))
+                .select(F.col("a").alias("node"), F.least("a", "m").alias("label")))
+    observed, obs = _fingerprint(first, "components_0")
+    labels = materialize(observed, "labels")
+    previous = obs.get
+    for round_no in range(1, max_rounds + 1):
         hop = (adj.join(labels.withColumnRenamed("node", "a"), "a")
                   .select(F.col("b").alias("node"), "label"))
         best = (labels.unionByName(hop).groupBy("node")
                       .agg(F.min("label").alias("label")))
         parent = best.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = (best.join(parent, "label", "left")
-                      .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                      .checkpoint())
-        before = labels.select("node", F.col("label").alias("old"))
-        changed = (jumped.join(before, "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+                      .select("node", F.least("label", F.coalesce("grand", "label")).alias("label")))
+        observed, obs = _fingerprint(jumped, f"components_{round_no}")
+        done, labels = labels, materialize(observed, "labels")
+        drop_stage(done)
+        current = obs.get
+        if current == previous:
             break
+        previous = current
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    drop_stage(adj)
     return labels.select("node", F.col("label").alias("component"))

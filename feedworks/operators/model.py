@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.session import work_dir
+from feedworks.session import drop_stage, materialize, work_dir
 
 SMOOTHING = 30.0
 FOLDS = 5
@@ -40,7 +40,8 @@ def fit_rate_model(train: DataFrame, label: str, groups: list[list[str]], path:
     y = F.col(label).cast("double")
     prior = float(train.agg(F.avg(y)).first()[0])
     fold = F.pmod(F.xxhash64(id_col), F.lit(folds))
-    rows = train.withColumn("_fold", fold).withColumn("_y", y).checkpoint()
+    staged_train = materialize(train.withColumn("_fold", fold).withColumn("_y", y), "training_rows")
+    rows = staged_train
     feats = []
     for cols in groups:
         name = _encode_name(cols)
@@ -54,11 +55,13 @@ def fit_rate_model(train: DataFrame, label: str, groups: list[list[str]], path:
                             / (F.col("_n") - F.col("_nf") + smoothing)).alias(name)))
         rows = rows.join(oof, [*cols, "_fold"], "left")
         feats.append(name)
-    rows = rows.select("_y", *[_logit(F.col(f)).alias(f) for f in feats]).checkpoint()
+    rows = materialize(rows.select("_y", *[_logit(F.col(f)).alias(f) for f in feats]), "features")
     pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"),
                             LogisticRegression(featuresCol="features", labelCol="_y",
                                                maxIter=50, regParam=0.001)])
     pipe.fit(rows).write().overwrite().save(f"{path}/pipeline")
+    drop_stage(rows)
+    drop_stage(staged_train)
     spark.createDataFrame([(prior, smoothing, [",".join(g) for g in groups])],
                           "prior double, smoothing double, groups array<string>") \
          .write.mode("overwrite").parquet(f"{path}/meta")

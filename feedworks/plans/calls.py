@@ -20,7 +20,7 @@ from feedworks.functions.times import MAX_EPOCH_MS, MIN_EPOCH_MS
 from feedworks.operators import relational as rel
 from feedworks.operators.custom_agg import top_k_per_group
 from feedworks.operators.sketches import approx_distinct
-from feedworks.session import run_dir, work_dir
+from feedworks.session import materialize, run_dir, work_dir
 from feedworks.sinks.quality import read_split, split_by_quality
 from feedworks.sources.topic import decode_messages
 
@@ -355,7 +355,7 @@ def call_failure_model(feed: DataFrame, model_path: str,
     from feedworks.operators.model import fit_rate_model, score_rate_model
     spark = feed.sparkSession
     work_dir(spark)
-    examples = failure_examples(feed).checkpoint()
+    examples = materialize(failure_examples(feed), "failure_examples")
     boundary = F.to_timestamp(F.lit(cutoff))
     train = examples.where(F.col("call_ts") < boundary)
     fit_rate_model(train, "failed", FAILURE_FEATURES, model_path, id_col="call_value")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC event times, adaptive execution with
 # runtime skew splitting, and broadcast decisions made on measured sizes.
@@ -77,3 +77,41 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the work folder."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+STAGES = "_stages"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the work folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, with a single job that
+    also collects any metrics observed on ``df``.  ``stage_path`` gives the
+    folder, which ``drop_stage`` removes once nothing reads it any more.
+    """
+    spark = df.sparkSession
+    path = f"{run_dir(spark, STAGES)}-{name}"
+    df.write.parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    _STAGE_PATHS[id(out)] = path
+    return out
+
+
+_STAGE_PATHS: dict[int, str] = {}
+
+
+def stage_path(staged: DataFrame) -> str | None:
+    return _STAGE_PATHS.get(id(staged))
+
+
+def drop_stage(staged: DataFrame) -> None:
+    """Delete the folder written by ``materialize`` for ``staged`` (and only such a folder)."""
+    path = _STAGE_PATHS.pop(id(staged), None)
+    if path is None or f"/{STAGES}/" not in path:
+        return
+    spark = staged.sparkSession
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        return
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -3,8 +3,8 @@
 A keyed table is Parquet partitioned by a ``part`` column (a hash bucket of
 the key by default, or any column the caller chooses).  An upsert rewrites
 only the partitions its rows touch: it reads those partitions, replaces the
-rows of the changed keys, cuts the lineage with a reliable checkpoint and
-overwrites the partitions dynamically.  Writing absolute values per key
+rows of the changed keys, stages the merged rows in the work folder (the job
+overwrites what it reads) and overwrites the partitions dynamically.  Writing absolute values per key
 makes every upsert safe to replay.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from feedworks.session import work_dir
+from feedworks.session import drop_stage, materialize, work_dir
 
 PART = "part"
 DEFAULT_BUCKETS = 64
@@ -50,12 +50,13 @@ def upsert(updates: DataFrame, path: str, keys: list[str], part: Column | None =
 
     ``updates`` must hold one row per key.  Only partitions containing an
     updated key are read and rewritten, by as many parallel writers as the
-    cluster has cores, each writing whole partitions.
+    cluster has cores, each writing whole partitions.  The merged rows are
+    staged in the work folder first, since the job overwrites what it reads.
     """
     spark = updates.sparkSession
     work_dir(spark)
     part = bucket_of(keys) if part is None else part
-    new = updates.withColumn(PART, part).checkpoint()
+    new = materialize(updates.withColumn(PART, part), "upsert_new")
     try:
         current = spark.read.schema(new.schema).parquet(path)
     except AnalysisException:
@@ -63,14 +64,17 @@ def upsert(updates: DataFrame, path: str, keys: list[str], part: Column | None =
     writers = spark.sparkContext.defaultParallelism
     if current is None:
         new.repartition(writers, PART).write.mode("overwrite").partitionBy(PART).parquet(path)
+        drop_stage(new)
         return
     touched = new.select(PART).distinct()
     affected = current.join(touched, PART, "left_semi")
     n, c = new.alias("n"), affected.alias("c")
     kept = c.join(n, _key_match(c, n, keys), "left_anti").select(*[F.col(f"c.{x}") for x in current.columns])
-    merged = kept.unionByName(new.select(*current.columns)).checkpoint()
+    merged = materialize(kept.unionByName(new.select(*current.columns)), "upsert_merged")
     (merged.repartition(writers, PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(PART).parquet(path))
+    drop_stage(merged)
+    drop_stage(new)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
