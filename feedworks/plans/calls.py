@@ -137,10 +137,14 @@ def station_hourly_call_report(feed: DataFrame) -> DataFrame:
          .where(F.col("call_ms").between(MIN_EPOCH_MS, MAX_EPOCH_MS)
                 & F.col("duration_ms").isNotNull())
          .withColumn("trimmed", trim_ws("value")))
-    distinct_calls = c.dropDuplicates(["trimmed"])
     ok = F.lower(trim_ws("call_status")) == "success"
     hour = F.date_trunc("hour", F.timestamp_millis("call_ms"))
-    return (distinct_calls.groupBy("station_id", hour.alias("hour"))
+    # Every selected column is a function of the trimmed text, so a plain
+    # distinct (a hash aggregate on the keys) removes the repeats.
+    distinct_calls = c.select("trimmed", "station_id", hour.alias("hour"), ok.alias("ok"),
+                              "duration_ms").distinct()
+    ok = F.col("ok")
+    return (distinct_calls.groupBy("station_id", "hour")
             .agg(F.count("*").alias("calls"), F.count_if(ok).alias("successes"),
                  F.sum(F.when(ok, F.col("duration_ms")).otherwise(0)).alias("total_duration"))
             .withColumn("success_rate", F.col("successes") / F.col("calls"))
@@ -189,15 +193,17 @@ def call_feed_quarantine(feed: DataFrame, path: str) -> DataFrame:
 def landed_calls(feed: DataFrame) -> DataFrame:
     """Valid calls, de-duplicated on their normalized value and typed."""
     valid = call_quality(feed).where(F.col("status") == "valid")
-    norm = valid.withColumn("norm", normalize_record("value", ","))
-    one = norm.dropDuplicates(["norm"])
     call_ms = field("_f", 4).try_cast("bigint")
     ts = F.when(call_ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(call_ms))
-    return one.select(field("_f", 0).alias("station_id"), field("_f", 1).alias("caller"),
-                      field("_f", 2).alias("callee"),
-                      F.lower(trim_ws(field("_f", 3))).alias("call_status"),
-                      ts.alias("call_time"), field("_f", 5).try_cast("bigint").alias("duration_ms"),
-                      F.to_date(ts).alias("call_date"))
+    # The fields are functions of the normalized value, so distinct rows of
+    # (value, fields) are distinct calls.
+    typed = valid.select(F.array_join("_f", ",").alias("norm"),
+                         field("_f", 0).alias("station_id"), field("_f", 1).alias("caller"),
+                         field("_f", 2).alias("callee"),
+                         F.lower(trim_ws(field("_f", 3))).alias("call_status"),
+                         ts.alias("call_time"), field("_f", 5).try_cast("bigint").alias("duration_ms"),
+                         F.to_date(ts).alias("call_date"))
+    return typed.distinct().drop("norm")
 
 
 def land_call_records(feed: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> DataFrame:
@@ -337,12 +343,11 @@ def failure_examples(feed: DataFrame) -> DataFrame:
     """Distinct calls (by trimmed value) with model inputs and the ``failed`` label."""
     c = (calls(feed).withColumn("call_ms", to_long("call_time"))
          .where(F.col("call_ms").between(MIN_EPOCH_MS, MAX_EPOCH_MS))
-         .withColumn("call_value", trim_ws("value"))
-         .dropDuplicates(["call_value"]))
+         .withColumn("call_value", trim_ws("value")))
     ts = F.timestamp_millis("call_ms")
     return c.select("call_value", "station_id", "caller", "callee", ts.alias("call_ts"),
                     F.hour(ts).alias("hour"), F.dayofweek(ts).alias("dow"),
-                    (F.lower(trim_ws("call_status")) != "success").alias("failed"))
+                    (F.lower(trim_ws("call_status")) != "success").alias("failed")).distinct()
 
 
 def call_failure_model(feed: DataFrame, model_path: str,
