@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedworks import tables
 from feedworks.functions.binary import utf8
 from feedworks.functions.computed import with_computed
-from feedworks.functions.delimited import field, is_integer_text, normalize_record, split_fields, to_long
+from feedworks.functions.delimited import field, is_integer_text, split_fields, to_long
 from feedworks.functions.text import NON_WS, is_blank, trim_ws
 from feedworks.functions.times import MAX_EPOCH_MS, MIN_EPOCH_MS
 from feedworks.operators import relational as rel

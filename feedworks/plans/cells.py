@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedworks import tables
-from feedworks.sources.cells import decode_cells, latest_values, read_cells
+from feedworks.sources.cells import count_row_keys, decode_cells, latest_values, read_cells
+
+log = logging.getLogger(__name__)
 
 # Qualifiers of the word-count family and their output columns; ``cout`` is
 # a legacy spelling still present in stored data.
@@ -23,7 +27,10 @@ def cells_latest_values(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_cells_scan(spark, folder):
-    return cells_scan(spark, tables.table_path(folder, "cell_store"))
+    path = tables.table_path(folder, "cell_store")
+    keys = count_row_keys(read_cells(spark, path)).first()["row_keys"]
+    log.info("cell scan of %s covers %d row keys", path, keys)
+    return cells_scan(spark, path)
 
 
 def run_cells_latest_values(spark, folder):
