@@ -32,33 +32,49 @@ def _encode_name(cols: list[str]) -> str:
     return "te_" + "_".join(cols)
 
 
+def _long(rows: DataFrame, groups: list[list[str]], keep: list[str]) -> DataFrame:
+    """One row per (input row, feature group): group name ``g`` and key text ``k``."""
+    items = [F.struct(F.lit(_encode_name(cols)).alias("g"),
+                      F.to_json(F.struct(*[F.col(c) for c in cols])).alias("k"))
+             for cols in groups]
+    return rows.select(*keep, F.explode(F.array(*items)).alias("_it")).select(*keep, "_it.g", "_it.k")
+
+
+def _wide(long_rates: DataFrame, id_col: str, keep: list[str], names: list[str]) -> DataFrame:
+    """Back to one row per input row with one log-odds column per group."""
+    return (long_rates.groupBy(id_col, *keep).pivot("g", names)
+                      .agg(F.first(_logit(F.col("rate")))))
+
+
 def fit_rate_model(train: DataFrame, label: str, groups: list[list[str]], path: str,
                    id_col: str, smoothing: float = SMOOTHING, folds: int = FOLDS) -> None:
-    """Fit encodings and a logistic regression on ``train``; save both under ``path``."""
+    """Fit encodings and a logistic regression on ``train``; save both under ``path``.
+
+    All groups are encoded together: rows are unpivoted to (row, group, key),
+    so the per-fold statistics of every group come from one aggregation, and
+    one pivot brings the features back to one row per training row.
+    """
     spark = train.sparkSession
     work_dir(spark)
     y = F.col(label).cast("double")
-    prior = float(train.agg(F.avg(y)).first()[0])
-    fold = F.pmod(F.xxhash64(id_col), F.lit(folds))
-    staged_train = materialize(train.withColumn("_fold", fold).withColumn("_y", y), "training_rows")
-    rows = staged_train
-    feats = []
-    for cols in groups:
-        name = _encode_name(cols)
-        full = rows.groupBy(*cols).agg(F.sum("_y").alias("_s"), F.count("*").alias("_n"))
-        full.write.mode("overwrite").parquet(f"{path}/encodings/{name}")
-        per_fold = rows.groupBy(*cols, "_fold").agg(F.sum("_y").alias("_sf"),
-                                                    F.count("*").alias("_nf"))
-        oof = (full.join(per_fold, cols)
-                   .select(*cols, "_fold",
-                           ((F.col("_s") - F.col("_sf") + smoothing * prior)
-                            / (F.col("_n") - F.col("_nf") + smoothing)).alias(name)))
-        rows = rows.join(oof, [*cols, "_fold"], "left")
-        feats.append(name)
-    rows = materialize(rows.select("_y", *[_logit(F.col(f)).alias(f) for f in feats]), "features")
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"),
+    names = [_encode_name(cols) for cols in groups]
+    staged_train = materialize(train.select(id_col, *{c for g in groups for c in g},
+                                            y.alias("_y"),
+                                            F.pmod(F.xxhash64(id_col), F.lit(folds)).alias("_fold")),
+                               "training_rows")
+    prior = float(staged_train.agg(F.avg("_y")).first()[0])
+    long = _long(staged_train, groups, [id_col, "_y", "_fold"])
+    per_fold = long.groupBy("g", "k", "_fold").agg(F.sum("_y").alias("_sf"), F.count("*").alias("_nf"))
+    full = per_fold.groupBy("g", "k").agg(F.sum("_sf").alias("_s"), F.sum("_nf").alias("_n"))
+    full.write.mode("overwrite").parquet(f"{path}/encodings")
+    full = spark.read.parquet(f"{path}/encodings")
+    oof = (per_fold.join(full, ["g", "k"])
+                   .select("g", "k", "_fold", ((F.col("_s") - F.col("_sf") + smoothing * prior)
+                                               / (F.col("_n") - F.col("_nf") + smoothing)).alias("rate")))
+    rows = materialize(_wide(long.join(oof, ["g", "k", "_fold"]), id_col, ["_y"], names), "features")
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"),
                             LogisticRegression(featuresCol="features", labelCol="_y",
-                                               maxIter=50, regParam=0.001)])
+                                               maxIter=30, regParam=0.001)])
     pipe.fit(rows).write().overwrite().save(f"{path}/pipeline")
     drop_stage(rows)
     drop_stage(staged_train)
@@ -67,25 +83,20 @@ def fit_rate_model(train: DataFrame, label: str, groups: list[list[str]], path:
          .write.mode("overwrite").parquet(f"{path}/meta")
 
 
-def score_rate_model(spark: SparkSession, path: str, rows: DataFrame, out: str = "p") -> DataFrame:
-    """Apply a model saved by ``fit_rate_model``; adds probability column ``out``."""
+def score_rate_model(spark: SparkSession, path: str, rows: DataFrame, id_col: str,
+                     out: str = "p") -> DataFrame:
+    """Apply a model saved by ``fit_rate_model`` to rows keyed by ``id_col``; adds ``out``."""
     meta = spark.read.parquet(f"{path}/meta").first()
     prior, smoothing = meta["prior"], meta["smoothing"]
-    scored = rows
-    feats = []
-    for spec in meta["groups"]:
-        cols = spec.split(",")
-        name = _encode_name(cols)
-        enc = spark.read.parquet(f"{path}/encodings/{name}")
-        rate = (F.coalesce(F.col("_s"), F.lit(0.0)) + smoothing * prior) / \
-               (F.coalesce(F.col("_n"), F.lit(0)) + smoothing)
-        scored = (scored.join(enc, cols, "left").withColumn(name, _logit(rate))
-                        .drop("_s", "_n"))
-        feats.append(name)
-    model = PipelineModel.load(f"{path}/pipeline")
-    result = model.transform(scored)
-    return result.withColumn(out, vector_to_array("probability")[1]).drop(
-        "features", "rawPrediction", "probability", "prediction", *feats)
+    groups = [spec.split(",") for spec in meta["groups"]]
+    names = [_encode_name(cols) for cols in groups]
+    full = spark.read.parquet(f"{path}/encodings")
+    long = _long(rows, groups, [id_col]).join(full, ["g", "k"], "left")
+    rate = ((F.coalesce(F.col("_s"), F.lit(0.0)) + smoothing * prior)
+            / (F.coalesce(F.col("_n"), F.lit(0)) + smoothing))
+    feats = _wide(long.withColumn("rate", rate), id_col, [], names)
+    result = PipelineModel.load(f"{path}/pipeline").transform(feats)
+    return result.select(id_col, vector_to_array("probability")[1].alias(out))
 
 
 def log_loss_of_constant(p: float) -> float:

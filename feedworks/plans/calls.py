@@ -335,7 +335,7 @@ def call_graph_components(feed: DataFrame) -> DataFrame:
 
 # Calls before this instant train the failure model; later calls are scored.
 FAILURE_TRAIN_CUTOFF = "2026-06-06 00:00:00"
-FAILURE_FEATURES = [["station_id"], ["hour"], ["station_id", "hour"], ["callee"], ["caller"],
+FAILURE_FEATURES = [["station_id"], ["hour"], ["station_id", "hour"], ["callee"],
                     ["dow"]]
 
 
@@ -365,8 +365,7 @@ def call_failure_model(feed: DataFrame, model_path: str,
     train = examples.where(F.col("call_ts") < boundary)
     fit_rate_model(train, "failed", FAILURE_FEATURES, model_path, id_col="call_value")
     later = examples.where(F.col("call_ts") >= boundary)
-    scored = score_rate_model(spark, model_path, later, out="p_fail")
-    return scored.select("call_value", "p_fail")
+    return score_rate_model(spark, model_path, later, id_col="call_value", out="p_fail")
 
 
 def run_call_graph_components(spark, folder):
