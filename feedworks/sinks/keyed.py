@@ -56,16 +56,17 @@ def upsert(updates: DataFrame, path: str, keys: list[str], part: Column | None =
     spark = updates.sparkSession
     work_dir(spark)
     part = bucket_of(keys) if part is None else part
-    new = materialize(updates.withColumn(PART, part), "upsert_new")
+    keyed = updates.withColumn(PART, part)
+    writers = spark.sparkContext.defaultParallelism
     try:
-        current = spark.read.schema(new.schema).parquet(path)
+        current = spark.read.schema(keyed.schema).parquet(path)
     except AnalysisException:
         current = None
-    writers = spark.sparkContext.defaultParallelism
     if current is None:
-        new.repartition(writers, PART).write.mode("overwrite").partitionBy(PART).parquet(path)
-        drop_stage(new)
+        (keyed.repartition(writers, PART).write.mode("overwrite")
+              .option("partitionOverwriteMode", "static").partitionBy(PART).parquet(path))
         return
+    new = materialize(keyed, "upsert_new")
     touched = new.select(PART).distinct()
     affected = current.join(touched, PART, "left_semi")
     n, c = new.alias("n"), affected.alias("c")
