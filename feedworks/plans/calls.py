@@ -376,7 +376,7 @@ def run_call_failure_model(spark, folder):
     return call_failure_model(_feed(spark, folder), run_dir(spark, "call_failure_model"))
 
 
-# ---- reference SQL (DuckDB) over the exported topic, for testing ----------
+# ---- expected-result SQL (DuckDB) over the exported topic, for testing ----------
 
 # Six-field calls parsed from the topic: trimmed, trailing commas removed.
 CALLS_SQL = r"""

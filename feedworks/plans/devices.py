@@ -247,7 +247,7 @@ def run_approx_signal_percentiles(spark: SparkSession, folder: str) -> DataFrame
 
 
 
-# ---- reference SQL (DuckDB) over the exported topic, for testing ----------
+# ---- expected-result SQL (DuckDB) over the exported topic, for testing ----------
 
 # Device messages with fields by JSON path; invalid JSON gives null fields.
 DEVICE_FIELDS_SQL = r"""

@@ -175,7 +175,7 @@ def run_read_json_inferred(spark, folder):
 ACTION_COLUMNS = ["eventTime", "eventType", "userID", "page"]
 
 
-# ---- reference SQL (DuckDB) over the tables, for testing -------------------
+# ---- expected-result SQL (DuckDB) over the tables, for testing -------------------
 
 # Rating lines split on '::' after trimming and stripping trailing separators.
 RATINGS_SQL = r"""

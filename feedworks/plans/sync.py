@@ -236,7 +236,7 @@ def run_sync_metrics(spark, folder):
     return copy_with_metrics(source, run_dir(spark, "sync_metrics"))
 
 
-# ---- reference SQL (DuckDB) over the tables, for testing -------------------
+# ---- expected-result SQL (DuckDB) over the tables, for testing -------------------
 
 # Specs that are one valid JSON object.
 VALID_SPECS_SQL = r"""

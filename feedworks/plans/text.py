@@ -207,7 +207,7 @@ def run_join_cross(spark, folder):
     return rel.join_cross(region, nation)
 
 
-# ---- reference SQL (DuckDB) over the tables, for testing -------------------
+# ---- expected-result SQL (DuckDB) over the tables, for testing -------------------
 
 # All whitespace-separated tokens of text_lines.
 TOKENS_SQL = r"""

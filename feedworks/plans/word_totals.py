@@ -98,7 +98,7 @@ def run_catalog_filter_to_parquet(spark, folder):
     return filter_to_parquet(spark, name, run_dir(spark, "catalog_filter"), threshold=10)
 
 
-# ---- reference SQL (DuckDB) over the tables, for testing -------------------
+# ---- expected-result SQL (DuckDB) over the tables, for testing -------------------
 
 PADDED_WORD_IDS_SQL = "SELECT id, printf('W%012d', id) AS padded FROM word_totals"
 

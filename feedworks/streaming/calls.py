@@ -72,7 +72,7 @@ def run_stream_station_success_windows(spark, folder):
                             "calls BIGINT, successes BIGINT")
 
 
-# ---- reference SQL (DuckDB) over the tables, for testing -------------------
+# ---- expected-result SQL (DuckDB) over the tables, for testing -------------------
 
 STREAM_STATION_SUCCESS_WINDOWS_SQL = CALLS_SQL + r"""
 , w AS (

@@ -142,7 +142,7 @@ def run_stream_young_hobby_counts(spark, folder):
 
 
 
-# ---- reference SQL (DuckDB) over the tables, for testing -------------------
+# ---- expected-result SQL (DuckDB) over the tables, for testing -------------------
 
 # (line_id, event_time, word) for every parsable timed line.
 EVENT_LINES_SQL = r"""
