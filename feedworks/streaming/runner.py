@@ -42,8 +42,15 @@ def stream_folder(spark: SparkSession, folder: str, schema,
 def start(df: DataFrame, checkpoint: str, mode: str = "append",
           sink: Callable | None = None, fmt: str | None = None, path: str | None = None,
           name: str | None = None, trigger: dict | None = None,
-          options: dict[str, str] | None = None) -> StreamingQuery:
-    """Start a query with its own checkpoint; ``sink`` is a foreachBatch function."""
+          options: dict[str, str] | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query with its own checkpoint; ``sink`` is a foreachBatch function.
+
+    ``state_partitions`` (default: twice the cluster's cores) is the number of
+    state partitions of a new query; the checkpoint keeps it for every later
+    restart, so it is chosen once, when the query first starts.
+    """
+    spark = df.sparkSession
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
@@ -54,7 +61,13 @@ def start(df: DataFrame, checkpoint: str, mode: str = "append",
     for k, v in (options or {}).items():
         w = w.option(k, v)
     w = w.trigger(**(trigger or {"availableNow": True}))
-    return w.start(path) if path else w.start()
+    parts = state_partitions or 2 * spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        return w.start(path) if path else w.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def drain(query: StreamingQuery, timeout_s: int = 3600) -> None:
