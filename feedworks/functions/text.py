@@ -55,3 +55,8 @@ def text_columns(df: DataFrame, line_col: str = "line") -> DataFrame:
     return df.select("*", F.upper(line_col).alias("upper_line"),
                      trimmed.alias("trimmed"),
                      F.char_length(trimmed).alias("length"))
+
+
+def drop_blank(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` holds at least one non-whitespace character."""
+    return df.where(~is_blank(col))

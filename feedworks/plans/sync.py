@@ -357,3 +357,23 @@ SELECT count(*) AS records_read, count(*) AS records_written,
        CAST(sum(n) AS BIGINT) AS bytes_read, CAST(sum(n) AS BIGINT) AS bytes_written
 FROM b
 """
+
+
+def map_columns(df: DataFrame, reader_columns: list[dict], writer_columns: list[dict]) -> DataFrame:
+    """Reader columns ordered by ``index`` (default: list place), renamed and cast to the writer's.
+
+    A writer type Spark cannot parse is kept as the reader column's type;
+    values that do not convert become null (``try_cast``).
+    """
+    order = sorted(range(len(reader_columns)),
+                   key=lambda i: (reader_columns[i].get("index", i), i))
+    cols = []
+    for rank, i in enumerate(order):
+        src = F.col(reader_columns[i]["name"])
+        if rank < len(writer_columns):
+            w = writer_columns[rank]
+            typed = src.try_cast(w["type"]) if w.get("type") else src
+            cols.append(typed.alias(w["name"]))
+        else:
+            cols.append(src)
+    return df.select(*cols)

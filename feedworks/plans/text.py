@@ -282,3 +282,13 @@ FROM word_totals l FULL JOIN wc r ON l.word IS NOT DISTINCT FROM r.word
 JOIN_CROSS_SQL = r"""
 SELECT r_regionkey, r_name, n_nationkey, n_name FROM region, nation
 """
+
+
+def exclude_tokens(words: DataFrame, stop, col: str = "word") -> DataFrame:
+    """Drop whole tokens found in ``stop``: a short list inlined as a literal set, or a
+    one-column DataFrame joined with a left anti join (broadcast when adaptive
+    execution measures it small)."""
+    if isinstance(stop, DataFrame):
+        other = stop.select(stop.columns[0]).withColumnRenamed(stop.columns[0], col).distinct()
+        return words.join(other, col, "left_anti")
+    return words.where(~F.col(col).isin(list(stop)))

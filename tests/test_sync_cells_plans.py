@@ -128,3 +128,29 @@ def test_word_count_stays_in_the_jvm(spark, small):
     plan = _plan(text.word_count(tables.load(spark, small, "text_lines", spread_input=False)))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "HashAggregate" in plan
+
+
+def test_generic_helpers(spark):
+    from feedworks.functions.binary import encode_delimited, encode_json_record
+    from feedworks.functions.text import drop_blank
+    from feedworks.functions.times import format_millis
+    df = spark.createDataFrame([("s1", "a", None, 1780272468351), ("s2", " ", "c", 0)],
+                               "k string, x string, y string, ms long")
+    k, v = encode_delimited("k", ["k", "x", "y", "ms"])
+    assert [tuple(r) for r in df.select(k, v).collect()] == [("s1", "s1,a,,1780272468351"), ("s2", "s2, ,c,0")]
+    k, v = encode_json_record("k", {"station": "k", "y": "y"})
+    assert df.select(v).first()[0] == '{"station":"s1","y":null}'
+    assert drop_blank(df, "x").count() == 1
+    assert df.select(format_millis("ms", "yyyyMMddHHmmss")).first()[0] == "20260601000748"
+    words = spark.createDataFrame([("a",), (",",), ("b",)], "word string")
+    stop = spark.createDataFrame([(",",)], "token string")
+    assert sorted(r.word for r in text.exclude_tokens(words, stop).collect()) == ["a", "b"]
+    assert sorted(r.word for r in text.exclude_tokens(words, [",", "a"]).collect()) == ["b"]
+
+
+def test_map_columns_orders_by_index_and_casts(spark):
+    df = spark.createDataFrame([("1", "x", "2.5")], "a string, b string, c string")
+    out = sync.map_columns(df, [{"name": "a"}, {"name": "b", "index": 0}, {"name": "c", "index": 5}],
+                           [{"name": "w0", "type": "string"}, {"name": "w1", "type": "int"},
+                            {"name": "w2", "type": "double"}])
+    assert out.columns == ["w0", "w1", "w2"] and tuple(out.first()) == ("1", None, 2.5)
