@@ -154,3 +154,20 @@ def test_map_columns_orders_by_index_and_casts(spark):
                            [{"name": "w0", "type": "string"}, {"name": "w1", "type": "int"},
                             {"name": "w2", "type": "double"}])
     assert out.columns == ["w0", "w1", "w2"] and tuple(out.first()) == ("1", None, 2.5)
+
+
+def test_device_messages_are_parsed_once_per_row(spark, small):
+    from feedworks.plans import devices
+    feed = tables.load(spark, small, "device_feed", spread_input=False)
+    for df in (devices.device_quality(feed).where(F.col("status") == "valid"),
+               devices.device_stats(feed)):
+        assert _plan(df).count("from_json(") == 1
+
+
+def test_spread_leaves_wide_inputs_alone(spark):
+    from feedworks.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(10).coalesce(1)
+    wide = spark.range(10).repartition(cores * 2)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    assert spread(wide) is wide
