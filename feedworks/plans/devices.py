@@ -151,7 +151,7 @@ def device_silence_gaps(feed: DataFrame, min_gap_ms: int = 600_000) -> DataFrame
     times = (fields.where(F.col("valid") & (F.col("device") != "")
                           & F.coalesce(is_integer("_time_text"), F.lit(False))
                           & F.col("event_ms").isNotNull())
-             .select("device", F.col("event_ms").alias("t")).distinct())
+             .select("device", F.col("event_ms").alias("t")))
     gaps = gaps_over(times, "device", "t", min_gap_ms)
     return gaps.select("device", ts_from_millis("prev_t").alias("gap_start"),
                        ts_from_millis("t").alias("gap_end"),
