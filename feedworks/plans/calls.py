@@ -16,7 +16,7 @@ from feedworks.functions.binary import utf8
 from feedworks.functions.computed import with_computed
 from feedworks.functions.delimited import field, is_integer_text, split_fields, to_long
 from feedworks.functions.text import NON_WS, is_blank, trim_ws
-from feedworks.functions.times import MAX_EPOCH_MS, MIN_EPOCH_MS
+from feedworks.functions.times import MAX_EPOCH_MS, MIN_EPOCH_MS, ts_from_millis
 from feedworks.operators import relational as rel
 from feedworks.operators.custom_agg import top_k_per_group
 from feedworks.operators.sketches import approx_distinct
@@ -152,6 +152,26 @@ def station_hourly_call_report(feed: DataFrame) -> DataFrame:
                     "total_duration"))
 
 
+def station_daily_failures(feed: DataFrame) -> DataFrame:
+    """Per station and UTC call day: distinct valid calls, failures by status, failure rate.
+
+    Valid calls only (see ``call_quality``); identical normalized values count
+    once.  ``failure_rate`` is (fail + busy + barring) / calls.
+    """
+    valid = call_quality(feed).where(F.col("status") == "valid")
+    status = F.lower(trim_ws(field("_f", 3)))
+    day = F.to_date(ts_from_millis(field("_f", 4).try_cast("bigint")))
+    distinct_calls = valid.select(F.array_join("_f", ",").alias("norm"), "station_id",
+                                  day.alias("day"), status.alias("s")).distinct()
+    return (distinct_calls.groupBy("station_id", "day")
+            .agg(F.count("*").alias("calls"),
+                 F.count_if(F.col("s") == "fail").alias("failed"),
+                 F.count_if(F.col("s") == "busy").alias("busy"),
+                 F.count_if(F.col("s") == "barring").alias("barred"))
+            .withColumn("failure_rate",
+                        (F.col("failed") + F.col("busy") + F.col("barred")) / F.col("calls")))
+
+
 def approx_distinct_callers_by_station(feed: DataFrame) -> DataFrame:
     """Estimated distinct calling numbers per station."""
     return approx_distinct(calls(feed), "station_id", "caller", "est_callers")
@@ -303,6 +323,10 @@ def run_station_hourly_call_report(spark, folder):
     return station_hourly_call_report(_feed(spark, folder))
 
 
+def run_station_daily_failures(spark, folder):
+    return station_daily_failures(_feed(spark, folder))
+
+
 def run_approx_distinct_callers_by_station(spark, folder):
     return approx_distinct_callers_by_station(_feed(spark, folder))
 
@@ -525,3 +549,16 @@ FROM d
 CALL_SUCCESS_ETL_SQL = CALLS_SQL + r"""
 SELECT decode(msg_key) AS key, value FROM c WHERE call_status = 'success'
 """
+
+STATION_DAILY_FAILURES_SQL = CALL_QUALITY_SQL + r"""
+, d AS (
+  SELECT DISTINCT array_to_string(f, ',') AS norm, station_id,
+         CAST(make_timestamp(CAST(f[5] AS BIGINT) * 1000) AS DATE) AS day,
+         lower(regexp_replace(f[4], '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS s
+  FROM q WHERE status = 'valid'
+)
+SELECT station_id, day, count(*) AS calls, count(*) FILTER (WHERE s = 'fail') AS failed,
+       count(*) FILTER (WHERE s = 'busy') AS busy, count(*) FILTER (WHERE s = 'barring') AS barred,
+       (count(*) FILTER (WHERE s <> 'success')) / count(*) AS failure_rate
+FROM d GROUP BY station_id, day
+"""
