@@ -184,6 +184,23 @@ def device_daily_health(feed: DataFrame, late_after_s: int = 60) -> DataFrame:
                      F.count_if(late).alias("late_messages")))
 
 
+def device_type_hourly_rollup(feed: DataFrame) -> DataFrame:
+    """Per device type and event hour: messages, estimated distinct devices, p50/p90 signal.
+
+    Valid messages only, byte-equal copies counted once.  The distinct count
+    and percentiles are mergeable sketches, so a busy type-hour never gathers
+    its rows in one task.
+    """
+    msgs = valid_device_messages(first_copies(feed))
+    hour = F.date_trunc("hour", ts_from_millis("event_ms"))
+    return (msgs.groupBy("device_type", hour.alias("hour"))
+                .agg(F.count("*").alias("messages"),
+                     F.hll_sketch_estimate(F.hll_sketch_agg("device", 14)).alias("est_devices"),
+                     F.percentile_approx("signal", [0.5, 0.9], 10_000).alias("_q"))
+                .select("device_type", "hour", "messages", "est_devices",
+                        F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
 def approx_distinct_devices_by_type(feed: DataFrame) -> DataFrame:
     """Estimated distinct devices per type (null type is a group)."""
     fields = device_fields(feed.where(F.col("msg_value").isNotNull()))
@@ -238,6 +255,10 @@ def run_device_daily_health(spark: SparkSession, folder: str) -> DataFrame:
     return device_daily_health(_feed(spark, folder))
 
 
+def run_device_type_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return device_type_hourly_rollup(_feed(spark, folder))
+
+
 def run_approx_distinct_devices_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_devices_by_type(_feed(spark, folder))
 

@@ -218,3 +218,21 @@ def test_message_dedup_equals_greedy_brute_force(spark, medium):
                 want.append((r.topic_partition, r.msg_offset))
                 last = r.msg_ts
     assert got == sorted(want)
+
+
+def test_hourly_rollup_within_bounds(spark, small):
+    feed = tables.load(spark, small, "device_feed")
+    got = {(r.device_type, r.hour): r for r in devices.device_type_hourly_rollup(feed).collect()}
+    msgs = devices.valid_device_messages(devices.first_copies(feed)).select(
+        "device_type", "device", "signal", "event_ms").toPandas()
+    msgs["hour"] = pd.to_datetime(msgs.event_ms, unit="ms").dt.floor("h")
+    assert len(got) == msgs.groupby(["device_type", "hour"]).ngroups
+    for (t, h), g in msgs.groupby(["device_type", "hour"]):
+        r = got[(t, h.to_pydatetime())]
+        assert r.messages == len(g)
+        n = g.device.nunique()
+        assert r.est_devices == n if n < 100 else abs(r.est_devices - n) <= 0.05 * n
+        s = sorted(g.signal)
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            ranks = [i + 1 for i, x in enumerate(s) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * len(s))) for k in ranks) <= max(1, 0.01 * len(s))
