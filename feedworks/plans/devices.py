@@ -184,6 +184,24 @@ def device_daily_health(feed: DataFrame, late_after_s: int = 60) -> DataFrame:
                      F.count_if(late).alias("late_messages")))
 
 
+def device_type_daily_summary(feed: DataFrame) -> DataFrame:
+    """Per device type and UTC event day: messages, distinct devices, mean and peak signal.
+
+    Valid messages only, byte-equal copies counted once.  Distinct devices are
+    counted exactly: (type, day, device) is reduced per task first, so the
+    shuffle carries at most one row per device and task.
+    """
+    msgs = valid_device_messages(first_copies(feed))
+    day = F.to_date(ts_from_millis("event_ms"))
+    per_device = (msgs.groupBy("device_type", day.alias("day"), "device")
+                      .agg(F.count("*").alias("n"), F.sum("signal").alias("s"),
+                           F.max("signal").alias("m")))
+    return (per_device.groupBy("device_type", "day")
+                      .agg(F.sum("n").alias("messages"), F.count("*").alias("devices"),
+                           (F.sum("s") / F.sum("n")).alias("avg_signal"),
+                           F.max("m").alias("max_signal")))
+
+
 def device_type_hourly_rollup(feed: DataFrame) -> DataFrame:
     """Per device type and event hour: messages, estimated distinct devices, p50/p90 signal.
 
@@ -255,6 +273,10 @@ def run_device_daily_health(spark: SparkSession, folder: str) -> DataFrame:
     return device_daily_health(_feed(spark, folder))
 
 
+def run_device_type_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return device_type_daily_summary(_feed(spark, folder))
+
+
 def run_device_type_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return device_type_hourly_rollup(_feed(spark, folder))
 
@@ -383,3 +405,15 @@ SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, device_type
        count(*) AS messages, avg(signal) AS avg_signal
 FROM w GROUP BY window_start, device_type
 """
+
+DEVICE_TYPE_DAILY_SUMMARY_SQL = DEVICE_QUALITY_SQL + r"""
+, m AS (
+  SELECT msg_key, msg_value, any_value(device) AS device, any_value(device_type) AS device_type,
+         any_value(signal) AS signal, any_value(event_ms) AS event_ms
+  FROM q WHERE status = 'valid' GROUP BY msg_key, msg_value
+)
+SELECT device_type, CAST(make_timestamp(event_ms * 1000) AS DATE) AS day, count(*) AS messages,
+       count(DISTINCT device) AS devices, sum(signal) / count(*) AS avg_signal,
+       max(signal) AS max_signal
+FROM m GROUP BY 1, 2
+"""
