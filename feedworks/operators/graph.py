@@ -9,6 +9,8 @@ Hub nodes become skewed join keys, which adaptive execution splits.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -23,8 +25,7 @@ def _fingerprint(labels: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return labels.observe(obs, h1.alias("h1"), h2.alias("h2"), F.count(F.lit(1)).alias("n")), obs
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component): component is the smallest node id reachable from node.
 
     Ids are compared in their natural order (code points for text).  Self
@@ -32,7 +33,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     round that leaves the set of (node, label) pairs unchanged is final; the
     set is compared by two independent 64-bit hash sums collected while the
     round is written, which costs no extra pass.  Each round is written to
-the work folder and read back, which cuts the lineage.
+    the work folder and read back, which cuts the lineage.
     """
     work_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
@@ -44,7 +45,7 @@ the work folder and read back, which cuts the lineage.
     observed, obs = _fingerprint(first, "components_0")
     labels = materialize(observed, "labels")
     previous = obs.get
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         hop = (adj.join(labels.withColumnRenamed("node", "a"), "a")
                   .select(F.col("b").alias("node"), "label"))
         best = (labels.unionByName(hop).groupBy("node")
@@ -59,7 +60,5 @@ the work folder and read back, which cuts the lineage.
         if current == previous:
             break
         previous = current
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     drop_stage(adj)
     return labels.select("node", F.col("label").alias("component"))
