@@ -88,7 +88,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chosen = (labels.select(F.col(id_col).alias("key"), F.col(toxic_col).alias("toxic"),
                             F.col(quality_col).alias("good"))
               .dropna().orderBy(F.xxhash64("key"), "key", "toxic", "good").limit(sample_rows))
-    sample = docs.join(F.broadcast(chosen), docs[id_col] == chosen["key"]).select(text_col, "toxic", "good")
+    sample = docs.join(F.broadcast(chosen), docs[id_col] == chosen["key"]).select(docs[text_col], chosen["toxic"], chosen["good"])
     rows = measure_texts(sample, text_col, ["toxic", "good"], _features, (
         "features array<int>, n_words bigint, word_chars bigint, n_symbols bigint, "
         "n_dup_lines bigint, n_repeat_words bigint, n_marks bigint")).toArrow().combine_chunks()

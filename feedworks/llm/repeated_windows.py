@@ -152,8 +152,9 @@ def repeated_spans(docs: DataFrame, unit: Unit,
     id_type = docs.schema["id"].dataType.simpleString()
     found = docs.mapInArrow(_find_segments(unit), f"id {id_type}, text_key bigint, anchor bigint, "
                             "content bigint, start int, windows int, at int, size int")
-    shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    found = materialize(found.join(shared.select("anchor"), "anchor", "left_semi"), "segments")
+    shared = materialize(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                         .select("anchor"), "anchors")
+    found = materialize(found.join(shared, "anchor", "left_semi"), "segments")
 
     classes = found.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "text_key", "at", "size")).alias("of"),
