@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from feedworks.functions.text import trim_ws
 
 # Plain base-10 integer: optional sign, digits only.
-INTEGER_RE = "^[+-]?[0-9]+$"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
 # Plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_RE = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_RE = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _col(c) -> Column:

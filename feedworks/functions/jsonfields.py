@@ -25,9 +25,34 @@ def strict_options(corrupt_col: str = CORRUPT) -> dict[str, str]:
             "allowUnquotedFieldNames": "false", "allowComments": "false",
             "allowNumericLeadingZeros": "false", "allowBackslashEscapingAnyCharacter": "false",
             "allowUnquotedControlChars": "false"}
+
+
+def parse_object(text, schema: T.StructType | str) -> Column:
+    """A struct of ``value``, the object in ``text``, and what ``is_complete`` goes by.
+
+    The parser stops at the end of the first object and ignores what follows.  So the text
+    becomes a member of an object of our own: the member after it is found only if the text
+    is one object and nothing else.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    outer = T.StructType([T.StructField("value", schema), T.StructField("after", T.IntegerType()),
+                          T.StructField(CORRUPT, T.StringType())])
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"after":1}')), outer,
+                       strict_options())
+
+
+def is_complete(parsed: Column, text) -> Column:
+    """Whether ``parse_object`` found exactly one JSON object in ``text``."""
+    trimmed = trim_ws(text)
+    return F.coalesce(parsed[CORRUPT].isNull() & (parsed["after"] == 1)
+                      & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+
+
 # JSON number grammar, which a numeric string field must also follow.
-JSON_NUMBER_RE = "^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?$"
-PLAIN_NUMBER_RE = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+JSON_NUMBER_RE = r"^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?\z"
+PLAIN_NUMBER_RE = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def with_json_fields(df: DataFrame, text_col: str, keys: list[str], prefix: str = "_j_",
@@ -41,17 +66,13 @@ def with_json_fields(df: DataFrame, text_col: str, keys: list[str], prefix: str
     The parse runs inside a generator, so later filters and expressions work
     on its output columns and never repeat the parse.
     """
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in keys]
-                          + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(F.col(text_col), schema, strict_options())
-    names = [prefix + k for k in keys] + [prefix + CORRUPT]
-    out = df.select("*", F.inline(F.array(parsed)).alias(*names))
-    trimmed = trim_ws(text_col)
-    valid = F.coalesce(F.col(prefix + CORRUPT).isNull() & trimmed.startswith("{")
-                       & trimmed.endswith("}"), F.lit(False))
-    out = out.withColumn(valid_col, valid)
-    return out.select(*[c for c in out.columns if c not in names],
-                      *[F.when(F.col(valid_col), F.col(prefix + k)).alias(prefix + k) for k in keys])
+    parsed = parse_object(text_col, T.StructType([T.StructField(k, T.StringType()) for k in keys]))
+    name = prefix + "parsed"
+    out = df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+    out = out.withColumn(valid_col, is_complete(F.col(name), text_col))
+    return out.select(*[c for c in out.columns if c != name],
+                      *[F.when(F.col(valid_col), F.col(name)["value"][k]).alias(prefix + k)
+                        for k in keys])
 
 
 def as_double(c) -> Column:

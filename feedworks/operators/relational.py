@@ -13,8 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest right side a cross join will broadcast without being told otherwise.
-CROSS_JOIN_MAX_ROWS = 100_000
 
 
 def project(df: DataFrame, columns: dict[str, str] | list[str]) -> DataFrame:
@@ -59,17 +57,9 @@ def join_full(left: DataFrame, right: DataFrame, keys: list[str], null_safe: boo
     return _join(left, right, keys, "full", null_safe)
 
 
-def join_cross(left: DataFrame, right: DataFrame, max_right_rows: int = CROSS_JOIN_MAX_ROWS) -> DataFrame:
-    """Every pair of a left and a right row.
-
-    The output grows with the product of the sides, so the right side is
-    checked to be at most ``max_right_rows`` and broadcast; a larger right
-    side is refused rather than risking an unbounded pair explosion.
-    """
-    n = right.limit(max_right_rows + 1).count()
-    if n > max_right_rows:
-        raise ValueError(f"cross join right side exceeds {max_right_rows} rows")
-    return left.crossJoin(F.broadcast(right))
+def join_cross(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every pair of a left and a right row; the output is as large as their product."""
+    return left.crossJoin(right)
 
 
 def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -79,7 +69,7 @@ def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def intersect(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows present in both inputs."""
-    return a.intersect(b)
+    return a.distinct().intersect(b.distinct())
 
 
 def subtract(left: DataFrame, right: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -136,8 +126,9 @@ def sum_by_key(df: DataFrame, keys: list[str], col: str, out: str = "total") ->
 
 def integer_avg_by_key(df: DataFrame, keys: list[str], col: str, out: str = "avg") -> DataFrame:
     """Per-key mean truncated toward zero, from a 64-bit sum and a count."""
-    s, n = F.sum(F.col(col).cast("bigint")), F.count(col)
-    return df.groupBy(*keys).agg((s / n).cast("bigint").alias(out))
+    sums = df.groupBy(*keys).agg(F.sum(F.col(col).cast("bigint")).alias("_sum"),
+                                 F.count(col).alias("_n"))
+    return sums.select(*keys, F.expr("_sum div nullif(_n, 0)").alias(out))
 
 
 def global_sum(df: DataFrame, col: str, out: str = "total") -> DataFrame:

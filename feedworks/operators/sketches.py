@@ -18,8 +18,11 @@ PERCENTILE_ACCURACY = 10_000
 
 def approx_distinct(df: DataFrame, group_col: str, value_col: str, out: str,
                     lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated number of distinct ``value_col`` per ``group_col`` (nulls ignored)."""
-    sketch = F.hll_sketch_agg(F.col(value_col), lg_k)
+    """Estimated number of distinct ``value_col`` per ``group_col`` (nulls ignored).
+
+    The sketch skips empty text, so every value gets a character in front.
+    """
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), F.col(value_col).cast("string")), lg_k)
     return (df.groupBy(group_col)
               .agg(F.hll_sketch_estimate(sketch).alias(out)))
 

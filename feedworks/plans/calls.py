@@ -229,12 +229,11 @@ def landed_calls(feed: DataFrame) -> DataFrame:
 def land_call_records(feed: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> DataFrame:
     """Write valid calls as Parquet partitioned by call date; reruns replace partitions.
 
-    Every task of the de-duplication shuffle writes its own file per date, so
-    one busy date is written by many tasks in parallel; file sizes are capped
-    by ``max_records_per_file``.
+    Rows are rebalanced by date before writing: small dates share a task, busy ones are
+    split over several, so each date gets a few files of even size.
     """
     landed = landed_calls(feed)
-    (landed.write.mode("overwrite")
+    (landed.hint("rebalance", "call_date").write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .option("maxRecordsPerFile", max_records_per_file)
            .partitionBy("call_date").parquet(path))

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks import tables
-from feedworks.functions.jsonfields import strict_options
-from feedworks.functions.text import trim_ws
+from feedworks.functions.jsonfields import is_complete, parse_object
 from feedworks.plans.records import rating_ok, parse_rating_lines
 from feedworks.plans.text import word_counts
 from feedworks.session import run_dir
@@ -28,24 +27,21 @@ SPEC_SCHEMA = (
     "type: STRING, index: STRING>>, fieldDelimiter: STRING>>, "
     "writer: STRUCT<name: STRING, parameter: STRUCT<username: STRING, password: STRING, "
     "column: ARRAY<STRUCT<name: STRING, type: STRING>>, "
-    "connection: ARRAY<STRUCT<jdbcUrl: STRING, table: ARRAY<STRING>>>>>>>>, "
-    "_corrupt_record STRING")
+    "connection: ARRAY<STRUCT<jdbcUrl: STRING, table: ARRAY<STRING>>>>>>>>")
 
 
 def parse_specs(jobs: DataFrame, observation: Observation | None = None) -> DataFrame:
     """(job_id, spec struct, valid) for every job; corrupt specs counted as ``corrupt``."""
-    parsed = F.from_json("spec", SPEC_SCHEMA, strict_options("_corrupt_record"))
-    t = trim_ws("spec")
-    valid = F.coalesce(parsed.isNotNull() & parsed["_corrupt_record"].isNull()
-                       & t.startswith("{") & t.endswith("}"), F.lit(False))
-    out = jobs.select("job_id", parsed["job"].alias("job"), valid.alias("valid"))
+    parsed = parse_object("spec", SPEC_SCHEMA)
+    out = jobs.select("job_id", parsed["value"]["job"].alias("job"),
+                      is_complete(parsed, "spec").alias("valid"))
     if observation is not None:
         out = out.observe(observation, F.count_if(~F.col("valid")).alias("corrupt"))
     return out
 
 
 def _content(c: str) -> Column:
-    return F.col("job.content")[0][c]["parameter"]
+    return F.get(F.col("job.content"), F.lit(0))[c]["parameter"]
 
 
 def expand_writer_columns(jobs: DataFrame, observation: Observation | None = None) -> DataFrame:

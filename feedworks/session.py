@@ -79,6 +79,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder, in whatever store it lies."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(hpath) and files.getFileStatus(hpath).isDirectory()
+
+
 STAGES = "_stages"
 
 

@@ -21,8 +21,8 @@ def write_tuple_text(df: DataFrame, path: str, columns: list[str],
 
 def read_tuple_text(spark: SparkSession, path: str) -> DataFrame:
     """Read ``(word,count)`` lines back; the count follows the last comma."""
-    m = F.regexp_extract("value", r"^\((.*),([0-9]+)\)$", 1)
-    n = F.regexp_extract("value", r"^\((.*),([0-9]+)\)$", 2)
+    m = F.regexp_extract("value", r"(?s)^\((.*),([0-9]+)\)\z", 1)
+    n = F.regexp_extract("value", r"(?s)^\((.*),([0-9]+)\)\z", 2)
     return spark.read.text(path).select(m.alias("word"), n.try_cast("bigint").alias("count"))
 
 

@@ -19,6 +19,8 @@ def split_by_quality(quality: DataFrame, path: str, columns: list[str]) -> tuple
 
 
 def read_split(spark, clean: str, quarantine: str, schema: str) -> DataFrame:
-    """Both outcome tables together (every record once)."""
-    return spark.read.schema(schema).parquet(clean).unionByName(
-        spark.read.schema(schema).parquet(quarantine))
+    """Both outcome tables together (every record once); either may have no rows.
+
+    They lie in one folder, which exists even if one of them does not.
+    """
+    return spark.read.schema(schema).parquet(clean.rsplit("/", 1)[0]).drop("outcome")

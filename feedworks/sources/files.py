@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedworks.functions.jsonfields import strict_options
-from feedworks.functions.text import is_blank, trim_ws
+from feedworks.functions.jsonfields import is_complete, parse_object
+from feedworks.functions.text import is_blank
 
 
 def read_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -59,15 +59,11 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line",
     """
     if keys is None:
         keys = infer_json_keys(lines.where(~is_blank(line_col)), line_col)
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in keys]
-                          + [T.StructField(corrupt_col, T.StringType())])
     line = F.col(line_col)
-    parsed = F.from_json(line, schema, strict_options(corrupt_col))
-    trimmed = trim_ws(line)
-    ok = F.coalesce(parsed.isNotNull() & parsed[corrupt_col].isNull()
-                    & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    parsed = parse_object(line, T.StructType([T.StructField(k, T.StringType()) for k in keys]))
+    ok = is_complete(parsed, line)
     return (lines.where(~is_blank(line_col))
-            .select(*[F.when(ok, parsed[k]).alias(k) for k in keys],
+            .select(*[F.when(ok, parsed["value"][k]).alias(k) for k in keys],
                     F.when(~ok, line).alias(corrupt_col)))
 
 

@@ -13,13 +13,14 @@ from feedworks.sinks.keyed import read_keyed_table, snapshot_sink, upsert_sink
 from feedworks.streaming.runner import run_once, stream_table
 
 # Accepted event-time text: date, space, time, optional fraction of a second.
-EVENT_TIME_RE = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
+EVENT_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?\z"
 
 
 def event_time(text) -> F.Column:
     """Trimmed ``yyyy-MM-dd HH:mm:ss[.fraction]`` text as a UTC timestamp, else null."""
     t = trim_ws(text)
-    return F.when(t.rlike(EVENT_TIME_RE), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")))
+    micros = F.regexp_replace(t, r"([.][0-9]{6})[0-9]+\z", "$1")
+    return F.when(t.rlike(EVENT_TIME_RE), F.try_to_timestamp(micros, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")))
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:

@@ -8,23 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks import tables
-from feedworks.session import apply_runtime_defaults
+from feedworks.session import apply_runtime_defaults, is_folder
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None, spread_input: bool = True) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay table ``name`` of a tables folder as a file stream (new files are picked up).
 
-    An exported table is one file, which a stream reads in one task per
-    trigger; ``spread_input`` redistributes each trigger's rows over the cores.
+    A table is a folder of part files or a single file; a file is read through the
+    folder that holds it, since a stream watches folders.
     """
     apply_runtime_defaults(spark)
-    schema = spark.read.parquet(tables.table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = tables.table_path(folder, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder)
-    return stream.repartition(spark.sparkContext.defaultParallelism) if spread_input else stream
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema,

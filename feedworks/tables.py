@@ -11,27 +11,10 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, folder: str, name: str, spread_input: bool = True) -> DataFrame:
-    """Read table ``name`` from ``folder`` (see ``spread`` for ``spread_input``).
+def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``folder``.
 
     Jobs interpret times in UTC, so the session's time zone is set to UTC.
     """
     apply_runtime_defaults(spark)
-    df = spark.read.parquet(table_path(folder, name))
-    return spread(df) if spread_input else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A table stored as a few large unsplittable files scans in fewer tasks
-    than there are cores, leaving parsing work on one thread; such an input
-    is redistributed round-robin.  A large table already has far more
-    partitions than cores and passes through unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if parts < cores else df
+    return spark.read.parquet(table_path(folder, name))

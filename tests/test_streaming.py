@@ -43,13 +43,27 @@ def test_interval_counts_start_again_each_interval(spark, work):
     add_batch(spark, f"{work}/in", [line(0, "a a", 1), line(1, "a", 6)], LINES)
     add_batch(spark, f"{work}/in", [line(2, "a b", 4), line(3, "b", 11)], LINES)
     src = stream_folder(spark, f"{work}/in", LINES, max_files_per_trigger=1)
-    out = sw.stream_interval_counts(src, f"{work}/t", f"{work}/c", folder_per_batch=True)
+    counts = sw.stream_interval_counts(src, f"{work}/t", f"{work}/c")
+    out = sw.write_interval_folders(counts, f"{work}/folders")
     got = {(r.dir_name, r.word): r["count"] for r in out.collect()}
     assert got == {("20260601000000", "a"): 3, ("20260601000000", "b"): 1,
                    ("20260601000005", "a"): 1, ("20260601000010", "b"): 1}
     import os
-    assert sorted(d for d in os.listdir(f"{work}/t") if d.startswith("part=")) == [
-        "part=20260601000000", "part=20260601000005", "part=20260601000010"]
+    assert sorted(d for d in os.listdir(f"{work}/folders") if d[0] not in "._") == [
+        "20260601000000", "20260601000005", "20260601000010"]
+
+
+def test_tables_of_one_or_several_files_stream_alike(spark, work):
+    rows = spark.createDataFrame([line(i, f"w{i % 3} x", i) for i in range(20)], LINES)
+    rows.repartition(4).write.parquet(f"{work}/many/text_lines.parquet")
+    import os
+    rows.coalesce(1).write.parquet(f"{work}/made")
+    os.makedirs(f"{work}/one")
+    part = next(f for f in os.listdir(f"{work}/made") if f.endswith(".parquet"))
+    os.rename(f"{work}/made/{part}", f"{work}/one/text_lines.parquet")
+    for folder in ("one", "many"):
+        counts = sw.run_stream_word_count(spark, f"{work}/{folder}")
+        assert {r.word: r["count"] for r in counts.collect()} == {"x": 20, "w0": 7, "w1": 7, "w2": 6}
 
 
 def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, work):

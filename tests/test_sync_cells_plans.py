@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from feedworks import tables
+from feedworks.operators import relational
 from feedworks.plans import cells, sync, text
 from feedworks.sinks.cells import to_cells, write_cells
 from feedworks.sources.cells import count_row_keys, decode_cells, latest_values, read_cells
@@ -113,7 +114,7 @@ def _plan(df):
 
 def test_top_k_plans_without_a_global_sort(spark, small):
     from feedworks.plans import calls
-    plan = _plan(calls.top_k_call_durations(tables.load(spark, small, "call_feed", spread_input=False)))
+    plan = _plan(calls.top_k_call_durations(tables.load(spark, small, "call_feed")))
     assert "TakeOrderedAndProject" in plan
 
 
@@ -125,7 +126,7 @@ def test_filters_and_columns_reach_the_scan(spark, small):
 
 
 def test_word_count_stays_in_the_jvm(spark, small):
-    plan = _plan(text.word_count(tables.load(spark, small, "text_lines", spread_input=False)))
+    plan = _plan(text.word_count(tables.load(spark, small, "text_lines")))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "HashAggregate" in plan
 
@@ -158,16 +159,45 @@ def test_map_columns_orders_by_index_and_casts(spark):
 
 def test_device_messages_are_parsed_once_per_row(spark, small):
     from feedworks.plans import devices
-    feed = tables.load(spark, small, "device_feed", spread_input=False)
+    feed = tables.load(spark, small, "device_feed")
     for df in (devices.device_quality(feed).where(F.col("status") == "valid"),
                devices.device_stats(feed)):
         assert _plan(df).count("from_json(") == 1
 
 
-def test_spread_leaves_wide_inputs_alone(spark):
-    from feedworks.tables import spread
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(10).coalesce(1)
-    wide = spark.range(10).repartition(cores * 2)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    assert spread(wide) is wide
+def test_cross_join_has_no_row_limit(spark):
+    assert relational.join_cross(spark.range(2), spark.range(100_001).toDF("b")).count() == 200_002
+
+
+def test_specs_without_content_do_not_stop_the_others(spark):
+    good = ('{"job": {"content": [{"reader": {"parameter": {"column": [{"name": "a", "type": "int"}]}},'
+            ' "writer": {"parameter": {"column": [{"name": "b", "type": "int"}]}}}]}}')
+    jobs = spark.createDataFrame([(1, good), (2, '{"job": {"content": []}}'), (3, good + "}")],
+                                 "job_id long, spec string")
+    assert [r.job_id for r in sync.expand_writer_columns(jobs).collect()] == [1]
+
+
+def test_integer_mean_of_large_values_is_exact(spark):
+    df = spark.createDataFrame([("k", 9007199254740993)], "k string, v long")
+    assert relational.integer_avg_by_key(df, ["k"], "v").first()["avg"] == 9007199254740993
+
+
+def test_text_after_the_first_json_object_makes_it_invalid(spark):
+    from feedworks.functions.jsonfields import with_json_fields
+    texts = ['{"a": "1"}', ' {"a": {"b": 2}} ', '{"a": 1}{"a": 2}', '{"a": 1}}', '{"a": 1} x {}', "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: (r.valid, r._j_a) for r in with_json_fields(df, "t", ["a"]).collect()}
+    assert got == {0: (True, "1"), 1: (True, '{"b":2}')} | {i: (False, None) for i in range(2, 7)}
+
+
+def test_empty_text_counts_as_a_distinct_value(spark):
+    from feedworks.operators.sketches import approx_distinct
+    df = spark.createDataFrame([("g", ""), ("g", "a"), ("g", None)], "g string, v string")
+    assert approx_distinct(df, "g", "v", "n").first()["n"] == 2
+
+
+def test_tuple_text_keeps_unusual_line_separators(spark, tmp_path):
+    from feedworks.sinks.files import read_tuple_text, write_tuple_text
+    df = spark.createDataFrame([("a\u2028b", 3)], "word string, n long")
+    write_tuple_text(df, str(tmp_path / "t"), ["word", "n"])
+    assert [tuple(r) for r in read_tuple_text(spark, str(tmp_path / "t")).collect()] == [("a\u2028b", 3)]
