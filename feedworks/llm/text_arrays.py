@@ -120,20 +120,27 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def split_words(texts: Texts, is_word: np.ndarray = NOT_SPACE,
-                symbols: np.ndarray = SYMBOLS) -> Words:
-    """Find the maximal runs of word bytes in each text and hash them."""
+def split_words(texts: Texts, is_word: np.ndarray = NOT_SPACE, symbols: np.ndarray = SYMBOLS,
+                parted: tuple[np.ndarray, np.ndarray] | None = None) -> Words:
+    """Find the maximal runs of word bytes in each text and hash them.
+
+    With ``parted``, a run is also cut between a byte of the first kind and one of the second.
+    """
     inside = is_word[texts.data]
+    apart = ~inside[:-1], ~inside[1:]
+    if parted:
+        cut = parted[0][texts.data[:-1]] & parted[1][texts.data[1:]]
+        apart = apart[0] | cut, apart[1] | cut
     filled = np.flatnonzero(np.diff(texts.bounds))
     edge = inside.copy()
-    edge[1:] &= ~inside[:-1]
+    edge[1:] &= apart[0]
     firsts = texts.bounds[:-1][filled]
     edge[firsts] = inside[firsts]
     starts = np.flatnonzero(edge)
     edge = inside
     lasts = texts.bounds[1:][filled] - 1
     at_last = inside[lasts]
-    edge[:-1] = inside[:-1] & ~inside[1:]
+    edge[:-1] = inside[:-1] & apart[1]
     edge[lasts] = at_last
     ends = np.flatnonzero(edge) + 1
     return Words(starts, ends, segment_hashes(texts.data, starts, ends, symbols),

@@ -16,11 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedworks.llm.text_arrays import split_words, text_chunks
+from feedworks.llm.text_arrays import SYMBOLS_ANY_CASE, split_words, text_chunks
 from feedworks.session import run_dir
 
 END_ID = 1
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
+
+BYTES = np.arange(256)
+IS_LETTER = np.isin(BYTES | 0x20, np.arange(ord("a"), ord("z") + 1)) & (BYTES < 0x80)
+IS_PUNCTUATION = (BYTES > 0x20) & (BYTES < 0x7F) & ~IS_LETTER & ~np.isin(
+    BYTES, np.arange(ord("0"), ord("9") + 1))
 
 FILE_OPTIONS = {
     "compression": "zstd",
@@ -35,14 +40,17 @@ FILE_OPTIONS = {
 class WordTokenizer:
     """Encodes texts word by word, each distinct word once.
 
-    For tokenizers that drop white space and never join characters across it, the ids
-    of a text are those of its words in a row.  Up to CACHED_WORDS words are remembered.
+    This holds for tokenizers that drop white space and case, and never join a letter with
+    punctuation after it: the ids of a text are then those of its parts in a row.  Special
+    tokens may break these rules, so texts next to one are cut at white space only.  Up to
+    CACHED_WORDS words are remembered.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -64,14 +72,17 @@ class WordTokenizer:
 
     def encode(self, texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text followed by END_ID, and their bounds."""
-        words = split_words(texts)
+        data = texts.data.tobytes()
+        if any(token in data for token in self.special):
+            words = split_words(texts)
+        else:
+            words = split_words(texts, symbols=SYMBOLS_ANY_CASE, parted=(IS_LETTER, IS_PUNCTUATION))
         keys, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.places) + len(keys) > CACHED_WORDS:
             self.forget()
         key_list = keys.tolist()
         new = [i for i, key in enumerate(key_list) if key not in self.places]
         if new:
-            data = texts.data.tobytes()
             self.learn([key_list[i] for i in new],
                        [data[words.starts[first[i]]:words.ends[first[i]]].decode() for i in new])
         place = np.array([self.places[key] for key in key_list], np.int64)[which]
