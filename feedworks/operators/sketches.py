@@ -6,6 +6,8 @@ shuffle and a hot group never brings its raw rows to one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,14 +40,16 @@ def approx_percentiles(df: DataFrame, group_col: str, value_col: str,
                                    for i, name in enumerate(quantiles)]))
 
 
-def heavy_hitters(items: DataFrame, item_col: str, phi: float,
+def heavy_hitters(items: DataFrame, item_col: str, phi: float, eps: float,
                   out: str = "est_count") -> DataFrame:
-    """Items whose count is at least ``phi`` of all items, with their counts.
+    """Items making up at least ``phi`` of all, with counts at most ``eps`` of all too high.
 
-    Counts are combined per task before the shuffle and the threshold is a
-    scalar subquery over the per-item totals, so nothing passes through the
-    driver.  The counts are exact, which meets any error budget.
+    Each task keeps a frequent-items sketch of fixed size, whose counts are never
+    too low and at most 3.5 / size of all items too high; the sketches merge into one.
     """
-    counts = items.groupBy(item_col).agg(F.count("*").alias(out))
-    total = counts.select(F.sum(out)).scalar()
-    return counts.where(F.col(out) >= F.lit(phi) * total)
+    most = math.floor(1 / (phi - eps)) + 1
+    size = max(most, math.ceil(3.5 / eps))
+    top = F.call_function("approx_top_k", F.col(item_col), F.lit(most), F.lit(size))
+    found = items.agg(F.count(item_col).alias("_n"), top.alias("_top")).select("_n", F.inline("_top"))
+    return (found.where(F.col("count") >= F.lit(phi) * F.col("_n"))
+                 .select(F.col("item").alias(item_col), F.col("count").alias(out)))

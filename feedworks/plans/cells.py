@@ -58,10 +58,11 @@ FROM cell_store GROUP BY row_key, family, qualifier
 
 
 def run_cells_scan(spark, folder):
+    """Decode every cell version in tasks of one row-key range each; logs the number of row keys."""
     path = tables.table_path(folder, "cell_store")
     keys = count_row_keys(read_cells(spark, path)).first()["row_keys"]
     log.info("cell scan of %s covers %d row keys", path, keys)
-    return cells_scan(spark, path)
+    return decode_cells(read_cells(spark, path).repartitionByRange("row_key"))
 
 
 def run_cells_latest_values(spark, folder):

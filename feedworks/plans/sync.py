@@ -95,8 +95,8 @@ def sync_table(source: DataFrame, targets: list[str], parallelism: int = 1,
 
     A missing target gets the source's columns and types (at
     ``location_root/<name>`` when given); an existing target must be empty.
-    ``parallelism`` sets the number of writing tasks.  Returns the first
-    target read back.
+    At least ``parallelism`` tasks write; a source of more partitions keeps them
+    and is not shuffled.  Returns the first target read back.
     """
     spark = source.sparkSession
     for name in targets:
@@ -106,7 +106,7 @@ def sync_table(source: DataFrame, targets: list[str], parallelism: int = 1,
             spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{where}")
         elif spark.table(name).limit(1).count():
             raise ValueError(f"sync target {name} is not empty")
-    copy = source.repartition(parallelism)
+    copy = source if source.rdd.getNumPartitions() >= parallelism else source.repartition(parallelism)
     for name in targets:
         copy.write.insertInto(name)
     return spark.table(targets[0])

@@ -107,9 +107,9 @@ def word_count_to_cells(lines: DataFrame, store: str) -> DataFrame:
     return write_cells(cells, store)
 
 
-def approx_frequent_words(lines: DataFrame, phi: float = 0.001) -> DataFrame:
-    """Words making up at least ``phi`` of all tokens, with their counts."""
-    return heavy_hitters(explode_words(lines, "line"), "word", phi)
+def approx_frequent_words(lines: DataFrame, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
+    """Words making up at least ``phi`` of all tokens, with counts off by at most ``eps`` of them."""
+    return heavy_hitters(explode_words(lines, "line"), "word", phi, eps)
 
 
 def _fresh_counts(lines: DataFrame) -> DataFrame:
@@ -152,10 +152,6 @@ def run_word_count_to_text(spark, folder):
     return word_count_to_text(_lines(spark, folder), run_dir(spark, "word_count_to_text"))
 
 
-def run_word_count_kv_text(spark, folder):
-    return word_count_kv_text(_lines(spark, folder), run_dir(spark, "word_count_kv_text"))
-
-
 def run_line_byte_offsets(spark, folder):
     return line_byte_offsets(_lines(spark, folder))
 

@@ -1,81 +1,54 @@
-"""Keyed Parquet tables with idempotent upserts and whole-table snapshots.
-
-A keyed table is Parquet partitioned by a ``part`` column (a hash bucket of
-the key by default, or any column the caller chooses).  An upsert rewrites
-only the partitions its rows touch: it reads those partitions, replaces the
-rows of the changed keys, stages the merged rows in the work folder (the job
-overwrites what it reads) and overwrites the partitions dynamically.  Writing absolute values per key
-makes every upsert safe to replay.
+"""Keyed Parquet tables with replayable upserts, whole-table snapshots and batch logs.
+
+A keyed table is a log of changes: every upsert adds its rows in a new folder
+``change=N`` and reading keeps the newest row of each key.  Nothing stored is
+ever rewritten, so a write that fails half-way loses no row, and writing the
+same absolute values again changes nothing.  To shorten a long log, write what
+``read_keyed_table`` returns to a new path with ``create_keyed_table``.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from feedworks.session import drop_stage, materialize, work_dir
 
-PART = "part"
-DEFAULT_BUCKETS = 64
+CHANGE = "change"
 
 
-def bucket_of(keys: list[str], buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Stable hash bucket of the key columns."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def _files(spark: SparkSession, path: str):
+    """The Hadoop path of ``path`` and the file system that holds it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _key_match(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda x, y: x & y, [a[k].eqNullSafe(b[k]) for k in keys])
+def _changes(spark: SparkSession, path: str, complete: bool = False) -> list[int]:
+    """Numbers of the changes stored at ``path``, optionally only of finished writes."""
+    folder, files = _files(spark, path)
+    if not files.exists(folder):
+        return []
+    found = [s.getPath().getName() for s in files.listStatus(folder)]
+    numbers = sorted(int(n.removeprefix(f"{CHANGE}=")) for n in found if n.startswith(f"{CHANGE}="))
+    if complete:
+        numbers = [n for n in numbers if files.exists(_files(spark, f"{path}/{CHANGE}={n}/_SUCCESS")[0])]
+    return numbers
 
 
-def create_keyed_table(df: DataFrame, path: str, keys: list[str],
-                       part: Column | None = None) -> None:
-    """Write ``df`` as a keyed table (replacing ``path``)."""
-    part = bucket_of(keys) if part is None else part
-    df.withColumn(PART, part).write.mode("overwrite").partitionBy(PART).parquet(path)
+def _add_change(rows: DataFrame, path: str) -> str:
+    number = max(_changes(rows.sparkSession, path), default=-1) + 1
+    rows.write.parquet(f"{path}/{CHANGE}={number}")
+    return f"{path}/{CHANGE}={number}"
 
 
-def read_keyed_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path).drop(PART)
+def create_keyed_table(df: DataFrame, path: str) -> None:
+    """Start a keyed table at the new path ``path``; keys may repeat in ``df``."""
+    df.write.parquet(f"{path}/{CHANGE}=0")
 
 
-def upsert(updates: DataFrame, path: str, keys: list[str], part: Column | None = None) -> None:
-    """Replace all rows of each updated key by its update row; other rows stay.
-
-    ``updates`` must hold one row per key.  Only partitions containing an
-    updated key are read and rewritten, by as many parallel writers as the
-    cluster has cores, each writing whole partitions.  The merged rows are
-    staged in the work folder first, since the job overwrites what it reads.
-    """
-    spark = updates.sparkSession
-    work_dir(spark)
-    part = bucket_of(keys) if part is None else part
-    keyed = updates.withColumn(PART, part)
-    writers = spark.sparkContext.defaultParallelism
-    try:
-        current = spark.read.schema(keyed.schema).parquet(path)
-    except AnalysisException:
-        current = None
-    if current is None:
-        (keyed.repartition(writers, PART).write.mode("overwrite")
-              .option("partitionOverwriteMode", "static").partitionBy(PART).parquet(path))
-        return
-    new = materialize(keyed, "upsert_new")
-    touched = new.select(PART).distinct()
-    affected = current.join(touched, PART, "left_semi")
-    n, c = new.alias("n"), affected.alias("c")
-    kept = c.join(n, _key_match(c, n, keys), "left_anti").select(*[F.col(f"c.{x}") for x in current.columns])
-    merged = materialize(kept.unionByName(new.select(*current.columns)), "upsert_merged")
-    (merged.repartition(writers, PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(PART).parquet(path))
-    drop_stage(merged)
-    drop_stage(new)
+def upsert(updates: DataFrame, path: str) -> None:
+    """Add ``updates``, one row per key, which replace all earlier rows of their keys."""
+    _add_change(updates, path)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -84,29 +57,63 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return df.groupBy(*keys).agg(pick.alias("_r")).select("_r.*")
 
 
-def upsert_sink(path: str, keys: list[str], part_fn=None, order: list[str] | None = None,
-                buckets: int = DEFAULT_BUCKETS):
-    """A ``foreachBatch`` function upserting each micro-batch into a keyed table.
+def read_keyed_table(spark: SparkSession, path: str, keys: list[str], schema: str,
+                     order: list[str] | None = None) -> DataFrame:
+    """The newest row of each key; a table never written to is empty.
+
+    Newest is the greatest ``order`` columns, then the latest change, so with
+    ``order`` an older record never replaces a newer one, whenever it arrives.
+    """
+    if not _changes(spark, path):
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(f"{schema}, {CHANGE} BIGINT").parquet(path)
+    return latest_per_key(log, keys, [*(order or []), CHANGE]).drop(CHANGE)
+
+
+def read_keyed_table_with_repeats(spark: SparkSession, path: str, keys: list[str],
+                                  schema: str) -> DataFrame:
+    """Like ``read_keyed_table`` for tables created with repeated keys.
 
-    ``part_fn`` maps the batch DataFrame to the partition column (default:
-    one of ``buckets`` key-hash buckets).  An upsert rewrites the buckets its
-    keys touch, so ``buckets`` should grow with the table.  When a batch may
-    hold several rows per key, ``order`` picks the last one.
+    A key that was never updated keeps all its rows.
     """
+    log = spark.read.schema(f"{schema}, {CHANGE} BIGINT").parquet(path)
+    newest = log.groupBy(*keys).agg(F.max(CHANGE).alias(CHANGE))
+    a, b = log.alias("a"), newest.alias("b")
+    same = reduce(lambda x, y: x & y, [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in [*keys, CHANGE]])
+    return a.join(b, same, "left_semi").drop(CHANGE)
+
+
+def upsert_sink(path: str):
+    """A ``foreachBatch`` function adding each micro-batch, one row per key, to a keyed table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = latest_per_key(batch, keys, order) if order else batch
-        part = part_fn(rows) if part_fn else bucket_of(keys, buckets)
-        upsert(rows, path, keys, part)
+        upsert(batch, path)
     return write
 
 
 def snapshot_sink(path: str):
-    """A ``foreachBatch`` function replacing ``path`` with each batch (complete results)."""
+    """A ``foreachBatch`` function making each batch (a complete result) the table's content.
+
+    The result before stays readable until the new one is complete.  Of its own
+    earlier results, the sink deletes all but the last two.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        written.append(_add_change(batch, path))
+        if len(written) > 2:
+            folder, files = _files(batch.sparkSession, written.pop(0))
+            files.delete(folder, True)
     return write
 
 
+def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The last complete result written by ``snapshot_sink``; empty before the first."""
+    done = _changes(spark, path, complete=True)
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/{CHANGE}={done[-1]}")
+
+
 def batch_log_sink(path: str, skip_empty: bool = True):
     """A ``foreachBatch`` function storing each batch under ``batch_id=N`` (retries overwrite)."""
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -66,8 +66,8 @@ def run_stream_station_success_windows(spark, folder):
     root = run_dir(spark, "stream_station_success_windows")
     stats = station_success_windows(stream_table(spark, folder, "call_feed"))
     run_once(stats, f"{root}/checkpoint", "update",
-             sink=upsert_sink(f"{root}/table", ["station_id", "window_start"]))
-    return read_keyed_table(spark, f"{root}/table",
+             sink=upsert_sink(f"{root}/table"))
+    return read_keyed_table(spark, f"{root}/table", ["station_id", "window_start"],
                             "station_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
                             "calls BIGINT, successes BIGINT")
 

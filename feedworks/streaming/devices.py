@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from feedworks.functions.binary import utf8
 from feedworks.functions.times import ts_from_millis
 from feedworks.plans.devices import device_fields, device_records, valid_device_messages
-from feedworks.session import run_dir
-from feedworks.sinks.keyed import read_keyed_table, snapshot_sink, upsert_sink
+from feedworks.session import drop_stage, is_folder, materialize, run_dir
+from feedworks.sinks.keyed import (
+    latest_per_key, read_keyed_table, read_snapshot, snapshot_sink, upsert_sink)
 from feedworks.streaming.runner import run_once, stream_table
 
-# Cap on records per trigger when reading a live topic.
-MAX_OFFSETS_PER_TRIGGER = 100_000
 STATS_SCHEMA = "device_type STRING, count_device BIGINT, avg_signal DOUBLE"
 
 
@@ -47,7 +45,7 @@ def stream_device_stats(feed: DataFrame, table: str, checkpoint: str, sql_view:
     """Complete-mode device statistics, each trigger's result replacing ``table``."""
     stats = running_device_stats_sql(feed, sql_view) if sql_view else running_device_stats(feed)
     run_once(stats, checkpoint, "complete", sink=snapshot_sink(table))
-    return feed.sparkSession.read.schema(STATS_SCHEMA).parquet(table)
+    return read_snapshot(feed.sparkSession, table, STATS_SCHEMA)
 
 
 def each_batch(handler: Callable[[DataFrame, int], None]):
@@ -80,97 +78,90 @@ def device_window_stats(feed: DataFrame, size: str = "1 minute", delay: str = "1
                          "device_type", "messages", "avg_signal"))
 
 
-DEDUP_OUT = "msg_key BINARY, msg_value BINARY, topic_partition INT, msg_offset BIGINT, msg_ts TIMESTAMP"
-DEDUP_STATE = "keys ARRAY<BINARY>, vals ARRAY<BINARY>, kept ARRAY<BIGINT>"
-HOUR_US = 3_600_000_000
-# Messages are spread over this many state groups; each group's state holds
-# the messages of its bucket kept within the last hour.
-DEDUP_BUCKETS = 1024
+KEPT_MESSAGES = ("msg_key BINARY, msg_value BINARY, topic_partition INT, msg_offset BIGINT, "
+                 "msg_ts TIMESTAMP")
 
 
-def _kept_copies(key, pdfs, state):
-    """Per bucket: emit each message's earliest copy unless one was kept less than an hour before.
+def _same_message(a: str, b: str) -> Column:
+    """Byte-equal key and value; null keys equal each other."""
+    return (F.col(f"{a}.msg_key").eqNullSafe(F.col(f"{b}.msg_key"))
+            & (F.col(f"{a}.msg_value") == F.col(f"{b}.msg_value")))
 
-    State lists, per message (key and value bytes), the msg_ts in µs of the
-    copy last kept; entries an hour behind the watermark are dropped.
-    """
-    limit_us = state.getCurrentWatermarkMs() * 1000 - HOUR_US
-    if state.exists:
-        keys, vals, kept = state.get
-        known = pd.DataFrame({"msg_key": keys, "msg_value": vals, "kept": kept})
-    else:
-        known = pd.DataFrame({"msg_key": [], "msg_value": [], "kept": []})
-    if state.hasTimedOut:
-        rows = pd.DataFrame(columns=["msg_key", "msg_value", "topic_partition", "msg_offset", "msg_ts"])
-    else:
-        rows = pd.concat(list(pdfs), ignore_index=True)
-    out = rows.iloc[0:0]
-    if len(rows):
-        rows["_k"] = rows["msg_key"].map(lambda b: None if b is None else bytes(b))
-        rows["_v"] = rows["msg_value"].map(bytes)
-        rows["_us"] = rows["msg_ts"].astype("int64") // 1000
-        rows = rows.sort_values(["_us", "topic_partition", "msg_offset"], kind="stable")
-        known["_k"] = known["msg_key"].map(lambda b: None if b is None else bytes(b))
-        known["_v"] = known["msg_value"].map(bytes)
-        merged = rows.merge(known[["_k", "_v", "kept"]], on=["_k", "_v"], how="left")
-        copies = merged.groupby(["_k", "_v"], dropna=False, sort=False)["_us"].transform("size")
-        single = merged[copies == 1]
-        emit_single = single["kept"].isna() | (single["_us"] - single["kept"] > HOUR_US)
-        chosen = [single[emit_single]]
-        for _, group in merged[copies > 1].groupby(["_k", "_v"], dropna=False, sort=False):
-            last = group["kept"].iloc[0]
-            picks = []
-            for i, us in zip(group.index, group["_us"]):
-                if pd.isna(last) or us - last > HOUR_US:
-                    picks.append(i)
-                    last = us
-            chosen.append(group.loc[picks])
-        out = pd.concat(chosen)
-        latest = out.sort_values("_us").drop_duplicates(["_k", "_v"], keep="last")
-        fresh = pd.DataFrame({"_k": latest["_k"], "_v": latest["_v"], "kept": latest["_us"]})
-        rest = known[["_k", "_v", "kept"]]
-        rest = rest[~rest.set_index(["_k", "_v"]).index.isin(fresh.set_index(["_k", "_v"]).index)]
-        known = pd.concat([rest, fresh], ignore_index=True)
-    else:
-        known = known[["_k", "_v", "kept"]] if "_k" in known else known.rename(
-            columns={"msg_key": "_k", "msg_value": "_v"})
-    known = known[known["kept"] >= limit_us] if len(known) else known
-    if len(known):
-        state.update(([k for k in known["_k"]], [v for v in known["_v"]],
-                      [int(x) for x in known["kept"]]))
-        state.setTimeoutTimestamp(int(known["kept"].min()) // 1000 + HOUR_US // 1000)
-    elif state.exists:
-        state.remove()
-    if len(out):
-        yield out[["msg_key", "msg_value", "topic_partition", "msg_offset", "msg_ts"]]
-
-
-def dedup_messages(feed: DataFrame, within: str = "1 hour", buckets: int = DEDUP_BUCKETS) -> DataFrame:
-    """Drop re-sent copies (byte-equal key and value) of messages kept within the last hour.
-
-    Each trigger emits the earliest copy (by msg_ts, partition, offset) of
-    every message not kept in the hour before it.  Messages are grouped into
-    hash buckets, so per trigger Python runs once per bucket over Arrow
-    batches, and state holds only the last hour of kept messages.
+
+def first_copies_sink(path: str, within: str = "1 hour"):
+    """A ``foreachBatch`` function storing the earliest copy of each re-sent message.
+
+    Copies (byte-equal key and value) sent up to ``within`` after a kept one, or
+    before one kept by an earlier trigger, are dropped.  What earlier triggers
+    kept around the batch's own times is the only state, read back from ``path``.
+    Each pass keeps the first copy of every message and goes on with the copies
+    sent more than ``within`` later, so a message is never gathered in one task
+    however often it was sent.  A retried batch overwrites its own folder.
     """
-    bucket = F.pmod(F.xxhash64("msg_key", "msg_value"), F.lit(buckets))
-    src = (feed.where(F.col("msg_value").isNotNull())
-               .select("msg_key", "msg_value", "topic_partition", "msg_offset", "msg_ts",
-                       bucket.alias("bucket"))
-               .withWatermark("msg_ts", within))
-    out = src.groupBy("bucket").applyInPandasWithState(
-        _kept_copies, DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return out.select("topic_partition", "msg_offset", "msg_ts", utf8("msg_key").alias("key"),
-                      utf8("msg_value").alias("value"))
+    span = F.expr(f"INTERVAL {within}")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        names = [f.split()[0] for f in KEPT_MESSAGES.split(", ")]
+        rest = batch.where(F.col("msg_value").isNotNull()).select(*names)
+        times = rest.agg(F.min("msg_ts").alias("first"), F.max("msg_ts").alias("last")).first()
+        if is_folder(spark, path) and times["first"] is not None:
+            kept = (spark.read.schema(f"{KEPT_MESSAGES}, batch_id BIGINT").parquet(path)
+                    .where((F.col("batch_id") < batch_id)
+                           & F.col("msg_ts").between(F.lit(times["first"]) - span, F.lit(times["last"]) + span)))
+            near = F.col("r.msg_ts").between(F.col("k.msg_ts") - span, F.col("k.msg_ts") + span)
+            rest = rest.alias("r").join(kept.alias("k"), _same_message("r", "k") & near, "left_anti")
+        found = []
+        while True:
+            sent = F.struct("msg_ts", "topic_partition", "msg_offset")
+            first = materialize(rest.groupBy("msg_key", "msg_value").agg(F.min(sent).alias("sent"))
+                                .select("msg_key", "msg_value", "sent.*").select(*names), "first_copies")
+            found.append(first)
+            later = materialize(
+                rest.alias("r").join(first.alias("f"), _same_message("r", "f"))
+                .where(F.col("r.msg_ts") > F.col("f.msg_ts") + span).select("r.*"), "later_copies")
+            if later.isEmpty():
+                break
+            rest = later
+        (reduce(DataFrame.unionByName, found).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
+        for stage in found:
+            drop_stage(stage)
+    return write
+
+
+def stream_first_copies(feed: DataFrame, table: str, checkpoint: str, within: str = "1 hour") -> DataFrame:
+    """Run ``first_copies_sink`` over a device stream and read what it kept, as text."""
+    spark = feed.sparkSession
+    run_once(feed, checkpoint, "append", sink=first_copies_sink(table, within))
+    kept = (spark.read.schema(KEPT_MESSAGES).parquet(table) if is_folder(spark, table)
+            else spark.createDataFrame([], KEPT_MESSAGES))
+    return kept.select("topic_partition", "msg_offset", "msg_ts", utf8("msg_key").alias("key"),
+                       utf8("msg_value").alias("value"))
+
+
+LATEST_STATE = ("device STRING, device_type STRING, signal DOUBLE, event_ms BIGINT, "
+                "msg_ts TIMESTAMP, topic_partition INT, msg_offset BIGINT")
+# A reading is newer by event time, then by when and where it was sent.
+READING_ORDER = ["event_ms", "msg_ts", "topic_partition", "msg_offset"]
 
 
 def latest_device_state(feed: DataFrame) -> DataFrame:
-    """Running latest reading per device: greatest event time, then msg_ts, partition, offset."""
-    valid = valid_device_messages(feed)
-    order = F.struct("event_ms", "msg_ts", "topic_partition", "msg_offset")
-    pick = F.max_by(F.struct("device_type", "signal", "event_ms"), order)
-    return (valid.groupBy("device").agg(pick.alias("s"))
-                 .select("device", "s.device_type", "s.signal", "s.event_ms"))
+    """Running latest reading per device, with the columns that order readings."""
+    names = [f.split()[0] for f in LATEST_STATE.split(", ")]
+    return latest_per_key(valid_device_messages(feed).select(*names), ["device"], READING_ORDER)
+
+
+def merge_latest_state(feed: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Merge a device stream into the table of latest readings and read the table.
+
+    Stored rows keep their order columns, so an older reading never replaces a
+    newer one, even when a run starts again with a new checkpoint.
+    """
+    run_once(latest_device_state(feed), checkpoint, "update", sink=upsert_sink(table))
+    state = read_keyed_table(feed.sparkSession, table, ["device"], LATEST_STATE, READING_ORDER)
+    return state.select("device", "device_type", "signal", "event_ms")
 
 
 # ---- jobs over a tables folder -------------------------------------------
@@ -179,11 +170,6 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "device_feed")
 
 
-def run_stream_device_stats(spark, folder):
-    root = run_dir(spark, "stream_device_stats")
-    return stream_device_stats(_feed(spark, folder), f"{root}/table", f"{root}/checkpoint")
-
-
 def run_stream_device_stats_sql(spark, folder):
     root = run_dir(spark, "stream_device_stats_sql")
     view = "device_messages_" + root.rsplit("/", 1)[-1][:8]
@@ -209,31 +195,24 @@ def run_stream_device_stats_typed(spark, folder):
     root = run_dir(spark, "stream_device_stats_typed")
     stats = running_device_stats_typed(_feed(spark, folder))
     run_once(stats, f"{root}/checkpoint", "complete", sink=snapshot_sink(f"{root}/table"))
-    return spark.read.schema(STATS_SCHEMA).parquet(f"{root}/table")
+    return read_snapshot(spark, f"{root}/table", STATS_SCHEMA)
 
 
 def run_stream_device_window_stats(spark, folder):
     root = run_dir(spark, "stream_device_window_stats")
     stats = device_window_stats(_feed(spark, folder))
     run_once(stats, f"{root}/checkpoint", "update",
-             sink=upsert_sink(f"{root}/table", ["window_start", "device_type"]))
-    return read_keyed_table(spark, f"{root}/table",
+             sink=upsert_sink(f"{root}/table"))
+    return read_keyed_table(spark, f"{root}/table", ["window_start", "device_type"],
                             "window_start TIMESTAMP, window_end TIMESTAMP, device_type STRING, "
                             "messages BIGINT, avg_signal DOUBLE")
 
 
 def run_stream_device_message_dedup(spark, folder):
     root = run_dir(spark, "stream_device_message_dedup")
-    out = f"{root}/table"
-    run_once(dedup_messages(_feed(spark, folder)), f"{root}/checkpoint", "append",
-             fmt="parquet", path=out)
-    return spark.read.schema("topic_partition INT, msg_offset BIGINT, msg_ts TIMESTAMP, "
-                             "key STRING, value STRING").parquet(out)
+    return stream_first_copies(_feed(spark, folder), f"{root}/table", f"{root}/checkpoint")
 
 
 def run_merge_device_latest_state(spark, folder):
     root = run_dir(spark, "merge_device_latest_state")
-    run_once(latest_device_state(_feed(spark, folder)), f"{root}/checkpoint", "update",
-             sink=upsert_sink(f"{root}/table", ["device"]))
-    return read_keyed_table(spark, f"{root}/table",
-                            "device STRING, device_type STRING, signal DOUBLE, event_ms BIGINT")
+    return merge_latest_state(_feed(spark, folder), f"{root}/table", f"{root}/checkpoint")

@@ -9,7 +9,7 @@ from feedworks.functions.jsonfields import with_json_fields
 from feedworks.functions.text import explode_words, is_blank, trim_ws
 from feedworks.plans.records import parse_people_csv, young_hobby_counts
 from feedworks.session import run_dir
-from feedworks.sinks.keyed import read_keyed_table, snapshot_sink, upsert_sink
+from feedworks.sinks.keyed import read_keyed_table, read_snapshot, snapshot_sink, upsert_sink
 from feedworks.streaming.runner import run_once, stream_table
 
 # Accepted event-time text: date, space, time, optional fraction of a second.
@@ -103,8 +103,8 @@ def run_stream_sliding_counts(spark, folder):
     lines = stream_table(spark, folder, "timed_lines").where(F.col("source") == "sentences")
     counts = sliding_counts(parse_event_lines(lines)).orderBy("window_start", "word")
     run_once(counts, f"{root}/checkpoint", "complete", sink=snapshot_sink(f"{root}/table"))
-    return spark.read.schema("window_start TIMESTAMP, window_end TIMESTAMP, word STRING, "
-                             "count BIGINT").parquet(f"{root}/table").orderBy("window_start")
+    return read_snapshot(spark, f"{root}/table", "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, "
+                             "count BIGINT").orderBy("window_start")
 
 
 def run_stream_watermarked_counts(spark, folder):
@@ -112,8 +112,8 @@ def run_stream_watermarked_counts(spark, folder):
     lines = stream_table(spark, folder, "timed_lines").where(F.col("source") == "words")
     counts = sliding_counts(parse_event_lines(lines), delay="10 seconds")
     run_once(counts, f"{root}/checkpoint", "update",
-             sink=upsert_sink(f"{root}/table", ["window_start", "word"]))
-    return read_keyed_table(spark, f"{root}/table",
+             sink=upsert_sink(f"{root}/table"))
+    return read_keyed_table(spark, f"{root}/table", ["window_start", "word"],
                             "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT")
 
 
@@ -121,15 +121,15 @@ def run_stream_dedup_actions(spark, folder):
     root = run_dir(spark, "stream_dedup_actions")
     counts = distinct_pairs(actions(stream_table(spark, folder, "user_actions")))
     run_once(counts, f"{root}/checkpoint", "complete", sink=snapshot_sink(f"{root}/table"))
-    return spark.read.schema("user_id STRING, event_type STRING, count BIGINT").parquet(f"{root}/table")
+    return read_snapshot(spark, f"{root}/table", "user_id STRING, event_type STRING, count BIGINT")
 
 
 def run_stream_user_sessions(spark, folder):
     root = run_dir(spark, "stream_user_sessions")
     out = sessions(actions(stream_table(spark, folder, "user_actions")))
     run_once(out, f"{root}/checkpoint", "complete", sink=snapshot_sink(f"{root}/table"))
-    return spark.read.schema("user_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, "
-                             "actions BIGINT").parquet(f"{root}/table")
+    return read_snapshot(spark, f"{root}/table", "user_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, "
+                             "actions BIGINT")
 
 
 def run_stream_young_hobby_counts(spark, folder):
@@ -137,7 +137,7 @@ def run_stream_young_hobby_counts(spark, folder):
     people = parse_people_csv(stream_table(spark, folder, "people_lines"))
     counts = young_hobby_counts(people)
     run_once(counts, f"{root}/checkpoint", "complete", sink=snapshot_sink(f"{root}/table"))
-    return (spark.read.schema("hobby STRING, count BIGINT").parquet(f"{root}/table")
+    return (read_snapshot(spark, f"{root}/table", "hobby STRING, count BIGINT")
                  .orderBy(F.col("count").desc()))
 
 

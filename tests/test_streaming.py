@@ -6,7 +6,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from feedworks.sinks.keyed import create_keyed_table, read_keyed_table, upsert
+from feedworks.sinks.keyed import (
+    create_keyed_table, read_keyed_table, read_keyed_table_with_repeats, upsert)
 from feedworks.streaming import devices as sdev
 from feedworks.streaming import events as sev
 from feedworks.streaming import words as sw
@@ -71,18 +72,18 @@ def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, work):
     sw.resumable_word_count(stream_folder(spark, f"{work}/in", LINES), f"{work}/t", f"{work}/c", "resume_a")
     add_batch(spark, f"{work}/in", [line(1, "x z", 9)], LINES)
     sw.resumable_word_count(stream_folder(spark, f"{work}/in", LINES), f"{work}/t", f"{work}/c", "resume_a")
-    got = {r.word: r["count"] for r in read_keyed_table(spark, f"{work}/t", "word string, count long").collect()}
+    got = {r.word: r["count"] for r in read_keyed_table(spark, f"{work}/t", ["word"], "word string, count long").collect()}
     assert got == {"x": 2, "y": 1, "z": 1}
 
 
 def test_upsert_replaces_only_updated_keys_and_replays_cleanly(spark, work):
     base = spark.createDataFrame([("a", 1), ("a", 2), (None, 5), ("b", 7), ("c", 9)], "word string, cnt long")
-    create_keyed_table(base, f"{work}/t", ["word"])
+    create_keyed_table(base, f"{work}/t")
     updates = spark.createDataFrame([("a", 10), ("d", 4)], "word string, cnt long")
     for _ in range(2):
-        upsert(updates, f"{work}/t", ["word"])
+        upsert(updates, f"{work}/t")
         got = [(r.word, r.cnt) for r in
-               read_keyed_table(spark, f"{work}/t", "word string, cnt long").collect()]
+               read_keyed_table_with_repeats(spark, f"{work}/t", ["word"], "word string, cnt long").collect()]
         assert sorted(got, key=str) == sorted([(None, 5), ("a", 10), ("b", 7), ("c", 9), ("d", 4)], key=str)
 
 
@@ -99,8 +100,8 @@ def test_watermark_drops_lines_behind_it(spark, work):
     src = stream_folder(spark, f"{work}/in", TIMED, max_files_per_trigger=1)
     counts = sev.sliding_counts(sev.parse_event_lines(src), delay="10 seconds")
     from feedworks.sinks.keyed import upsert_sink
-    run_once(counts, f"{work}/c", "update", sink=upsert_sink(f"{work}/t", ["window_start", "word"]))
-    got = read_keyed_table(spark, f"{work}/t", "window_start timestamp, window_end timestamp, "
+    run_once(counts, f"{work}/c", "update", sink=upsert_sink(f"{work}/t"))
+    got = read_keyed_table(spark, f"{work}/t", ["window_start", "word"], "window_start timestamp, window_end timestamp, "
                                                "word string, count long").collect()
     words = {r.word for r in got}
     assert "late" not in words and {"a", "b"} <= words
@@ -118,11 +119,38 @@ def test_dedup_keeps_earliest_copy_within_an_hour(spark, work):
     add_batch(spark, f"{work}/in", [rec(5, 10), rec(1, 0), rec(2, 0, part=1)], DEV)
     add_batch(spark, f"{work}/in", [rec(3, 50), rec(4, 130), rec(6, 131, value=b"other")], DEV)
     src = stream_folder(spark, f"{work}/in", DEV, max_files_per_trigger=1)
-    run_once(sdev.dedup_messages(src), f"{work}/c", "append", fmt="parquet", path=f"{work}/t")
-    got = sorted((r.topic_partition, r.msg_offset) for r in spark.read.parquet(f"{work}/t").collect())
+    out = sdev.stream_first_copies(src, f"{work}/t", f"{work}/c")
+    got = sorted((r.topic_partition, r.msg_offset) for r in out.collect())
     assert got == [(0, 1), (0, 4), (0, 6)]
 
 
+def test_dedup_over_one_long_trigger_equals_a_walk_in_time_order(spark, work):
+    import random
+    rng = random.Random(5)
+    rows = [(rng.choice([None, b"d"]), rng.choice([b"x", b"y", b"z"]), "t", rng.randrange(2), i,
+             T0 + dt.timedelta(minutes=rng.randrange(600)), 0) for i in range(200)]
+    expected, last = [], {}
+    for r in sorted(rows, key=lambda r: (r[5], r[3], r[4])):
+        if r[:2] not in last or r[5] - last[r[:2]] > dt.timedelta(hours=1):
+            last[r[:2]] = r[5]
+            expected.append((r[3], r[4]))
+    add_batch(spark, f"{work}/in", [*rows, (b"d", None, "t", 0, 999, T0, 0)], DEV)
+    out = sdev.stream_first_copies(stream_folder(spark, f"{work}/in", DEV), f"{work}/t", f"{work}/c")
+    assert sorted((r.topic_partition, r.msg_offset) for r in out.collect()) == sorted(expected)
+
+
+def test_an_older_reading_never_replaces_a_newer_one(spark, work):
+    def reading(signal, event_ms):
+        value = f'{{"device":"d","deviceType":"db","signal":{signal},"time":{event_ms}}}'.encode()
+        return (b"d", value, "t", 0, event_ms, T0, 0)
+    add_batch(spark, f"{work}/new", [reading(2.0, 2000)], DEV)
+    add_batch(spark, f"{work}/old", [reading(1.0, 1000)], DEV)
+    for run, part in enumerate(["new", "old", "new", "old"]):
+        state = sdev.merge_latest_state(stream_folder(spark, f"{work}/{part}", DEV), f"{work}/t",
+                                        f"{work}/c{run}")
+        assert [tuple(r) for r in state.collect()] == [("d", "db", 2.0, 2000)]
+
+
 ACTS = "line_id long, arrival_ts timestamp, line string"
 
 
@@ -133,10 +161,12 @@ def test_sessions_split_on_thirty_minutes(spark, work):
     add_batch(spark, f"{work}/in", [act(0, "u", 0), act(1, "u", 29), act(2, "u", 29)], ACTS)
     add_batch(spark, f"{work}/in", [act(3, "u", 59), act(4, "v", 5), act(5, "u", 10, "cart")], ACTS)
     src = stream_folder(spark, f"{work}/in", ACTS, max_files_per_trigger=1)
-    from feedworks.sinks.keyed import snapshot_sink
+    from feedworks.sinks.keyed import read_snapshot, snapshot_sink
     run_once(sev.sessions(sev.actions(src)), f"{work}/c", "complete", sink=snapshot_sink(f"{work}/t"))
     got = sorted((r.user_id, r.session_start.minute, r.session_end.minute, r.actions)
-                 for r in spark.read.parquet(f"{work}/t").collect())
+                 for r in read_snapshot(
+                     spark, f"{work}/t", "user_id string, session_start timestamp, "
+                     "session_end timestamp, actions long").collect())
     assert got == [("u", 0, 29, 3), ("u", 59, 59, 1), ("v", 5, 5, 1)]
 
 

@@ -201,3 +201,14 @@ def test_tuple_text_keeps_unusual_line_separators(spark, tmp_path):
     df = spark.createDataFrame([("a\u2028b", 3)], "word string, n long")
     write_tuple_text(df, str(tmp_path / "t"), ["word", "n"])
     assert [tuple(r) for r in read_tuple_text(spark, str(tmp_path / "t")).collect()] == [("a\u2028b", 3)]
+
+
+def test_heavy_hitters_keep_to_their_error_bounds(spark):
+    from feedworks.operators.sketches import heavy_hitters
+    # 30 frequent items among 60,000 rare ones, far more than the sketch holds.
+    items = spark.range(120_000).select(
+        F.when(F.col("id") % 2 == 0, (F.col("id") / 2 % 30).cast("int").cast("string"))
+        .otherwise(F.concat(F.lit("rare"), F.col("id"))).alias("item"))
+    got = {r["item"]: r["est_count"] for r in heavy_hitters(items, "item", 0.01, 0.001).collect()}
+    assert set(got) == {str(i) for i in range(30)}
+    assert all(2000 <= n <= 2000 + 120 for n in got.values())
