@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedworks.llm.rows import measure_texts
 from feedworks.llm.text_arrays import (
-    LETTERS_AND_DIGITS, SYMBOLS_ANY_CASE, covered, split_words, sums_by_text, text_chunks,
+    LETTERS_AND_DIGITS, SYMBOLS_ANY_CASE, covered, split_words, text_chunks,
     window_hashes, windows_inside)
 from feedworks.session import materialize
 

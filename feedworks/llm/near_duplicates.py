@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedworks.llm.text_arrays import (
-    SYMBOLS_ANY_CASE, U64, Words, mix, split_words, sums_by_text, text_chunks, window_hashes,
+    SYMBOLS_ANY_CASE, U64, Words, mix, split_words, text_chunks, window_hashes,
     windows_inside)
 from feedworks.operators.graph import connected_components
 from feedworks.session import drop_stage, materialize
