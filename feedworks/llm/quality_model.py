@@ -59,8 +59,6 @@ def vote(counts: list[np.ndarray], features: np.ndarray, bounds: np.ndarray,
                            ).astype(np.int8)
 
 
-
-
 def _votes(abusive: np.ndarray):
     def measure(texts):
         counts = [c.to_numpy() for c in text_counts(texts)]
@@ -78,7 +76,8 @@ def _features(texts):
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          toxic_col: str = "toxic", quality_col: str = "quality", sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
+          toxic_col: str = "toxic", quality_col: str = "quality",
+          sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Weights of the scorer, from the votes on all of ``docs``.
 
     Abusive terms and the scorer's examples come from at most ``sample_rows`` labelled
@@ -88,7 +87,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chosen = (labels.select(F.col(id_col).alias("key"), F.col(toxic_col).alias("toxic"),
                             F.col(quality_col).alias("good"))
               .dropna().orderBy(F.xxhash64("key"), "key", "toxic", "good").limit(sample_rows))
-    sample = docs.join(F.broadcast(chosen), docs[id_col] == chosen["key"]).select(docs[text_col], chosen["toxic"], chosen["good"])
+    sample = (docs.join(F.broadcast(chosen), docs[id_col] == chosen["key"])
+              .select(docs[text_col], chosen["toxic"], chosen["good"]))
     rows = measure_texts(sample, text_col, ["toxic", "good"], _features, (
         "features array<int>, n_words bigint, word_chars bigint, n_symbols bigint, "
         "n_dup_lines bigint, n_repeat_words bigint, n_marks bigint")).toArrow().combine_chunks()

@@ -164,7 +164,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """
     chosen = (labels.select(F.col(id_col).alias("key"), F.col(quality_col).alias("good"))
               .dropna().orderBy(F.xxhash64("key"), "key", "good").limit(labelled_rows))
-    sample = docs.join(F.broadcast(chosen), docs[id_col] == chosen["key"]).select(docs[text_col], chosen["good"])
+    sample = (docs.join(F.broadcast(chosen), docs[id_col] == chosen["key"])
+              .select(docs[text_col], chosen["good"]))
     counted = (measure_texts(sample, text_col, ["good"], text_counts, COUNTS)
                .where(f"NOT ({BASE_FAILED})").selectExpr("row.good", "* except(row)").toArrow())
     good = counted["good"].to_numpy() > 0
