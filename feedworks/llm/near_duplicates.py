@@ -9,10 +9,14 @@ band; documents that share a band are compared.
 2. All classes of a band value are named after the smallest of them, their
    leader, unless the sketches show that they have next to nothing in common.
    Two classes that share a band value always share its leader.
-3. The classes of one leader are compared exactly on whole shingle sets, through
+3. Two classes that are unlike their leader can still be like each other, such as short
+   texts made of a sentence that many longer ones quote.  So the classes of every leader
+   that turned one away also meet by their rarest shingles: of these, each class takes so
+   many that two similar ones always have one in common.  Nobody is turned away here.
+4. The classes of one leader are compared exactly on whole shingle sets, through
    an index from shingle to class.  Large groups are dealt out as pairs of blocks,
    so no task holds more than two blocks.  Only a spanning set of links leaves a task.
-4. Connected components over the links give the groups of near-duplicates.
+5. Connected components over the links give the groups of near-duplicates.
 
 With 32 bands a pair at similarity 0.75 is missed about 5 times in a million.
 """
@@ -39,6 +43,7 @@ REGISTERS_PER_BAND = 4
 VALUE_BITS = 57
 BLOCK_CLASSES = 4096
 UNRELATED = 0.3
+TALLY_BITS = 22
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,6 +107,85 @@ def _sketch(shingle_words: int):
     return run
 
 
+def rarest(hashes: np.ndarray, bounds: np.ndarray, tally: np.ndarray,
+           percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each set, and the set each belongs to.
+
+    Two sets at ``percent`` similarity share at least that part of either.  With all sets in
+    one order, leaving out one shingle less than that part still leaves a shared one.
+    ``tally`` only puts frequent shingles last, so its collisions lose nothing.
+    """
+    sizes = np.diff(bounds)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((hashes, tally[_slots(hashes)], owner))
+    taken = sizes + 1 + (-percent * sizes) // 100
+    first = np.arange(len(hashes)) - np.repeat(bounds[:-1], sizes) < np.repeat(taken, sizes)
+    return hashes[order][first], owner[first]
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> U64(64 - TALLY_BITS)).astype(np.int64)
+
+
+def _shingle_sets(shingle_words: int):
+    def run(batches):
+        for batch in batches:
+            for texts in text_chunks(batch.column("text")):
+                hashes, bounds = shingles(split_words(texts, symbols=SYMBOLS_ANY_CASE),
+                                          shingle_words)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("node").slice(texts.first_row, len(bounds) - 1),
+                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
+                                              pa.array(hashes.view(np.int64)))],
+                    ["node", "shingles"])
+    return run
+
+
+def _tally(batches):
+    seen = np.zeros(1 << TALLY_BITS, np.int64)
+    for batch in batches:
+        hashes = batch.column("shingles").flatten().to_numpy().view(U64)
+        seen += np.bincount(_slots(hashes), minlength=len(seen))
+    slots = np.flatnonzero(seen)
+    for at in range(0, len(slots), 1 << 16):
+        part = slots[at:at + (1 << 16)]
+        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(seen[part])], ["slot", "n"])
+
+
+def _rarest(tally, percent: int):
+    def run(batches):
+        for batch in batches:
+            sets = batch.column("shingles")
+            bounds = np.concatenate(([0], np.cumsum(sets.value_lengths().to_numpy())))
+            hashes, owner = rarest(sets.flatten().to_numpy().view(U64), bounds, tally.value,
+                                   percent)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), batch.column("node").take(pa.array(owner))],
+                ["shingle", "node"])
+    return run
+
+
+def _stars_by_rare_shingles(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(leader, node) for classes that share one of their rarest shingles with a leader.
+
+    Any two classes of ``texts`` at ``percent`` similarity have a leader in common.
+    """
+    sets = materialize(texts.mapInArrow(_shingle_sets(shingle_words),
+                                        "node binary, shingles array<bigint>"), "shingles")
+    seen = (sets.select("shingles").mapInArrow(_tally, "slot bigint, n bigint")
+            .groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow())
+    tally = np.ones(1 << TALLY_BITS, np.int64)
+    tally[seen["slot"].to_numpy()] = seen["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(tally)
+    rare = sets.mapInArrow(_rarest(shared, percent), "shingle bigint, node binary")
+    leaders = (rare.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+               .where("leader <> last").select("shingle", "leader"))
+    stars = materialize(rare.join(leaders, "shingle").where("node <> leader")
+                        .select("leader", "node").distinct(), "rare")
+    drop_stage(sets)
+    return stars
+
+
 def links_among(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """A spanning set of the links between sets: pairs at or above ``percent`` similarity.
 
@@ -221,11 +305,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     stars = (members.join(leaders, ["band", "value"]).where("node <> leader")
              .select("leader", "node").distinct())
-    related = (stars.join(classes.select("node", "bands", "of"), "node")
-               .join(classes.select(F.col("node").alias("leader"), F.col("bands").alias("others")),
-                     "leader")
-               .where(_similarity("bands", "others") >= UNRELATED).select("leader", "node", "of"))
-    related = materialize(related, "stars")
+    judged = materialize(
+        stars.join(classes.select("node", "bands"), "node")
+        .join(classes.select(F.col("node").alias("leader"), F.col("bands").alias("others")),
+              "leader")
+        .select("leader", "node", (_similarity("bands", "others") >= UNRELATED).alias("alike")),
+        "stars")
+    places = classes.select("node", "of")
+    unsettled = (judged.join(judged.where("NOT alike").select("leader").distinct(), "leader")
+                 .select(F.explode(F.array("leader", "node")).alias("node")).distinct()
+                 .join(places, "node"))
+    by_rare = _stars_by_rare_shingles(
+        rows.join(unsettled, (rows["text_key"] == unsettled["of.text_key"])
+                  & rows["id"].eqNullSafe(unsettled["of.id"])).select("node", "text"),
+        shingle_words, percent)
+    related = materialize(judged.where("alike").select("leader", "node").union(by_rare).distinct()
+                          .join(places, "node").select("leader", "node", "of"), "related")
+    drop_stage(judged)
+    drop_stage(by_rare)
 
     sizes = (related.groupBy("leader").agg(F.count(F.lit(1)).alias("n"))
              .select("leader", F.ceil((F.col("n") + 1) / BLOCK_CLASSES).alias("blocks")))
