@@ -3,8 +3,9 @@
 Simple labellers, each right about one kind of bad document, vote on every document:
 too many symbols, shouting, repetition, and abusive terms learned from labelled rows.
 Expectation-maximization over the votes of the whole corpus estimates how reliable each
-is.  The labels it infers train a linear scorer over hashed beginnings of words and a few
-rates, which then judges every document, also where no labeller spoke up.
+is.  The labels it infers train a linear scorer over hashed words and a few rates, which then
+judges every document, also where no labeller spoke up.  Scripts that are written without
+spaces, such as Chinese, also count by pairs of successive characters.
 """
 
 from __future__ import annotations
@@ -16,28 +17,27 @@ from pyspark.sql import functions as F
 
 from feedworks.llm.quality_rules import text_counts
 from feedworks.llm.rows import measure_texts
-from feedworks.llm.text_arrays import SYMBOLS_ANY_CASE, U64, Texts, segment_hashes, split_words
+from feedworks.llm.text_arrays import (
+    LETTERS_AND_DIGITS, SYMBOLS_ANY_CASE, U64, Texts, Words, segment_hashes, split_words,
+    window_hashes)
 from feedworks.llm.weak_labels import estimate, fit_linear, scores
 
 SAMPLE_ROWS = 8_000
 BUCKETS = 1 << 18
-PREFIX_BYTES = (4, 6)
 RATE_STEPS = 8
 LEAST_DOCUMENTS = 3
 LEAST_DEVIATION = 5
 
 
 def hashed_features(texts: Texts, counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed word beginnings and rate steps of each text, and their bounds."""
+    """Distinct hashed words, character pairs and rate steps of each text, and their bounds."""
     words = split_words(texts)
     n = len(words.bounds) - 1
     owner = np.repeat(np.arange(n), np.diff(words.bounds))
-    keys = []
-    for length in PREFIX_BYTES:
-        long = words.ends - words.starts >= length
-        starts = words.starts[long]
-        hashes = segment_hashes(texts.data, starts, starts + length, SYMBOLS_ANY_CASE)
-        keys.append(owner[long] * BUCKETS + (hashes % U64(BUCKETS)).astype(np.int64))
+    hashes = segment_hashes(texts.data, *without_punctuation(texts.data, words), SYMBOLS_ANY_CASE)
+    pairs, first = character_pairs(texts.data, words)
+    keys = [of * BUCKETS + (h % U64(BUCKETS)).astype(np.int64)
+            for of, h in ((owner, hashes), (owner[first], pairs))]
     for column, rate in enumerate(rates(counts).T):
         step = np.minimum(np.ceil(rate * RATE_STEPS), RATE_STEPS).astype(np.int64)
         keys.append((np.arange(n) * BUCKETS + column * (RATE_STEPS + 1) + step)[step > 0])
@@ -45,6 +45,32 @@ def hashed_features(texts: Texts, counts: list[np.ndarray]) -> tuple[np.ndarray,
     return distinct % BUCKETS, np.searchsorted(distinct // BUCKETS, np.arange(n + 1))
 
 
+def without_punctuation(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words without marks around them; words of marks alone stay whole.
+
+    Marks are ASCII punctuation and the typographic quotes, dashes and dots from U+2000 to U+203F.
+    """
+    inside = LETTERS_AND_DIGITS[data]
+    typographic = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
+    for k in range(3):
+        inside[typographic + k] = False
+    at = np.append(np.flatnonzero(inside), len(data))
+    first, after = np.searchsorted(at, words.starts), np.searchsorted(at, words.ends)
+    filled = after > first
+    return (np.where(filled, at[first], words.starts),
+            np.where(filled, at[after - 1] + 1, words.ends))
+
+
+def character_pairs(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of successive characters of three or more bytes, and the word that each pair is in."""
+    starts = np.flatnonzero(data >= 0xE0)
+    ends = starts + 3 + (data[starts] >= 0xF0)
+    word = np.searchsorted(words.starts, starts, "right") - 1
+    together = (ends[:-1] == starts[1:]) & (word[:-1] == word[1:])
+    hashes = window_hashes(segment_hashes(data, starts, ends), 2)
+    return hashes[together], word[:-1][together]
+
+
 def rates(counts: list[np.ndarray]) -> np.ndarray:
     """Symbols, marks and repeated words for each word of a text."""
     words, _, symbols, _, repeats, marks = counts
