@@ -15,39 +15,41 @@ from pyspark.sql import types as T
 from feedworks.functions.delimited import INTEGER_RE, to_long
 from feedworks.functions.text import trim_ws
 
-CORRUPT = "_corrupt_record"
+END = "end_of_text"
 
-
-def strict_options(corrupt_col: str = CORRUPT) -> dict[str, str]:
-    """``from_json`` options accepting standard JSON only (no single quotes, NaN, ...)."""
-    return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt_col,
-            "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
-            "allowUnquotedFieldNames": "false", "allowComments": "false",
-            "allowNumericLeadingZeros": "false", "allowBackslashEscapingAnyCharacter": "false",
-            "allowUnquotedControlChars": "false"}
+# ``from_json`` options accepting standard JSON only (no single quotes, NaN, ...).
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+          "allowUnquotedFieldNames": "false", "allowComments": "false",
+          "allowNumericLeadingZeros": "false", "allowBackslashEscapingAnyCharacter": "false",
+          "allowUnquotedControlChars": "false"}
 
 
 def parse_object(text, schema: T.StructType | str) -> Column:
-    """A struct of ``value``, the object in ``text``, and what ``is_complete`` goes by.
+    """A struct of ``value``, the object in ``text``, and ``ended``, which ``is_complete`` goes by.
 
-    The parser stops at the end of the first object and ignores what follows.  So the text
-    becomes a member of an object of our own: the member after it is found only if the text
-    is one object and nothing else.
+    The parser stops at the end of the first value and ignores what follows.  So the text is put
+    into an array before an element that holds the text's own hash, which no text can contain: the
+    array has these two elements only if the text is one value and nothing else.
     """
     text = F.col(text) if isinstance(text, str) else text
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
-    outer = T.StructType([T.StructField("value", schema), T.StructField("after", T.IntegerType()),
-                          T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"after":1}')), outer,
-                       strict_options())
+    end = END
+    while end in schema.names:
+        end += "_"
+    element = T.StructType([*schema.fields, T.StructField(end, T.StringType())])
+    mark = F.xxhash64(text).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{end}":"'), mark, F.lit('"}]')),
+                         T.ArrayType(element), STRICT)
+    return F.transform(F.array(parsed), lambda found: F.struct(
+        F.get(found, F.lit(0)).alias("value"),
+        ((F.size(found) == 2) & (F.get(found, F.lit(1))[end] == mark)).alias("ended")))[0]
 
 
 def is_complete(parsed: Column, text) -> Column:
     """Whether ``parse_object`` found exactly one JSON object in ``text``."""
     trimmed = trim_ws(text)
-    return F.coalesce(parsed[CORRUPT].isNull() & (parsed["after"] == 1)
-                      & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    return F.coalesce(parsed["ended"] & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
 
 
 # JSON number grammar, which a numeric string field must also follow.
@@ -100,5 +102,5 @@ def explode_json_array(df: DataFrame, text_col: str, element_schema: str,
     gives no rows.
     """
     keep = keep or []
-    arr = F.from_json(F.col(text_col), f"ARRAY<STRUCT<{element_schema}>>", strict_options())
+    arr = F.from_json(F.col(text_col), f"ARRAY<STRUCT<{element_schema}>>", STRICT)
     return df.select(*keep, F.posexplode(arr).alias("pos", "element")).select(*keep, "pos", "element.*")

@@ -190,6 +190,18 @@ def test_text_after_the_first_json_object_makes_it_invalid(spark):
     assert got == {0: (True, "1"), 1: (True, '{"b":2}')} | {i: (False, None) for i in range(2, 7)}
 
 
+def test_text_that_would_complete_a_larger_json_value_is_invalid(spark):
+    """The texts are made up to close and reopen objects and arrays around themselves."""
+    from feedworks.functions.jsonfields import with_json_fields
+    good = ['{"a": 1, "end_of_text": 5}', '{"end_of_text": "x"}', '{}']
+    bad = ['{"a": 1},"b": {}', '{"a": 1},"after": 1,"z": {}', '{"a": 1},"after": 1},{"x": {}}',
+           '{"a": 1},{"a": 2}', '{"a": 1}],[{"a": 2}', '{"a": 1},{"end_of_text": "1"}],[{}']
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    for keys in (["a"], ["a", "end_of_text"]):
+        got = {r.t: r.valid for r in with_json_fields(df, "t", keys).collect()}
+        assert got == {t: True for t in good} | {t: False for t in bad}
+
+
 def test_empty_text_counts_as_a_distinct_value(spark):
     from feedworks.operators.sketches import approx_distinct
     df = spark.createDataFrame([("g", ""), ("g", "a"), ("g", None)], "g string, v string")
