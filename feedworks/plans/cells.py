@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks import tables
 from feedworks.session import run_dir
-from feedworks.sources.cells import count_row_keys, decode_cells, latest_values, read_cells
-
-log = logging.getLogger(__name__)
+from feedworks.sinks.cells import store_cells
+from feedworks.sources.cells import decode_cells, latest_values, read_cells, scan_cells
 
 # Qualifiers of the word-count family and their output columns; ``cout`` is
 # a legacy spelling still present in stored data.
 COUNT_QUALIFIERS = {"count": "count_value", "cout": "legacy_count", "updated": "updated_ms"}
 
 
-def cells_scan(spark: SparkSession, path: str, key_ranges=None) -> DataFrame:
-    """Every cell version decoded to text, optionally scanned by row-key ranges."""
-    return decode_cells(read_cells(spark, path, key_ranges))
+def cells_scan(spark: SparkSession, path: str, observation: Observation | None = None,
+               start: bytes | None = None, stop: bytes | None = None) -> DataFrame:
+    """Every cell version of a stored table decoded to text, each range of row keys in its own task.
+
+    With ``observation`` the metric ``row_keys`` is the number of distinct row keys scanned.
+    """
+    cells = scan_cells(spark, path, start, stop)
+    if observation is not None:
+        cells = cells.observe(observation, F.count_if("first_of_row").alias("row_keys"))
+    return decode_cells(cells)
 
 
 def cells_latest_values(spark: SparkSession, path: str) -> DataFrame:
@@ -29,7 +33,7 @@ def cells_latest_values(spark: SparkSession, path: str) -> DataFrame:
 
 
 def compact_cells(cells: DataFrame, path: str, observation: Observation | None = None) -> DataFrame:
-    """Rewrite a cell table keeping only the latest version of each cell.
+    """Write a cell table to the new path ``path`` with only the latest version of each cell.
 
     A cell is (row_key, family, qualifier), compared as raw bytes.  With
     ``observation`` the metrics ``versions_read`` and ``cells_written`` are
@@ -40,7 +44,7 @@ def compact_cells(cells: DataFrame, path: str, observation: Observation | None =
     latest = (cells.groupBy("row_key", "family", "qualifier")
                    .agg(F.max_by("cell_value", "version").alias("cell_value"),
                         F.max("version").alias("version")))
-    latest.write.mode("overwrite").parquet(path)
+    store_cells(latest, path, mode="error")
     return cells.sparkSession.read.parquet(path)
 
 
@@ -57,13 +61,5 @@ FROM cell_store GROUP BY row_key, family, qualifier
 """
 
 
-def run_cells_scan(spark, folder):
-    """Decode every cell version in tasks of one row-key range each; logs the number of row keys."""
-    path = tables.table_path(folder, "cell_store")
-    keys = count_row_keys(read_cells(spark, path)).first()["row_keys"]
-    log.info("cell scan of %s covers %d row keys", path, keys)
-    return decode_cells(read_cells(spark, path).repartitionByRange("row_key"))
-
-
 def run_cells_latest_values(spark, folder):
     return cells_latest_values(spark, tables.table_path(folder, "cell_store"))

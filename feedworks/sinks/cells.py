@@ -3,7 +3,8 @@
 The layout is ``row_key, family, qualifier, cell_value`` (bytes) plus a
 ``version`` in epoch milliseconds; a put appends a new version and readers
 take the highest version per cell, so writing the same result twice leaves
-the same latest values.
+the same latest values.  Every put is stored in row-key order, in row groups that
+each cover a narrow range of keys, so a scan of some keys reads little else.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.binary import utf8_bytes
 
+ROW_GROUP_BYTES = 32 << 20
+
 
 def to_cells(df: DataFrame, row_key: str, family: str, columns: list[str]) -> DataFrame:
     """One (row_key, family, qualifier, value) text cell per row and column, values as text."""
@@ -25,6 +28,14 @@ def to_cells(df: DataFrame, row_key: str, family: str, columns: list[str]) -> Da
               .select("row_key", F.lit(family).alias("family"), "_c.qualifier", "_c.value"))
 
 
+def store_cells(cells: DataFrame, store: str, mode: str = "append",
+                row_group_bytes: int = ROW_GROUP_BYTES) -> None:
+    """Add cells of bytes and versions to a table, in row-key order."""
+    order = ["row_key", "family", "qualifier"]
+    (cells.repartitionByRange(*order).sortWithinPartitions(*order, F.desc("version"))
+     .write.option("parquet.block.size", row_group_bytes).mode(mode).parquet(store))
+
+
 def write_cells(cells: DataFrame, store: str, version: int | None = None) -> DataFrame:
     """Append text cells as one put each; returns the cells written, read back.
 
@@ -36,7 +47,7 @@ def write_cells(cells: DataFrame, store: str, version: int | None = None) -> Dat
                         utf8_bytes("qualifier").alias("qualifier"),
                         utf8_bytes("value").alias("cell_value"),
                         F.lit(version).cast("bigint").alias("version"))
-    puts.write.mode("append").parquet(store)
+    store_cells(puts, store)
     stored = cells.sparkSession.read.parquet(store)
     return (stored.where(F.col("version") == version)
                   .select("row_key", "family", "qualifier", "cell_value"))

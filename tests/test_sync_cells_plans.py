@@ -3,13 +3,14 @@
 import json
 import uuid
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from feedworks import tables
 from feedworks.operators import relational
 from feedworks.plans import cells, sync, text
-from feedworks.sinks.cells import to_cells, write_cells
-from feedworks.sources.cells import count_row_keys, decode_cells, latest_values, read_cells
+from feedworks.sinks.cells import store_cells, to_cells, write_cells
+from feedworks.sources.cells import latest_values, read_cells, scan_cells
 
 
 def spec(writer_url, cols, tables_, reader_cols=None, limit=10):
@@ -79,13 +80,39 @@ def test_sync_table_copies_to_every_target(spark, small, tmp_path):
         assert spark.table(n).dtypes == src.dtypes
 
 
-def test_cells_scan_by_ranges_equals_full_scan(spark, small):
-    path = tables.table_path(small, "cell_store")
-    full = decode_cells(read_cells(spark, path))
-    ranged = decode_cells(read_cells(spark, path, [(None, b"05"), (b"05", b"5"), (b"5", None)]))
-    assert sorted(full.collect()) == sorted(ranged.collect())
-    assert count_row_keys(read_cells(spark, path)).first()[0] == \
-        spark.read.parquet(path).select("row_key").distinct().count()
+def test_cells_scan_reads_each_range_of_keys_in_its_own_task(spark, tmp_path):
+    text = F.sha2(F.col("id").cast("string"), 256)
+    export = spark.range(20_000).select(
+        F.substring(text, 1, 3).cast("binary").alias("row_key"), F.lit(b"info").alias("family"),
+        F.lit(b"count").alias("qualifier"), text.cast("binary").alias("cell_value"),
+        F.col("id").alias("version"))
+    store = str(tmp_path / "store")
+    half = F.xxhash64("row_key") % 2 == 0
+    for put in (export.where(half), export.where(~half)):
+        store_cells(put, store, row_group_bytes=50_000)
+    scan = scan_cells(spark, store, range_cells=3000)
+    assert sorted(scan.drop("first_of_row").collect()) == sorted(export.collect())
+    assert "Exchange" not in _plan(scan)
+    tasks = scan.groupBy(F.spark_partition_id()).agg(F.min("row_key"), F.max("row_key")).collect()
+    bounds = sorted((bytes(low), bytes(high)) for _, low, high in tasks)
+    assert len(bounds) > 2 and all(a[1] < b[0] for a, b in zip(bounds, bounds[1:]))
+    counted = Observation("keys")
+    assert cells.cells_scan(spark, store, counted).count() == export.count()
+    assert counted.get["row_keys"] == export.select("row_key").distinct().count()
+
+
+def test_cells_scan_of_some_keys(spark, tmp_path):
+    table = spark.createDataFrame(
+        [(b"k%02d" % (i % 40), b"info", b"count", b"%d" % i, i) for i in range(200)]
+        + [(b"k\xff", b"info", b"count", b"", 1), (b"", b"info", b"count", b"x", 1)],
+        "row_key binary, family binary, qualifier binary, cell_value binary, version long")
+    store = str(tmp_path / "store")
+    store_cells(table, store)
+    for start, stop in ((b"k05", b"k11"), (None, b"k01"), (b"k39", None), (b"x", None), (b"k05", b"k05")):
+        got = scan_cells(spark, store, start, stop, range_cells=10).select("row_key", "version").collect()
+        wanted = [r for r in table.select("row_key", "version").collect()
+                  if (start is None or r.row_key >= start) and (stop is None or r.row_key < stop)]
+        assert sorted(got) == sorted(wanted)
 
 
 def test_latest_values_take_highest_version(spark, tmp_path):
