@@ -34,3 +34,20 @@ def aggregate_into_partitions(df: DataFrame, keys: list[str], value: str, n: int
 def tag_partitions(df: DataFrame, out: str = "partition_id") -> DataFrame:
     """Label rows with the partition that holds them."""
     return df.withColumn(out, F.spark_partition_id())
+
+
+def partition_load(df: DataFrame, key: str, n: int) -> DataFrame:
+    """(key, partition, records, partition_records, partition_share) of rows placed by ``key``.
+
+    The rows are really placed, as a job keyed by ``key`` would have them, and labelled there.  Only
+    the key column is moved; a key's rows are then counted where they lie.
+    """
+    placed = tag_partitions(df.select(key).repartition(n, key), "partition")
+    keys = placed.groupBy("partition", key).agg(F.count(F.lit(1)).alias("records"))
+    loads = keys.groupBy("partition").agg(F.sum("records").alias("partition_records"))
+    total = loads.agg(F.sum("partition_records").alias("all_records"))
+    loads = loads.join(F.broadcast(total)).select(
+        "partition", "partition_records",
+        (F.col("partition_records") / F.col("all_records")).alias("partition_share"))
+    return keys.join(F.broadcast(loads), "partition").select(
+        key, "partition", "records", "partition_records", "partition_share")

@@ -1,12 +1,12 @@
 """Extension points for user code: registered functions and batch mappers.
 
-User functions run in Python workers on Arrow batches (pandas UDFs and
-``mapInPandas``/``mapInArrow``), never row by row.
+User functions run in Python workers and get their data in Arrow batches.  Column
+functions and batch mappers work on whole batches, table functions on one row at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -55,16 +55,21 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch],
     return df.mapInArrow(run, schema)
 
 
-def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterator[tuple]], schema: str) -> DataFrame:
-    """One input row to any number of output rows, by a Python generator ``fn``.
+def table_function(spark: SparkSession, name: str, fn: Callable[..., Iterable[tuple]], schema: str):
+    """Register ``fn``, which gives any number of rows for its arguments, for SQL and DataFrames.
 
-    Rows reach Python in Arrow batches; ``fn`` sees each row as a dict and
-    yields tuples in ``schema`` order.
+    In SQL it is called as ``FROM t, LATERAL name(t.column)``; ``flat_map_rows`` takes what this
+    returns.  ``fn`` must accept nulls.
     """
-    names = [f.strip().split(" ")[0] for f in schema.split(",")]
+    class Rows:
+        def eval(self, *values):
+            yield from fn(*values)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = [t for row in pdf.to_dict("records") for t in fn(row)]
-            yield pd.DataFrame(out, columns=names)
-    return df.mapInPandas(run, schema)
+    made = F.udtf(Rows, returnType=schema, useArrow=False)
+    spark.udtf.register(name, made)
+    return made
+
+
+def flat_map_rows(df: DataFrame, made, *columns: str) -> DataFrame:
+    """Each row of ``df`` joined with the rows that a table function makes of its ``columns``."""
+    return df.lateralJoin(made(*[F.col(c).outer() for c in columns]))

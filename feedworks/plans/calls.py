@@ -19,6 +19,7 @@ from feedworks.functions.text import NON_WS, is_blank, trim_ws
 from feedworks.functions.times import MAX_EPOCH_MS, MIN_EPOCH_MS, ts_from_millis
 from feedworks.operators import relational as rel
 from feedworks.operators.custom_agg import top_k_per_group
+from feedworks.operators.placement import partition_load
 from feedworks.operators.sketches import approx_distinct
 from feedworks.session import materialize, run_dir, work_dir
 from feedworks.sinks.quality import read_split, split_by_quality
@@ -318,6 +319,10 @@ def run_decode_messages(spark, folder):
     return decode_messages(_feed(spark, folder))
 
 
+def run_station_partition_load(spark, folder, n: int = 3):
+    return partition_load(tables.load(spark, folder, "call_feed"), "msg_key", n)
+
+
 def run_station_hourly_call_report(spark, folder):
     return station_hourly_call_report(_feed(spark, folder))
 

@@ -111,18 +111,6 @@ def upper_names(people: DataFrame, via_sql: bool = True) -> DataFrame:
 PEOPLE_CSV_SCHEMA = "name STRING, age INT, hobby STRING"
 
 
-def parse_people_csv(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Headerless ``;`` CSV parsing of line text, as a CSV file reader does it.
-
-    Empty fields and missing trailing fields are null, extra fields are
-    ignored, and a non-integer age is null.
-    """
-    present = lines.where(F.col(line_col).isNotNull() & (F.col(line_col) != ""))
-    parsed = F.from_csv(F.col(line_col), PEOPLE_CSV_SCHEMA,
-                        {"sep": ";", "mode": "PERMISSIVE"})
-    return present.select(parsed.alias("_r")).select("_r.*")
-
-
 def young_hobby_counts(people: DataFrame, max_age: int = 25) -> DataFrame:
     """Hobby counts of people younger than ``max_age``, most common first."""
     young = people.where(F.col("age") < max_age)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.jsonfields import with_json_fields
 from feedworks.functions.text import explode_words, is_blank, trim_ws
-from feedworks.plans.records import parse_people_csv, young_hobby_counts
+from feedworks.plans.records import young_hobby_counts
 from feedworks.session import run_dir
 from feedworks.sinks.keyed import read_keyed_table, read_snapshot, snapshot_sink, upsert_sink
 from feedworks.streaming.runner import run_once, stream_table
@@ -92,6 +92,13 @@ def sessions(acts: DataFrame, gap_minutes: int = 30) -> DataFrame:
                     .select("user_id", "session_start", "session_end", "actions"))
 
 
+def stream_young_hobby_counts(people: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Hobbies of young people over all files that have arrived, most common first."""
+    run_once(young_hobby_counts(people), checkpoint, "complete", sink=snapshot_sink(path))
+    return (read_snapshot(people.sparkSession, path, "hobby STRING, count BIGINT")
+            .orderBy(F.col("count").desc()))
+
+
 # ---- jobs over a tables folder -------------------------------------------
 
 def run_parse_event_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,17 +139,6 @@ def run_stream_user_sessions(spark, folder):
                              "actions BIGINT")
 
 
-def run_stream_young_hobby_counts(spark, folder):
-    root = run_dir(spark, "stream_young_hobby_counts")
-    people = parse_people_csv(stream_table(spark, folder, "people_lines"))
-    counts = young_hobby_counts(people)
-    run_once(counts, f"{root}/checkpoint", "complete", sink=snapshot_sink(f"{root}/table"))
-    return (read_snapshot(spark, f"{root}/table", "hobby STRING, count BIGINT")
-                 .orderBy(F.col("count").desc()))
-
-
-
-
 # ---- expected-result SQL (DuckDB) over the tables, for testing -------------------
 
 # (line_id, event_time, word) for every parsable timed line.

@@ -44,12 +44,14 @@ def start(df: DataFrame, checkpoint: str, mode: str = "append",
           sink: Callable | None = None, fmt: str | None = None, path: str | None = None,
           name: str | None = None, trigger: dict | None = None,
           options: dict[str, str] | None = None,
-          state_partitions: int | None = None) -> StreamingQuery:
+          state_partitions: int | None = None,
+          settings: dict[str, str] | None = None) -> StreamingQuery:
     """Start a query with its own checkpoint; ``sink`` is a foreachBatch function.
 
     ``state_partitions`` (default: twice the cluster's cores) is the number of
     state partitions of a new query; the checkpoint keeps it for every later
-    restart, so it is chosen once, when the query first starts.
+    restart, so it is chosen once, when the query first starts.  ``settings`` are
+    session settings that hold for this query only.
     """
     spark = df.sparkSession
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -63,12 +65,15 @@ def start(df: DataFrame, checkpoint: str, mode: str = "append",
         w = w.option(k, v)
     w = w.trigger(**(trigger or {"availableNow": True}))
     parts = state_partitions or 2 * spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    own = {"spark.sql.shuffle.partitions": str(parts), **(settings or {})}
+    previous = {key: spark.conf.get(key) for key in own}
     try:
+        for key, value in own.items():
+            spark.conf.set(key, value)
         return w.start(path) if path else w.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def drain(query: StreamingQuery, timeout_s: int = 3600) -> None:
@@ -95,10 +100,15 @@ def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: str, sep: str = ";",
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Headerless delimited files picked up as they arrive in ``folder``."""
-    return stream_folder(spark, folder, schema, max_files_per_trigger, fmt="csv",
-                         options={"sep": sep, "header": "false", "mode": "PERMISSIVE"})
+               max_files_per_trigger: int | None = None, corrupt_col: str = "corrupt_line") -> DataFrame:
+    """Headerless delimited files picked up as they arrive in ``folder`` or a folder in it.
+
+    A line with too few or too many fields, or with text in place of a number, keeps what could be
+    read and stands whole in ``corrupt_col``, which is null for good lines.
+    """
+    return stream_folder(spark, folder, f"{schema}, {corrupt_col} STRING", max_files_per_trigger, fmt="csv",
+                         options={"sep": sep, "header": "false", "mode": "PERMISSIVE",
+                                  "columnNameOfCorruptRecord": corrupt_col, "recursiveFileLookup": "true"})
 
 
 def stream_rate(spark: SparkSession, rows_per_second: int = 1, ramp_up_s: int = 0,

@@ -205,3 +205,50 @@ def test_call_filter_runs_in_continuous_mode(spark, work):
         q.stop()
     rows = spark.table(name).collect()
     assert len(rows) >= 5 and all(r.value.split(",")[3] == "success" for r in rows)
+
+
+def test_files_are_taken_in_once_each(spark, work):
+    from feedworks.streaming.intake import read_people, take_in_people_files
+    schema = "file_name string, line_no int, line string"
+    good, bad = "Ann;20;chess", "Bob;x;chess"
+    deliveries = [[("f1", [good, bad, "", good])], [("f2", [bad]), ("f3", [good, "name;age;hobby"])],
+                  [("f1", [good, bad, "", good]), ("f4", [good])]]
+    expected = {}
+    for i, files in enumerate(deliveries):
+        for name, lines in files:
+            add_batch(spark, f"{work}/in", [(name, n + 1, text) for n, text in enumerate(lines)], schema)
+            loaded = lines.count(good)
+            expected[name] = (len(lines), loaded, len(lines) - loaded)
+        report = take_in_people_files(stream_folder(spark, f"{work}/in", schema), f"{work}/t", f"{work}/c")
+        assert {r.file_name: (r.lines, r.loaded, r.refused) for r in report.collect()} == expected
+        assert report.count() == len(expected)
+    # A new checkpoint reads every file again, and still loads nothing twice.
+    report = take_in_people_files(stream_folder(spark, f"{work}/in", schema), f"{work}/t", f"{work}/c2")
+    assert report.count() == 4
+    people = [("f1", 1), ("f1", 4), ("f3", 1), ("f4", 1)]
+    assert sorted((r.file_name, r.line_no) for r in read_people(spark, f"{work}/t").collect()) == people
+    # So does one that finds only new files; it leaves the earlier ones in place.
+    add_batch(spark, f"{work}/in2", [("f5", 1, good)], schema)
+    report = take_in_people_files(stream_folder(spark, f"{work}/in2", schema), f"{work}/t", f"{work}/c3")
+    assert report.count() == 5
+    assert sorted((r.file_name, r.line_no) for r in read_people(spark, f"{work}/t").collect()) == [*people, ("f5", 1)]
+
+
+def test_csv_files_that_arrive_between_runs_are_read_once(spark, work):
+    import os
+    from feedworks.plans.records import PEOPLE_CSV_SCHEMA
+    from feedworks.streaming.runner import stream_csv
+    files = {"one.csv": "Ann;20;chess\nBob;24.5;chess\nCy;21;\nDi;22\n",
+             "sub/two.csv": "Ed;23;Chess;extra\n\nname;age;hobby\nFay; 22;chess\n"}
+    read = []
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{work}/in/{name}"), exist_ok=True)
+        with open(f"{work}/in/{name}", "w") as file:
+            file.write(text)
+        run_once(stream_csv(spark, f"{work}/in", PEOPLE_CSV_SCHEMA), f"{work}/c", fmt="parquet", path=f"{work}/out")
+        read.append(spark.read.parquet(f"{work}/out").count())
+    assert read == [4, 7]
+    rows = {r.name: (r.age, r.hobby, r.corrupt_line) for r in spark.read.parquet(f"{work}/out").collect()}
+    assert rows == {"Ann": (20, "chess", None), "Bob": (None, "chess", "Bob;24.5;chess"), "Cy": (21, None, None),
+                    "Di": (22, None, "Di;22"), "Ed": (23, "Chess", "Ed;23;Chess;extra"),
+                    "name": (None, "hobby", "name;age;hobby"), "Fay": (None, "chess", "Fay; 22;chess")}

@@ -90,16 +90,6 @@ def test_integer_average_truncates(spark):
     assert [(r.hobby, r.avg_age) for r in got] == [("x", 76)]
 
 
-def test_people_csv_parsing(spark):
-    rows = ["Ann;20;chess", "Bob;24.5;chess", "Cy;21;", "Di;22", "Ed;23;Chess;extra", "", "name;age;hobby",
-            "Fay; 22;chess"]
-    df = spark.createDataFrame([("f", i, l) for i, l in enumerate(rows)],
-                               "file_name string, line_no int, line string")
-    got = sorted(((r.hobby or ""), r["count"]) for r in
-                 records.young_hobby_counts(records.parse_people_csv(df)).collect())
-    assert got == [("", 2), ("Chess", 1), ("chess", 1)]
-
-
 def test_upper_udf_sql_and_dataframe_agree(spark):
     df = spark.createDataFrame([("f", 1, "Søren"), ("f", 2, "straße"), ("f", 3, None)],
                                "file_name string, line_no int, name string")
@@ -113,7 +103,8 @@ def test_extension_points_equal_built_ins(spark):
     import pandas as pd
     import pyarrow.compute as pc
     import pyarrow as pa
-    from feedworks.operators.udfs import flat_map_rows, map_batches, udf_column, udf_sql
+    from feedworks.operators.udfs import (
+        flat_map_rows, map_batches, table_function, udf_column, udf_sql)
     df = lines_df(spark, ["b a", "c", "", None])
     name = udf_sql(spark, "lower_len", lambda s: s.str.len(), "long")
     df.createOrReplaceTempView("ext_lines")
@@ -124,11 +115,11 @@ def test_extension_points_equal_built_ins(spark):
     mapped = map_batches(df, lambda b: pa.RecordBatch.from_arrays(
         [b.column(0), pc.utf8_length(b.column(1))], ["line_id", "n"]), "line_id long, n int")
     assert sorted(tuple(r) for r in mapped.collect()) == [(0, 3), (1, 1), (2, 0), (3, None)]
-    flat = flat_map_rows(df.where("line is not null"),
-                         lambda row: ((row["line_id"], w) for w in row["line"].split()),
-                         "line_id long, word string")
-    builtin = explode_words(df, "line", keep=["line_id"])
-    assert sorted(flat.collect()) == sorted(builtin.collect())
+    words = table_function(spark, "words_of", lambda line: ((w,) for w in (line or "").split()), "word string")
+    builtin = sorted(explode_words(df, "line", keep=["line_id"]).collect())
+    assert sorted(flat_map_rows(df, words, "line").select("line_id", "word").collect()) == builtin
+    in_sql = spark.sql("SELECT line_id, word FROM ext_lines, LATERAL words_of(line)")
+    assert sorted(in_sql.collect()) == builtin
     del pd
 
 
