@@ -1,6 +1,6 @@
-"""Connected components of an undirected graph by iterated min-label propagation.
+"""Iterated jobs on graphs kept as edge tables: connected components and link ranks.
 
-Each round every node takes the smallest label among itself and its
+Components are found by min-label propagation.  Each round every node takes the smallest label among itself and its
 neighbours, then jumps to its label's label (pointer jumping), so long
 chains collapse in logarithmically many rounds.  Each round is written to the
 shared work folder, cutting its lineage; the loop stops when no label changes.
@@ -62,3 +62,34 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         previous = current
     drop_stage(adj)
     return labels.select("node", F.col("label").alias("component"))
+
+
+def link_ranks(nodes: DataFrame, links: DataFrame, damping: float = 0.85,
+               tolerance: float = 1e-5) -> DataFrame:
+    """(node, rank): how likely a walk that follows links at random is at each node.
+
+    ``nodes`` holds every node once, ``links`` distinct (src, dst) pairs of them.  With probability
+    1 - ``damping``, and at nodes without links always, the walk goes on at any node.  So the ranks
+    are in proportion to x(v) = 1 + damping * sum of x(u) / links of u, over the nodes u that link to v,
+    and add up to 1.  Each round passes on only what the round before has added.  Rounds end when
+    nothing adds more than ``tolerance`` of a node's own value; all later ones would add a few times
+    that at most, since what is passed on shrinks by the damping.
+    """
+    weighted = materialize(
+        links.join(links.groupBy("src").agg((damping / F.count(F.lit(1))).alias("weight")), "src"), "links")
+    ranks = materialize(nodes.select("node", F.lit(1.0).alias("x"), F.lit(1.0).alias("added")), "ranks")
+    for round_no in count(1):
+        passed = (ranks.where("added > 0").select(F.col("node").alias("src"), "added").join(weighted, "src")
+                  .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("added") * F.col("weight")).alias("more")))
+        more = F.coalesce("more", F.lit(0.0))
+        changed = Observation(f"ranks_{round_no}")
+        following = (ranks.select("node", "x").join(passed, "node", "left")
+                     .select("node", (F.col("x") + more).alias("x"), more.alias("added"))
+                     .observe(changed, F.max(F.col("added") / F.col("x")).alias("largest")))
+        done, ranks = ranks, materialize(following, "ranks")
+        drop_stage(done)
+        if (changed.get["largest"] or 0) <= tolerance:
+            break
+    drop_stage(weighted)
+    total = ranks.agg(F.sum("x").alias("total"))
+    return ranks.join(F.broadcast(total)).select("node", (F.col("x") / F.col("total")).alias("rank"))

@@ -19,6 +19,7 @@ from feedworks.functions.text import NON_WS, is_blank, trim_ws
 from feedworks.functions.times import MAX_EPOCH_MS, MIN_EPOCH_MS, ts_from_millis
 from feedworks.operators import relational as rel
 from feedworks.operators.custom_agg import top_k_per_group
+from feedworks.operators.graph import connected_components, link_ranks
 from feedworks.operators.placement import partition_load
 from feedworks.operators.sketches import approx_distinct
 from feedworks.session import materialize, run_dir, work_dir
@@ -319,6 +320,10 @@ def run_decode_messages(spark, folder):
     return decode_messages(_feed(spark, folder))
 
 
+def run_influential_numbers(spark, folder):
+    return influential_numbers(tables.load(spark, folder, "call_feed"))
+
+
 def run_station_partition_load(spark, folder, n: int = 3):
     return partition_load(tables.load(spark, folder, "call_feed"), "msg_key", n)
 
@@ -352,15 +357,29 @@ def run_archive_call_messages(spark, folder):
     return archive_messages(_feed(spark, folder), run_dir(spark, "archive_call_messages"), obs)
 
 
+def call_edges(feed: DataFrame) -> DataFrame:
+    """Distinct (src, dst) pairs of caller and callee, both present; a number may call itself."""
+    c = calls(feed).where((F.col("caller") != "") & (F.col("callee") != ""))
+    return c.select(F.col("caller").alias("src"), F.col("callee").alias("dst")).distinct()
+
+
 def call_graph_components(feed: DataFrame) -> DataFrame:
     """Connected calling communities: each number with the smallest number it reaches."""
-    from feedworks.operators.graph import connected_components
-    c = calls(feed).where((F.col("caller") != "") & (F.col("callee") != ""))
-    edges = c.select(F.col("caller").alias("src"), F.col("callee").alias("dst")).distinct()
-    comps = connected_components(edges, "src", "dst")
+    comps = connected_components(call_edges(feed), "src", "dst")
     return comps.select(F.col("node").alias("number"), "component")
 
 
+def influential_numbers(feed: DataFrame) -> DataFrame:
+    """(number, callers, rank): how much calling leads to each number, also through its callers."""
+    edges = materialize(call_edges(feed), "edges")
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    links = edges.where("src <> dst")
+    callers = links.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("callers"))
+    ranks = link_ranks(nodes, links)
+    return ranks.join(callers, "node", "left").select(
+        F.col("node").alias("number"), F.coalesce("callers", F.lit(0).cast("long")).alias("callers"), "rank")
+
+
 # Calls before this instant train the failure model; later calls are scored.
 FAILURE_TRAIN_CUTOFF = "2026-06-06 00:00:00"
 FAILURE_FEATURES = [["station_id"], ["hour"], ["station_id", "hour"], ["callee"],

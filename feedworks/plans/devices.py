@@ -17,7 +17,7 @@ from feedworks.functions.jsonfields import as_double, as_long, is_integer, with_
 from feedworks.functions.text import is_blank
 from feedworks.functions.times import ts_from_millis
 from feedworks.operators.sketches import approx_distinct, approx_percentiles
-from feedworks.operators.timeseries import gaps_over
+from feedworks.operators.timeseries import HOUR_MS, gaps_over, running_offsets
 from feedworks.session import run_dir
 from feedworks.sinks.quality import read_split, split_by_quality
 
@@ -158,6 +158,21 @@ def device_silence_gaps(feed: DataFrame, min_gap_ms: int = 600_000) -> DataFrame
                        F.try_subtract("t", "prev_t").alias("gap_ms"))
 
 
+def weak_signal_episodes(feed: DataFrame, weakest: float = 30.0) -> DataFrame:
+    """Longest runs of event times at which a device reported a signal of ``weakest`` or less.
+
+    Moments of a run have the same number of stronger moments before them.  That number is counted
+    within hours and carried over by a summary of each hour, so no task holds all of a device and
+    a run may be of any length.
+    """
+    moments = (valid_device_messages(feed).groupBy("device", "event_ms").agg(F.min("signal").alias("signal"))
+               .withColumn("stronger", (F.col("signal") > weakest).cast("bigint")))
+    placed = running_offsets(moments, "device", "event_ms", "stronger", out="before", block=HOUR_MS)
+    return (placed.where(F.col("stronger") == 0).groupBy("device", "before")
+            .agg(F.min("event_ms").alias("start_ms"), F.max("event_ms").alias("end_ms"),
+                 F.count(F.lit(1)).alias("moments"), F.min("signal").alias("lowest_signal")).drop("before"))
+
+
 def first_copies(feed: DataFrame) -> DataFrame:
     """One row per byte-equal (key, value) with the lowest msg_ts of its copies.
 
@@ -265,6 +280,10 @@ def run_device_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return device_feed_quarantine(_feed(spark, folder), run_dir(spark, "device_feed_quarantine"))
 
 
+def run_device_weak_signal_episodes(spark, folder):
+    return weak_signal_episodes(tables.load(spark, folder, "device_feed"))
+
+
 def run_device_silence_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return device_silence_gaps(_feed(spark, folder))
 
@@ -417,3 +436,14 @@ SELECT device_type, CAST(make_timestamp(event_ms * 1000) AS DATE) AS day, count(
        max(signal) AS max_signal
 FROM m GROUP BY 1, 2
 """
+
+DEVICE_WEAK_SIGNAL_EPISODES_SQL = DEVICE_QUALITY_SQL + r"""
+, m AS (
+  SELECT device, event_ms, min(signal) AS signal FROM q WHERE status = 'valid' GROUP BY device, event_ms
+), s AS (
+  SELECT *, count_if(signal > 30) OVER (PARTITION BY device ORDER BY event_ms) AS before FROM m
+)
+SELECT device, min(event_ms) AS start_ms, max(event_ms) AS end_ms, count(*) AS moments,
+       min(signal) AS lowest_signal
+FROM s WHERE signal <= 30 GROUP BY device, before
+"""

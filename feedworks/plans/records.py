@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from feedworks import tables
@@ -18,8 +18,11 @@ from feedworks.functions.delimited import field, is_decimal_text, is_integer_tex
 from feedworks.functions.text import is_blank
 from feedworks.operators import relational as rel
 from feedworks.operators.udfs import register_upper, upper_udf
+from feedworks.session import materialize
 from feedworks.sources.files import parse_json_lines
 
+SHARE_ITEMS = 1000
+
 
 def parse_delimited(lines: DataFrame, sep: str, names: list[str], checks: dict,
                     types: dict[str, str], line_col: str = "line", keep: list[str] | None = None,
@@ -76,6 +79,38 @@ def top_rated_items(ratings: DataFrame, min_count: int = 0, k: int = 10) -> Data
                             F.col("item_id").asc()).limit(k)
 
 
+def related_items(ratings: DataFrame, min_common: int = 2, k: int = 10,
+                  share_items: int = SHARE_ITEMS) -> DataFrame:
+    """(item_id, related_item, place, common, similarity): the ``k`` items most alike in who rated them.
+
+    Similarity is the number of users who rated both, ``common``, divided by those who rated
+    either; items need ``min_common`` such users.  A user with n items makes n * (n - 1) / 2 pairs,
+    so those of a user with more than ``share_items`` are made in shares: a share has its part of
+    the items and meets all of them.  Pairs are counted before they are shuffled.
+    """
+    rated = materialize(ratings.select("user_id", "item_id").distinct(), "rated")
+    shares = (rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+              .select("user_id", F.ceil(F.col("n") / share_items).alias("shares")))
+    shared = rated.join(shares, "user_id")
+    part = shared.select("user_id", F.pmod(F.xxhash64("item_id"), "shares").alias("share"),
+                         F.col("item_id").alias("item"))
+    whole = shared.select("user_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
+                          F.col("item_id").alias("other"))
+    pairs = (part.join(whole, ["user_id", "share"]).where("item < other").groupBy("item", "other")
+             .agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= min_common))
+    users = rated.groupBy("item_id").agg(F.count(F.lit(1)).alias("users"))
+    alike = (pairs.join(users.select(F.col("item_id").alias("item"), F.col("users").alias("a")), "item")
+             .join(users.select(F.col("item_id").alias("other"), F.col("users").alias("b")), "other")
+             .withColumn("similarity", F.col("common") / (F.col("a") + F.col("b") - F.col("common"))))
+    both = alike.select(F.explode(F.array(
+        F.struct(F.col("item").alias("item_id"), F.col("other").alias("related_item"), "common", "similarity"),
+        F.struct(F.col("other").alias("item_id"), F.col("item").alias("related_item"), "common", "similarity")))
+        .alias("pair")).select("pair.*")
+    best = Window.partitionBy("item_id").orderBy(F.desc("similarity"), F.desc("common"), "related_item")
+    return (both.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
+            .select("item_id", "related_item", "place", "common", "similarity"))
+
+
 def max_item_id(ratings: DataFrame) -> DataFrame:
     """Greatest item id by text order ('914' beats '3619')."""
     return rel.max_string(ratings, "item_id", "max_item_id")
@@ -135,6 +170,10 @@ def run_top_rated_items(spark, folder):
     return top_rated_items(_ratings(spark, folder))
 
 
+def run_related_items(spark, folder):
+    return related_items(_ratings(spark, folder))
+
+
 def run_max_item_id(spark, folder):
     return max_item_id(_ratings(spark, folder))
 
@@ -188,6 +227,25 @@ GROUP BY item_id HAVING count(*) > 0
 ORDER BY avg_rating DESC, cnt DESC, item_id ASC LIMIT 10
 """
 
+RELATED_ITEMS_SQL = RATINGS_SQL + r"""
+, u AS (
+  SELECT DISTINCT user_id, item_id FROM r
+), n AS (
+  SELECT item_id, count(*) AS users FROM u GROUP BY item_id
+), p AS (
+  SELECT a.item_id, b.item_id AS related_item, count(*) AS common
+  FROM u AS a JOIN u AS b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+  GROUP BY a.item_id, b.item_id HAVING count(*) >= 2
+), s2 AS (
+  SELECT p.item_id, related_item, common, common / (x.users + y.users - common) AS similarity
+  FROM p JOIN n AS x ON x.item_id = p.item_id JOIN n AS y ON y.item_id = p.related_item
+)
+SELECT item_id, related_item,
+       CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, common DESC, related_item)
+            AS INTEGER) AS place, common, similarity
+FROM s2 QUALIFY place <= 10
+"""
+
 MAX_ITEM_ID_SQL = RATINGS_SQL + "SELECT max(item_id) AS max_item_id FROM r"
 
 # People lines split on ';' after trimming and stripping trailing separators.
