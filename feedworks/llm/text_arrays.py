@@ -124,12 +124,13 @@ def split_words(texts: Texts, is_word: np.ndarray = NOT_SPACE, symbols: np.ndarr
                 parted: tuple[np.ndarray, np.ndarray] | None = None) -> Words:
     """Find the maximal runs of word bytes in each text and hash them.
 
-    With ``parted``, a run is also cut between a byte of the first kind and one of the second.
+    With ``parted``, a run is also cut between two bytes if what the first table says of the one
+    and the second of the other have a bit in common.
     """
     inside = is_word[texts.data]
     apart = ~inside[:-1], ~inside[1:]
     if parted:
-        cut = parted[0][texts.data[:-1]] & parted[1][texts.data[1:]]
+        cut = (parted[0][texts.data[:-1]] & parted[1][texts.data[1:]]) != 0
         apart = apart[0] | cut, apart[1] | cut
     filled = np.flatnonzero(np.diff(texts.bounds))
     edge = inside.copy()

@@ -23,9 +23,14 @@ END_ID = 1
 CACHED_WORDS = 1_500_000
 
 BYTES = np.arange(256)
-IS_LETTER = np.isin(BYTES | 0x20, np.arange(ord("a"), ord("z") + 1)) & (BYTES < 0x80)
-IS_PUNCTUATION = (BYTES > 0x20) & (BYTES < 0x7F) & ~IS_LETTER & ~np.isin(
-    BYTES, np.arange(ord("0"), ord("9") + 1))
+LETTER = np.isin(BYTES | 0x20, np.arange(ord("a"), ord("z") + 1)) & (BYTES < 0x80)
+DIGIT = np.isin(BYTES, np.arange(ord("0"), ord("9") + 1))
+PUNCTUATION = (BYTES > 0x20) & (BYTES < 0x7F) & ~LETTER & ~DIGIT
+OPENING = PUNCTUATION & (BYTES != ord("'"))
+# Words are cut between a byte of the first kind and one of the second.
+CUTS = [(LETTER, PUNCTUATION), (OPENING, LETTER), (DIGIT, LETTER | DIGIT | PUNCTUATION),
+        (LETTER | PUNCTUATION, DIGIT)]
+PARTED = tuple(sum(kinds[side].astype(np.uint8) << bit for bit, kinds in enumerate(CUTS)) for side in (0, 1))
 
 FILE_OPTIONS = {
     "compression": "zstd",
@@ -37,13 +42,59 @@ FILE_OPTIONS = {
 }
 
 
+class Places:
+    """Numbers 64-bit hashes from 1 in the order in which they are added; find gives 0 for others.
+
+    An open table that is probed for many hashes at once, which needs neither sorting nor a Python
+    object for each.  A chunk of texts may hold more than CACHED_WORDS words, so it can grow.
+    """
+
+    def __init__(self, size: int = 1 << 22):
+        self.used = 0
+        self.hashes, self.numbers = np.zeros(size, np.uint64), np.zeros(size, np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        last = len(self.hashes) - 1
+        at = (hashes & np.uint64(last)).astype(np.int64)
+        found = np.where(self.hashes[at] == hashes, self.numbers[at], 0)
+        rest = np.flatnonzero((found == 0) & (self.numbers[at] != 0))
+        while len(rest):
+            at[rest] = (at[rest] + 1) & last
+            slots = at[rest]
+            same = self.hashes[slots] == hashes[rest]
+            found[rest[same]] = self.numbers[slots[same]]
+            rest = rest[~same & (self.numbers[slots] != 0)]
+        return found
+
+    def add(self, hashes: np.ndarray) -> None:
+        """Take in distinct new hashes."""
+        size = len(self.hashes)
+        while 2 * (self.used + len(hashes)) > size:
+            size *= 4
+        if size > len(self.hashes):
+            held = np.flatnonzero(self.numbers)
+            old = self.hashes[held[np.argsort(self.numbers[held])]]
+            self.__init__(size)
+            self.add(old)
+        last = len(self.hashes) - 1
+        numbers = np.arange(self.used + 1, self.used + len(hashes) + 1, dtype=np.int32)
+        at = (hashes & np.uint64(last)).astype(np.int64)
+        rest = np.arange(len(hashes))
+        while len(rest):
+            free = rest[self.numbers[at[rest]] == 0]
+            self.hashes[at[free]], self.numbers[at[free]] = hashes[free], numbers[free]
+            rest = rest[self.numbers[at[rest]] != numbers[rest]]
+            at[rest] = (at[rest] + 1) & last
+        self.used += len(hashes)
+
+
 class WordTokenizer:
     """Encodes texts word by word, each distinct word once.
 
-    This holds for tokenizers that drop white space and case, and never join a letter with
-    punctuation after it: the ids of a text are then those of its parts in a row.  Special
-    tokens may break these rules, so texts next to one are cut at white space only.  Up to
-    CACHED_WORDS words are remembered.
+    This holds for tokenizers that drop white space and case, take every digit by itself and join
+    letters with punctuation only after an apostrophe: the ids of a text are then those of its
+    parts in a row.  Special tokens may break these rules, so texts next to one are cut at white
+    space only.  Up to CACHED_WORDS words are remembered.
     """
 
     def __init__(self, definition: str):
@@ -51,48 +102,74 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[int, int] = {}
-        self.ids = np.zeros(1 << 16, np.int32)
-        self.bounds = np.zeros(1 << 14, np.int64)
-
-    def learn(self, keys: list[int], words: list[str]) -> None:
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        n, used = len(self.places), self.bounds[len(self.places)]
-        while len(self.ids) < used + len(encoded.ids):
+        """Start with END_ID as the only entry, at place 0."""
+        self.places = Places()
+        self.ids = np.full(1 << 16, END_ID, np.int32)
+        self.bounds = np.ones(1 << 14, np.int32)
+        self.bounds[0] = 0
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words in a row, how many each has, and the order in which they stand.
+
+        Words of plain letters are encoded as one text, which is faster.  Each ends with the first
+        of its ids that marks a word's end; for tokenizers without such ids, all go the other way.
+        """
+        plain = np.array([word.isascii() and word.isalpha() for word in words], bool)
+        whole, = self.tokenizer.encode_batch_fast(
+            [" ".join(word for word, joined in zip(words, plain) if joined)], add_special_tokens=False)
+        ids = np.array(whole.ids, np.int32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != plain.sum():
+            plain[:], ids, ends = False, ids[:0], ends[:0]
+        other = self.tokenizer.encode([word for word, joined in zip(words, plain) if not joined],
+                                      is_pretokenized=True, add_special_tokens=False)
+        order = np.argsort(~plain, kind="stable")
+        counts = np.concatenate((np.diff(ends, prepend=0), np.bincount(
+            np.array(other.word_ids, np.int64), minlength=len(words) - len(ends))))
+        return np.concatenate((ids, np.array(other.ids, np.int32))), counts, order
+
+    def learn(self, keys: np.ndarray, words: list[str]) -> None:
+        ids, counts, order = self.encode_words(words)
+        n = self.places.used + 1
+        used = int(self.bounds[n])
+        while len(self.ids) < used + len(ids):
             self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
         while len(self.bounds) < n + len(words) + 1:
             self.bounds = np.concatenate((self.bounds, np.zeros_like(self.bounds)))
-        self.ids[used:used + len(encoded.ids)] = encoded.ids
+        self.ids[used:used + len(ids)] = ids
         self.bounds[n + 1:n + len(words) + 1] = used + np.cumsum(counts)
-        self.places.update(zip(keys, range(n, n + len(keys))))
+        self.places.add(keys[order])
 
-    def encode(self, texts) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts) -> tuple[pa.Array, np.ndarray]:
         """Ids of all texts in a row, each text followed by END_ID, and their bounds."""
         data = texts.data.tobytes()
         if any(token in data for token in self.special):
             words = split_words(texts)
         else:
-            words = split_words(texts, symbols=SYMBOLS_ANY_CASE, parted=(IS_LETTER, IS_PUNCTUATION))
-        keys, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.places) + len(keys) > CACHED_WORDS:
-            self.forget()
-        key_list = keys.tolist()
-        new = [i for i, key in enumerate(key_list) if key not in self.places]
-        if new:
-            self.learn([key_list[i] for i in new],
-                       [data[words.starts[first[i]]:words.ends[first[i]]].decode() for i in new])
-        place = np.array([self.places[key] for key in key_list], np.int64)[which]
-        begin = self.bounds[place]
-        counts = self.bounds[place + 1] - begin
-        sums = np.concatenate(([0], np.cumsum(counts)))
-        ids = self.ids[np.arange(sums[-1]) + np.repeat(begin - sums[:-1], counts)]
-        ends = sums[words.bounds[1:]]
-        return (np.insert(ids, ends, END_ID),
-                np.concatenate(([0], ends + np.arange(1, len(ends) + 1))))
+            words = split_words(texts, symbols=SYMBOLS_ANY_CASE, parted=PARTED)
+        place = self.places.find(words.hashes)
+        new = np.flatnonzero(place == 0)
+        if len(new):
+            keys, first = np.unique(words.hashes[new], return_index=True)
+            if self.places.used + len(keys) > CACHED_WORDS:
+                self.forget()
+                new = np.arange(len(words.hashes))
+                keys, first = np.unique(words.hashes, return_index=True)
+            spans = zip(words.starts[new[first]].tolist(), words.ends[new[first]].tolist())
+            self.learn(keys, [data[start:end].decode() for start, end in spans])
+            place[new] = self.places.find(words.hashes[new])
+        ends = words.bounds[1:]
+        known = pa.ListArray.from_arrays(pa.array(self.bounds[:self.places.used + 2]), pa.array(self.ids))
+        found = known.take(pa.array(np.insert(place, ends, 0)))
+        bounds = found.offsets.to_numpy()[np.concatenate(([0], ends + np.arange(1, len(ends) + 1)))]
+        return found.values, bounds.astype(np.int64)
 
 
 _TOKENIZERS: dict[int, WordTokenizer] = {}
@@ -112,7 +189,7 @@ def _encode(definition):
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("id"), rows.column("part"), pa.array(before + bounds[:-1]),
                      pa.array(np.diff(bounds)),
-                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))],
+                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), ids)],
                     ["id", "part", "before", "n_tokens", "ids"])
                 before += int(bounds[-1])
     return run
