@@ -156,9 +156,12 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, carried: list[str
 
     The index of the items goes to every task.  Benchmarks of more than
     ``block_chars`` characters are searched in blocks of about that size, each in a
-    pass of its own over the documents, so a task's memory does not grow with them.
+    pass of its own over the documents, so a task's memory does not grow with them.  Results
+    of the passes are put together by row and text, so rows with equal ids stay apart.
     """
     spark = docs.sparkSession
+    docs = docs.select(F.struct(*[docs[c] for c in carried]).alias("row"), docs[text_col].alias("text"),
+                       F.xxhash64(docs[text_col]).alias("text_key"))
     items = items.select(F.col(item_id_col).cast("string").alias("id"),
                          F.col(item_text_col).alias("text")).where(F.col("text").isNotNull())
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -167,15 +170,16 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, carried: list[str
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow()
         index = index_items(part["text"].combine_chunks(), window)
-        found.append(measure_texts(docs, text_col, carried, _search(
-            spark.sparkContext.broadcast(index), part["id"].to_pylist(), window), FIELDS))
+        found.append(measure_texts(docs, "text", ["row", "text_key"], _search(
+            spark.sparkContext.broadcast(index), part["id"].to_pylist(), window), FIELDS)
+            .select("row.*", "n_words", "spans", "items"))
     if blocks == 1:
-        return found[0].withColumn("n_hit", F.expr(HIT_WORDS))
+        return found[0].drop("text_key").withColumn("n_hit", F.expr(HIT_WORDS))
     each = [materialize(f.withColumn("block", F.lit(b)), "passages") for b, f in enumerate(found)]
     merged = each[0]
     for other in each[1:]:
         merged = merged.unionByName(other)
-    return (merged.groupBy("row", "n_words")
+    return (merged.groupBy("row", "text_key", "n_words")
             .agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"),
                  F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
                  F.count_if(F.col("block") == 0).alias("copies"))

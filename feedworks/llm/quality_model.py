@@ -101,6 +101,12 @@ def _features(texts):
             *(pa.array(c) for c in counts)]
 
 
+def _measured(sample: DataFrame, text_col: str) -> pa.Table:
+    return measure_texts(sample, text_col, ["toxic", "good"], _features, (
+        "features array<int>, n_words bigint, word_chars bigint, n_symbols bigint, "
+        "n_dup_lines bigint, n_repeat_words bigint, n_marks bigint")).toArrow().combine_chunks()
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           toxic_col: str = "toxic", quality_col: str = "quality",
           sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
@@ -109,15 +115,21 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     Abusive terms and the scorer's examples come from at most ``sample_rows`` labelled
     documents, those whose ids have the smallest hashes.  How often the labellers are right
     about these is where the estimation starts, and weighs as much as the corpus.
+
+    If no labelled document is there, the estimation starts from general guesses, no terms count
+    as abusive, and the examples are about ``sample_rows`` documents with the votes on them.
     """
     chosen = (labels.select(F.col(id_col).alias("key"), F.col(toxic_col).alias("toxic"),
                             F.col(quality_col).alias("good"))
               .dropna().orderBy(F.xxhash64("key"), "key", "toxic", "good").limit(sample_rows))
     sample = (docs.join(F.broadcast(chosen), docs[id_col] == chosen["key"])
               .select(docs[text_col], chosen["toxic"], chosen["good"]))
-    rows = measure_texts(sample, text_col, ["toxic", "good"], _features, (
-        "features array<int>, n_words bigint, word_chars bigint, n_symbols bigint, "
-        "n_dup_lines bigint, n_repeat_words bigint, n_marks bigint")).toArrow().combine_chunks()
+    rows = _measured(sample, text_col)
+    labelled = len(rows) > 0
+    if not labelled:
+        drawn = F.pmod(F.xxhash64(docs[text_col]), F.lit(1 << 20)) < sample_rows / max(docs.count(), 1) * (1 << 20)
+        rows = _measured(docs.where(drawn).select(docs[text_col], F.lit(0).alias("toxic"), F.lit(1).alias("good"))
+                         .limit(2 * sample_rows), text_col)
     if not len(rows):
         return np.zeros(BUCKETS + 1)
     lists = rows["features"].combine_chunks()
@@ -141,9 +153,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     bits = 1 << np.arange(own.shape[1])
     counted = seen["count"].to_numpy()
     hits, false_alarms = ((own[side].sum(0) + 0.1) / (side.sum() + 1) for side in (known, ~known))
-    bad = dict(zip(patterns.tolist(), estimate(
-        (patterns[:, None] & bits > 0).astype(np.int8), counted, hits, false_alarms,
-        positives=(known.sum() + 0.1) / (len(known) + 1), trust=float(counted.sum()))))
+    start = {"hits": hits, "false_alarms": false_alarms, "positives": (known.sum() + 0.1) / (len(known) + 1),
+             "trust": float(counted.sum())} if labelled else {}
+    bad = dict(zip(patterns.tolist(), estimate((patterns[:, None] & bits > 0).astype(np.int8), counted, **start)))
     labels_of = np.array([bad[p] for p in (own @ bits).tolist()])
     telling = _telling(features, bounds, labels_of)[features]
     kept = np.concatenate(([0], np.cumsum(telling)))[bounds]
