@@ -23,6 +23,7 @@ from feedworks.operators.graph import connected_components, link_ranks
 from feedworks.operators.placement import partition_load
 from feedworks.operators.sketches import approx_distinct
 from feedworks.session import materialize, run_dir, work_dir
+from feedworks.sinks.files import can_join_files, join_part_files
 from feedworks.sinks.quality import read_split, split_by_quality
 from feedworks.sources.topic import decode_messages
 
@@ -247,16 +248,19 @@ def archive_messages(feed: DataFrame, path: str, observation: Observation | None
     """Count all records, then overwrite a JSON archive of non-blank messages.
 
     The record count is reported as metric ``records`` of ``observation``.
-    ``single_file`` gathers the decoded rows into one writing task (decoding
-    still runs in parallel); without it every task writes its own file.
+    Every task writes its own file; with ``single_file`` these are then joined into
+    one.  Only stores that cannot join files get all rows from one task.
     """
     msgs = decode_messages(feed)
     if observation is not None:
         msgs = msgs.observe(observation, F.count("*").alias("records"))
     kept = msgs.where(F.col("value").isNotNull() & F.col("value").rlike(NON_WS))
     out = kept.select("topic", "topic_partition", "msg_offset", "msg_ts", "ts_type", "key", "value")
-    (out.repartition(1) if single_file else out).write.mode("overwrite") \
-        .option("timestampFormat", ARCHIVE_TIME_FORMAT).json(path)
+    joined = single_file and can_join_files(feed.sparkSession, path)
+    (out.repartition(1) if single_file and not joined else out).write.mode("overwrite") \
+        .option("timestampFormat", ARCHIVE_TIME_FORMAT).option("compression", "none").json(path)
+    if joined:
+        join_part_files(feed.sparkSession, path)
     schema = ("topic STRING, topic_partition INT, msg_offset BIGINT, msg_ts TIMESTAMP, "
               "ts_type INT, key STRING, value STRING")
     return feed.sparkSession.read.schema(schema).option("timestampFormat", ARCHIVE_TIME_FORMAT).json(path)

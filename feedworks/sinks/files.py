@@ -1,8 +1,8 @@
 """Text output forms and their readers.
 
-``single_file`` output is opt-in: it funnels the final (already aggregated)
-rows through one writing task, which is what a one-file deliverable
-requires; the work before it keeps its parallelism.
+``single_file`` output is opt-in.  Small results (already aggregated rows) go
+through one writing task; ``join_part_files`` makes one file of a large result
+that many tasks have written.
 """
 
 from __future__ import annotations
@@ -40,6 +40,63 @@ def read_kv_text(spark: SparkSession, path: str) -> DataFrame:
                                         parts[1].try_cast("bigint").alias("count"))
 
 
+JOINED_RANGE_BYTES = 64 << 20
+
+
+def can_join_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``join_part_files`` works in the store of ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).getUri().getScheme() in ("file", "hdfs")
+
+
+def join_part_files(spark: SparkSession, path: str, range_bytes: int = JOINED_RANGE_BYTES) -> None:
+    """Make one file of the uncompressed text files that a job has just written to ``path``.
+
+    HDFS joins files without copying them.  In a folder shared by all machines, tasks copy ranges of
+    at most ``range_bytes`` to their places in the new file, so none of them handles the whole.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    parts = sorted((s.getPath().getName(), s.getLen()) for s in store.listStatus(folder)
+                   if s.getPath().getName().startswith("part-"))
+    if len(parts) < 2:
+        return
+    if store.getUri().getScheme() == "hdfs":
+        rest = spark.sparkContext._gateway.new_array(hadoop.Path, len(parts) - 1)
+        for i, (name, _) in enumerate(parts[1:]):
+            rest[i] = hadoop.Path(folder, name)
+        store.concat(hadoop.Path(folder, parts[0][0]), rest)
+        return
+    root = store.makeQualified(folder).toUri().getPath()
+    joined = f"{root}/_joined"
+    ranges, place = [], 0
+    for name, size in parts:
+        ranges += [(f"{root}/{name}", start, min(range_bytes, size - start), place + start)
+                   for start in range(0, size, range_bytes)]
+        place += size
+    with open(joined, "wb") as whole:
+        whole.truncate(place)
+
+    def copy(share):
+        for part, start, size, at in share:
+            with open(part, "rb") as source, open(joined, "r+b") as whole:
+                source.seek(start)
+                whole.seek(at)
+                while size:
+                    piece = source.read(min(size, 1 << 20))
+                    if not piece:
+                        raise OSError(f"{part} is shorter than when it was written")
+                    whole.write(piece)
+                    size -= len(piece)
+
+    if ranges:
+        spark.sparkContext.parallelize(ranges, len(ranges)).foreachPartition(copy)
+    for name, _ in parts:
+        store.delete(hadoop.Path(folder, name), False)
+    store.rename(hadoop.Path(folder, "_joined"), hadoop.Path(folder, parts[0][0]))
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> None:
     writer = df.write.mode(mode)

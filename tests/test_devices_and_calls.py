@@ -1,5 +1,6 @@
 """Device and call jobs on hand-made topic records and against brute force."""
 
+import os
 import json
 import math
 
@@ -236,3 +237,21 @@ def test_hourly_rollup_within_bounds(spark, small):
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [i + 1 for i, x in enumerate(s) if x == v]
             assert ranks and min(abs(k - math.ceil(q * len(s))) for k in ranks) <= max(1, 0.01 * len(s))
+
+
+def test_archive_is_one_file_joined_from_those_of_all_tasks(spark, tmp_path):
+    from feedworks.sinks.files import join_part_files
+    # Made-up messages.
+    values = [f"message {i} é" for i in range(100)] + [" ", None]
+    feed = topic_df(spark, values).repartition(5)
+    path = f"{tmp_path}/archive"
+    for _ in range(2):
+        kept = calls.archive_messages(feed, path)
+        assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1
+        assert sorted(r.value for r in kept.collect()) == sorted(values[:100])
+    numbers = spark.range(50).selectExpr("cast(id as string)").repartitionByRange(4, "id")
+    numbers.sortWithinPartitions("id").write.text(f"{tmp_path}/lines")
+    join_part_files(spark, f"{tmp_path}/lines", range_bytes=7)
+    [part] = [f for f in os.listdir(f"{tmp_path}/lines") if f.startswith("part-")]
+    with open(f"{tmp_path}/lines/{part}") as lines:
+        assert lines.read().split() == sorted(map(str, range(50)))
