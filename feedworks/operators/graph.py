@@ -1,10 +1,9 @@
 """Iterated jobs on graphs kept as edge tables: connected components and link ranks.
 
-Components are found by min-label propagation.  Each round every node takes the smallest label among itself and its
-neighbours, then jumps to its label's label (pointer jumping), so long
-chains collapse in logarithmically many rounds.  Each round is written to the
-shared work folder, cutting its lineage; the loop stops when no label changes.
-Hub nodes become skewed join keys, which adaptive execution splits.
+Components are found by contraction.  Every node joins its smallest neighbour, which makes trees;
+each tree becomes one node, its root, and only the edges between trees go on to the next round.
+At most half of the nodes are left after a round, and usually very few.  Each round is written to
+the shared work folder, cutting its lineage.
 """
 
 from __future__ import annotations
@@ -17,51 +16,57 @@ from pyspark.sql import functions as F
 from feedworks.session import drop_stage, materialize, work_dir
 
 
-def _fingerprint(labels: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Attach an order-free fingerprint of the (node, label) set, collected as the rows are written."""
-    obs = Observation(name)
-    h1 = F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))
-    h2 = F.sum(F.hash("node", "label").cast("decimal(38,0)"))
-    return labels.observe(obs, h1.alias("h1"), h2.alias("h2"), F.count(F.lit(1)).alias("n")), obs
+def _climb(tree: DataFrame) -> DataFrame:
+    """(node, root) of a stored (node, root) table whose ``root`` is so far any node above ``node``.
+
+    Each pass doubles the steps that every node has climbed, so long chains take few passes.
+    """
+    while True:
+        used = tree.select(F.col("root").alias("node")).distinct()
+        above = materialize(tree.where("node <> root").join(used, "node")
+                            .select(F.col("node").alias("root"), F.col("root").alias("above")), "above")
+        if above.isEmpty():
+            drop_stage(above)
+            return tree
+        higher = materialize(tree.join(above, "root", "left")
+                             .select("node", F.coalesce("above", "root").alias("root")), "tree")
+        for done in (tree, above):
+            drop_stage(done)
+        tree = higher
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component): component is the smallest node id reachable from node.
 
-    Ids are compared in their natural order (code points for text).  Self
-    loops and repeated edges change nothing.  Labels only ever decrease, so a
-    round that leaves the set of (node, label) pairs unchanged is final; the
-    set is compared by two independent 64-bit hash sums collected while the
-    round is written, which costs no extra pass.  Each round is written to
-    the work folder and read back, which cuts the lineage.
+    Ids are compared in their natural order (code points for text).  Self loops and repeated edges
+    change nothing.  A node only ever joins a smaller one, so the smallest of a component is
+    never absorbed and is the last one left.
     """
     work_dir(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    adj = (e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .distinct())
-    adj = materialize(adj, "adjacency")
-    first = (adj.groupBy("a").agg(F.min("b").alias("m"))
-                .select(F.col("a").alias("node"), F.least("a", "m").alias("label")))
-    observed, obs = _fingerprint(first, "components_0")
-    labels = materialize(observed, "labels")
-    previous = obs.get
-    for round_no in count(1):
-        hop = (adj.join(labels.withColumnRenamed("node", "a"), "a")
-                  .select(F.col("b").alias("node"), "label"))
-        best = (labels.unionByName(hop).groupBy("node")
-                      .agg(F.min("label").alias("label")))
-        parent = best.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (best.join(parent, "label", "left")
-                      .select("node", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        observed, obs = _fingerprint(jumped, f"components_{round_no}")
-        done, labels = labels, materialize(observed, "labels")
+    rest = materialize(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")), "edges")
+    rounds = []
+    while not rounds or not rest.isEmpty():
+        ends = rest.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("near")),
+                                             F.struct(F.col("b").alias("node"), F.col("a").alias("near"))))
+                           .alias("end")).select("end.*")
+        tree = _climb(materialize(ends.groupBy("node").agg(F.min("near").alias("near"))
+                                  .select("node", F.least("node", "near").alias("root")), "tree"))
+        rounds.append(tree)
+        between = (rest.where("a <> b").join(tree.toDF("a", "from"), "a").join(tree.toDF("b", "to"), "b")
+                   .where(F.col("from") != F.col("to"))
+                   .select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b")).distinct())
+        done, rest = rest, materialize(between, "edges")
         drop_stage(done)
-        current = obs.get
-        if current == previous:
-            break
-        previous = current
-    drop_stage(adj)
-    return labels.select("node", F.col("label").alias("component"))
+    drop_stage(rest)
+    found = rounds.pop()
+    while rounds:
+        lower = rounds.pop()
+        whole = materialize(lower.join(found.toDF("root", "last"), "root", "left")
+                            .select("node", F.coalesce("last", "root").alias("root")), "tree")
+        for done in (lower, found):
+            drop_stage(done)
+        found = whole
+    return found.select("node", F.col("root").alias("component"))
 
 
 def link_ranks(nodes: DataFrame, links: DataFrame, damping: float = 0.85,

@@ -362,9 +362,9 @@ def run_archive_call_messages(spark, folder):
 
 
 def call_edges(feed: DataFrame) -> DataFrame:
-    """Distinct (src, dst) pairs of caller and callee, both present; a number may call itself."""
+    """(src, dst): caller and callee of every call with both present; a number may call itself."""
     c = calls(feed).where((F.col("caller") != "") & (F.col("callee") != ""))
-    return c.select(F.col("caller").alias("src"), F.col("callee").alias("dst")).distinct()
+    return c.select(F.col("caller").alias("src"), F.col("callee").alias("dst"))
 
 
 def call_graph_components(feed: DataFrame) -> DataFrame:
@@ -375,7 +375,7 @@ def call_graph_components(feed: DataFrame) -> DataFrame:
 
 def influential_numbers(feed: DataFrame) -> DataFrame:
     """(number, callers, rank): how much calling leads to each number, also through its callers."""
-    edges = materialize(call_edges(feed), "edges")
+    edges = materialize(call_edges(feed).distinct(), "edges")
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     links = edges.where("src <> dst")
     callers = links.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("callers"))

@@ -1,6 +1,7 @@
 """Device and call jobs on hand-made topic records and against brute force."""
 
 import os
+import random
 import json
 import math
 
@@ -255,3 +256,27 @@ def test_archive_is_one_file_joined_from_those_of_all_tasks(spark, tmp_path):
     [part] = [f for f in os.listdir(f"{tmp_path}/lines") if f.startswith("part-")]
     with open(f"{tmp_path}/lines/{part}") as lines:
         assert lines.read().split() == sorted(map(str, range(50)))
+
+
+def test_components_store_each_edge_once(spark, monkeypatch):
+    from feedworks.operators import graph
+    stored = []
+    keep = graph.materialize
+
+    def counted(df, name="stage"):
+        out = keep(df, name)
+        stored.append(out.count())
+        return out
+    monkeypatch.setattr(graph, "materialize", counted)
+    edges = [("hub", f"n{i:03d}") for i in range(300)] + [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(299)]
+    found = connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()
+    assert {r.component for r in found} == {"hub"} and len(found) == 301
+    assert sum(stored) < 2 * len(edges)
+
+
+def test_components_of_random_graphs_equal_union_find(spark):
+    rng = random.Random(5)
+    for links in (40, 90, 200):
+        edges = [(rng.randrange(100), rng.randrange(100)) for _ in range(links)]
+        found = connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()
+        assert {r.node: r.component for r in found} == _union_find(edges) and len(found) == len({*sum(edges, ())})
