@@ -280,3 +280,20 @@ def test_components_of_random_graphs_equal_union_find(spark):
         edges = [(rng.randrange(100), rng.randrange(100)) for _ in range(links)]
         found = connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()
         assert {r.node: r.component for r in found} == _union_find(edges) and len(found) == len({*sum(edges, ())})
+
+
+def test_gaps_equal_comparing_neighbours_and_move_two_times_a_slot(spark):
+    from feedworks.operators.timeseries import gaps_over
+    rng = random.Random(6)
+    times = [("a", rng.randrange(-400, 400)) for _ in range(120)]
+    times += [("b", -2**63), ("b", -2**63 + 5), ("b", -2**63 + 20)]
+    rows = spark.createDataFrame(times * 2, "k string, t long").repartition(3)
+    found = gaps_over(rows, "k", "t", 10)
+    expected = []
+    for key in "ab":
+        own = sorted({t for k, t in times if k == key})
+        expected += [(key, p, t) for p, t in zip(own, own[1:]) if t - p > 10]
+    assert sorted(tuple(r) for r in found.collect()) == expected
+    busy = spark.range(20_000).select(F.lit("a").alias("k"), F.col("id").alias("t"))
+    plan = gaps_over(busy, "k", "t", 10_000)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") < plan.rindex("partial_min") and "REPARTITION" not in plan
