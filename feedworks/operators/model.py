@@ -10,6 +10,8 @@ can score new rows without retraining.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -32,52 +34,53 @@ def _encode_name(cols: list[str]) -> str:
     return "te_" + "_".join(cols)
 
 
-def _long(rows: DataFrame, groups: list[list[str]], keep: list[str]) -> DataFrame:
-    """One row per (input row, feature group): group name ``g`` and key text ``k``."""
-    items = [F.struct(F.lit(_encode_name(cols)).alias("g"),
-                      F.to_json(F.struct(*[F.col(c) for c in cols])).alias("k"))
-             for cols in groups]
-    return rows.select(*keep, F.explode(F.array(*items)).alias("_it")).select(*keep, "_it.g", "_it.k")
+def _add_log_odds(rows: DataFrame, path: str, groups: list[list[str]], prior: float, smoothing: float,
+                  fold: str | None = None) -> DataFrame:
+    """Add one log-odds column per feature group, from the encodings saved under ``path``.
 
-
-def _wide(long_rates: DataFrame, id_col: str, keep: list[str], names: list[str]) -> DataFrame:
-    """Back to one row per input row with one log-odds column per group."""
-    return (long_rates.groupBy(id_col, *keep).pivot("g", names)
-                      .agg(F.first(_logit(F.col("rate")))))
+    Rows with a ``fold`` are rated by the examples of all other folds.  Each group's table is
+    joined on its own, so Spark broadcasts the small ones and only large ones move the rows.
+    """
+    for cols in groups:
+        name = _encode_name(cols)
+        saved = rows.sparkSession.read.parquet(f"{path}/encodings/{name}")
+        known = saved.select(*[F.col(c).alias(f"_key_{c}") for c in cols], "_sums", "_counts")
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in cols])
+        failed, seen = [F.aggregate(c, F.lit(0.0), lambda total, x: total + x) for c in ("_sums", "_counts")]
+        if fold:
+            failed, seen = failed - F.get("_sums", fold), seen - F.get("_counts", fold)
+        rate = ((F.coalesce(failed, F.lit(0.0)) + smoothing * prior)
+                / (F.coalesce(seen, F.lit(0.0)) + smoothing))
+        rows = (rows.join(known, same, "left").withColumn(name, _logit(rate))
+                    .drop(*known.columns))
+    return rows
 
 
 def fit_rate_model(train: DataFrame, label: str, groups: list[list[str]], path: str,
                    id_col: str, smoothing: float = SMOOTHING, folds: int = FOLDS) -> None:
     """Fit encodings and a logistic regression on ``train``; save both under ``path``.
 
-    All groups are encoded together: rows are unpivoted to (row, group, key),
-    so the per-fold statistics of every group come from one aggregation, and
-    one pivot brings the features back to one row per training row.
+    A group's encodings hold the sum of labels and the number of rows of each fold for every key.
     """
     spark = train.sparkSession
     work_dir(spark)
-    y = F.col(label).cast("double")
     names = [_encode_name(cols) for cols in groups]
-    staged_train = materialize(train.select(id_col, *{c for g in groups for c in g},
-                                            y.alias("_y"),
-                                            F.pmod(F.xxhash64(id_col), F.lit(folds)).alias("_fold")),
-                               "training_rows")
-    prior = float(staged_train.agg(F.avg("_y")).first()[0])
-    long = _long(staged_train, groups, [id_col, "_y", "_fold"])
-    per_fold = long.groupBy("g", "k", "_fold").agg(F.sum("_y").alias("_sf"), F.count("*").alias("_nf"))
-    full = per_fold.groupBy("g", "k").agg(F.sum("_sf").alias("_s"), F.sum("_nf").alias("_n"))
-    full.write.mode("overwrite").parquet(f"{path}/encodings")
-    full = spark.read.parquet(f"{path}/encodings")
-    oof = (per_fold.join(full, ["g", "k"])
-                   .select("g", "k", "_fold", ((F.col("_s") - F.col("_sf") + smoothing * prior)
-                                               / (F.col("_n") - F.col("_nf") + smoothing)).alias("rate")))
-    rows = materialize(_wide(long.join(oof, ["g", "k", "_fold"]), id_col, ["_y"], names), "features")
+    examples = train.select(*{c: None for g in groups for c in g}, F.col(label).cast("double").alias("_y"),
+                            F.pmod(F.xxhash64(id_col), F.lit(folds)).cast("int").alias("_fold"))
+    prior = float(examples.agg(F.avg("_y")).first()[0])
+    in_fold = [F.col("_fold") == i for i in range(folds)]
+    for cols, name in zip(groups, names):
+        (examples.groupBy(*cols)
+         .agg(F.array(*[F.sum(F.when(here, F.col("_y")).otherwise(0.0)) for here in in_fold]).alias("_sums"),
+              F.array(*[F.count_if(here).cast("double") for here in in_fold]).alias("_counts"))
+         .write.mode("overwrite").parquet(f"{path}/encodings/{name}"))
+    rows = materialize(_add_log_odds(examples, path, groups, prior, smoothing, "_fold").select("_y", *names),
+                       "features")
     pipe = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"),
                             LogisticRegression(featuresCol="features", labelCol="_y",
                                                maxIter=30, regParam=0.001)])
     pipe.fit(rows).write().overwrite().save(f"{path}/pipeline")
     drop_stage(rows)
-    drop_stage(staged_train)
     spark.createDataFrame([(prior, smoothing, [",".join(g) for g in groups])],
                           "prior double, smoothing double, groups array<string>") \
          .write.mode("overwrite").parquet(f"{path}/meta")
@@ -89,12 +92,8 @@ def score_rate_model(spark: SparkSession, path: str, rows: DataFrame, id_col: st
     meta = spark.read.parquet(f"{path}/meta").first()
     prior, smoothing = meta["prior"], meta["smoothing"]
     groups = [spec.split(",") for spec in meta["groups"]]
-    names = [_encode_name(cols) for cols in groups]
-    full = spark.read.parquet(f"{path}/encodings")
-    long = _long(rows, groups, [id_col]).join(full, ["g", "k"], "left")
-    rate = ((F.coalesce(F.col("_s"), F.lit(0.0)) + smoothing * prior)
-            / (F.coalesce(F.col("_n"), F.lit(0)) + smoothing))
-    feats = _wide(long.withColumn("rate", rate), id_col, [], names)
+    inputs = rows.select(id_col, *{c: None for g in groups for c in g})
+    feats = _add_log_odds(inputs, path, groups, prior, smoothing)
     result = PipelineModel.load(f"{path}/pipeline").transform(feats)
     return result.select(id_col, vector_to_array("probability")[1].alias(out))
 

@@ -391,14 +391,18 @@ FAILURE_FEATURES = [["station_id"], ["hour"], ["station_id", "hour"], ["callee"]
 
 
 def failure_examples(feed: DataFrame) -> DataFrame:
-    """Distinct calls (by trimmed value) with model inputs and the ``failed`` label."""
-    c = (calls(feed).withColumn("call_ms", to_long("call_time"))
+    """Distinct calls (by trimmed value) with model inputs and the ``failed`` label.
+
+    Only the values are shuffled; what they hold is read afterwards.
+    """
+    values = feed.select(trim_ws(utf8("msg_value")).cast("binary").alias("msg_value")).distinct()
+    c = (calls(values).withColumn("call_ms", to_long("call_time"))
          .where(F.col("call_ms").between(MIN_EPOCH_MS, MAX_EPOCH_MS))
-         .withColumn("call_value", trim_ws("value")))
+         .withColumnRenamed("value", "call_value"))
     ts = F.timestamp_millis("call_ms")
     return c.select("call_value", "station_id", "caller", "callee", ts.alias("call_ts"),
                     F.hour(ts).alias("hour"), F.dayofweek(ts).alias("dow"),
-                    (F.lower(trim_ws("call_status")) != "success").alias("failed")).distinct()
+                    (F.lower(trim_ws("call_status")) != "success").alias("failed"))
 
 
 def call_failure_model(feed: DataFrame, model_path: str,

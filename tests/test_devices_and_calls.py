@@ -297,3 +297,16 @@ def test_gaps_equal_comparing_neighbours_and_move_two_times_a_slot(spark):
     busy = spark.range(20_000).select(F.lit("a").alias("k"), F.col("id").alias("t"))
     plan = gaps_over(busy, "k", "t", 10_000)._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Exchange") < plan.rindex("partial_min") and "REPARTITION" not in plan
+
+
+def test_rate_model_scores_rows_without_copying_them(spark, tmp_path):
+    from feedworks.operators.model import fit_rate_model, score_rate_model
+    # Made-up examples: station s1 fails most of the time.
+    rows = spark.createDataFrame([(f"c{i}", f"s{i % 2}", None if i % 5 else i, i % 2 == 1 and i % 7 > 0)
+                                  for i in range(400)], "id string, station string, line long, failed boolean")
+    fit_rate_model(rows, "failed", [["station"], ["station", "line"]], f"{tmp_path}/model", "id")
+    scored = score_rate_model(spark, f"{tmp_path}/model", rows, "id")
+    p = {r.id: r.p for r in scored.collect()}
+    assert len(p) == 400 and p["c1"] > 0.6 > 0.3 > p["c2"]
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Aggregate" not in plan
