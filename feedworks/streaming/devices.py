@@ -17,6 +17,8 @@ from feedworks.sinks.keyed import (
 from feedworks.streaming.runner import run_once, stream_table
 
 STATS_SCHEMA = "device_type STRING, count_device BIGINT, avg_signal DOUBLE"
+# There is one row of state per device type, so more partitions only cost time in every trigger.
+STATS_STATE_PARTITIONS = 2
 
 
 def running_device_stats(feed: DataFrame, threshold: float = 30.0) -> DataFrame:
@@ -44,7 +46,7 @@ def running_device_stats_sql(feed: DataFrame, view: str, threshold: float = 30.0
 def stream_device_stats(feed: DataFrame, table: str, checkpoint: str, sql_view: str | None = None) -> DataFrame:
     """Complete-mode device statistics, each trigger's result replacing ``table``."""
     stats = running_device_stats_sql(feed, sql_view) if sql_view else running_device_stats(feed)
-    run_once(stats, checkpoint, "complete", sink=snapshot_sink(table))
+    run_once(stats, checkpoint, "complete", sink=snapshot_sink(table), state_partitions=STATS_STATE_PARTITIONS)
     return read_snapshot(feed.sparkSession, table, STATS_SCHEMA)
 
 

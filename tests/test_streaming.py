@@ -252,3 +252,12 @@ def test_csv_files_that_arrive_between_runs_are_read_once(spark, work):
     assert rows == {"Ann": (20, "chess", None), "Bob": (None, "chess", "Bob;24.5;chess"), "Cy": (21, None, None),
                     "Di": (22, None, "Di;22"), "Ed": (23, "Chess", "Ed;23;Chess;extra"),
                     "name": (None, "hobby", "name;age;hobby"), "Fay": (None, "chess", "Fay; 22;chess")}
+
+
+def test_device_statistics_keep_their_few_rows_of_state_together(spark, small, tmp_path):
+    from feedworks.plans.devices import run_device_stats
+    from feedworks.streaming.devices import stream_device_stats
+    from feedworks.streaming.runner import stream_table
+    found = stream_device_stats(stream_table(spark, small, "device_feed"), f"{tmp_path}/table", f"{tmp_path}/c")
+    assert sorted(map(str, found.collect())) == sorted(map(str, run_device_stats(spark, small).collect()))
+    assert len([f for f in (tmp_path / "c/state/0").iterdir() if f.name.isdigit()]) == 2
