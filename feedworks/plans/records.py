@@ -86,21 +86,23 @@ def related_items(ratings: DataFrame, min_common: int = 2, k: int = 10,
     Similarity is the number of users who rated both, ``common``, divided by those who rated
     either; items need ``min_common`` such users.  A user with n items makes n * (n - 1) / 2 pairs,
     so those of a user with more than ``share_items`` are made in shares: a share has its part of
-    the items and meets all of them.  Pairs are counted before they are shuffled.
+    the items and meets all of them.  Pairs are counted before they are shuffled, by numbers given
+    to the items, which are much faster to compare than their ids.
     """
-    rated = materialize(ratings.select("user_id", "item_id").distinct(), "rated")
+    named = materialize(ratings.select("user_id", "item_id").distinct(), "named")
+    items = materialize(named.groupBy("item_id").agg(F.count(F.lit(1)).alias("users"))
+                        .withColumn("number", F.monotonically_increasing_id()), "items")
+    rated = materialize(named.join(items, "item_id").select("user_id", "number"), "rated")
     shares = (rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
               .select("user_id", F.ceil(F.col("n") / share_items).alias("shares")))
     shared = rated.join(shares, "user_id")
-    part = shared.select("user_id", F.pmod(F.xxhash64("item_id"), "shares").alias("share"),
-                         F.col("item_id").alias("item"))
+    part = shared.select("user_id", F.pmod(F.xxhash64("number"), "shares").alias("share"),
+                         F.col("number").alias("one"))
     whole = shared.select("user_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
-                          F.col("item_id").alias("other"))
-    pairs = (part.join(whole, ["user_id", "share"]).where("item < other").groupBy("item", "other")
+                          F.col("number").alias("two"))
+    pairs = (part.join(whole, ["user_id", "share"]).where("one < two").groupBy("one", "two")
              .agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= min_common))
-    users = rated.groupBy("item_id").agg(F.count(F.lit(1)).alias("users"))
-    alike = (pairs.join(users.select(F.col("item_id").alias("item"), F.col("users").alias("a")), "item")
-             .join(users.select(F.col("item_id").alias("other"), F.col("users").alias("b")), "other")
+    alike = (pairs.join(items.toDF("item", "a", "one"), "one").join(items.toDF("other", "b", "two"), "two")
              .withColumn("similarity", F.col("common") / (F.col("a") + F.col("b") - F.col("common"))))
     both = alike.select(F.explode(F.array(
         F.struct(F.col("item").alias("item_id"), F.col("other").alias("related_item"), "common", "similarity"),

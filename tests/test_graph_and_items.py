@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -76,3 +77,11 @@ def test_weak_signals_may_last_for_days(spark):
     assert found == [("a", start, start + 49 * hour, 50, 24.0),
                      ("a", start + 51 * hour, start + 95 * hour, 45, 24.0),
                      ("b", start, start + 2, 2, 12.5), ("b", start + 4, start + 4, 1, 30.0)]
+
+
+def test_pairs_of_items_are_counted_by_number(spark):
+    rated = spark.createDataFrame([(user, item) for user in ("u1", "u2") for item in "ab"],
+                                  "user_id string, item_id string")
+    found = related_items(rated)
+    assert sorted(tuple(r) for r in found.collect()) == [("a", "b", 1, 2, 1.0), ("b", "a", 1, 2, 1.0)]
+    assert re.search(r"keys=\[one#\d+L, two#\d+L\]", found._jdf.queryExecution().executedPlan().toString())
