@@ -17,10 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.llm.text_arrays import SYMBOLS_ANY_CASE, split_words, text_chunks
-from feedworks.session import run_dir
+from feedworks.session import run_dir, session_setting
 
 END_ID = 1
 CACHED_WORDS = 1_500_000
+# What a task holds at once, besides the words it remembers: a batch of texts from Spark, the
+# part of it that is cut into words, and the new words that the tokenizer is given.
+BATCH_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
+LEARNED_AT_ONCE = 8192
 
 BYTES = np.arange(256)
 LETTER = np.isin(BYTES | 0x20, np.arange(ord("a"), ord("z") + 1)) & (BYTES < 0x80)
@@ -49,7 +54,7 @@ class Places:
     object for each.  A chunk of texts may hold more than CACHED_WORDS words, so it can grow.
     """
 
-    def __init__(self, size: int = 1 << 22):
+    def __init__(self, size: int = 1 << 16):
         self.used = 0
         self.hashes, self.numbers = np.zeros(size, np.uint64), np.zeros(size, np.int32)
 
@@ -70,12 +75,13 @@ class Places:
         """Take in distinct new hashes."""
         size = len(self.hashes)
         while 2 * (self.used + len(hashes)) > size:
-            size *= 4
+            size *= 2
         if size > len(self.hashes):
             held = np.flatnonzero(self.numbers)
             old = self.hashes[held[np.argsort(self.numbers[held])]]
             self.__init__(size)
-            self.add(old)
+            for k in range(0, len(old), 1 << 16):
+                self.add(old[k:k + (1 << 16)])
         last = len(self.hashes) - 1
         numbers = np.arange(self.used + 1, self.used + len(hashes) + 1, dtype=np.int32)
         at = (hashes & np.uint64(last)).astype(np.int64)
@@ -162,8 +168,10 @@ class WordTokenizer:
                 self.forget()
                 new = np.arange(len(words.hashes))
                 keys, first = np.unique(words.hashes, return_index=True)
-            spans = zip(words.starts[new[first]].tolist(), words.ends[new[first]].tolist())
-            self.learn(keys, [data[start:end].decode() for start, end in spans])
+            for k in range(0, len(keys), LEARNED_AT_ONCE):
+                at = new[first[k:k + LEARNED_AT_ONCE]]
+                spans = zip(words.starts[at].tolist(), words.ends[at].tolist())
+                self.learn(keys[k:k + LEARNED_AT_ONCE], [data[start:end].decode() for start, end in spans])
             place[new] = self.places.find(words.hashes[new])
         ends = words.bounds[1:]
         known = pa.ListArray.from_arrays(pa.array(self.bounds[:self.places.used + 2]), pa.array(self.ids))
@@ -183,7 +191,7 @@ def _encode(definition):
         tokenizer = _TOKENIZERS.get(key) or _TOKENIZERS.setdefault(key, WordTokenizer(text))
         before = 0
         for batch in batches:
-            for texts in text_chunks(batch.column("text")):
+            for texts in text_chunks(batch.column("text"), CHUNK_BYTES):
                 ids, bounds = tokenizer.encode(texts)
                 rows = batch.slice(texts.first_row, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays(
@@ -213,7 +221,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: s
     rows = rows.withColumn("part", F.spark_partition_id())
     schema = (f"id {rows.schema['id'].dataType.simpleString()}, part int, before bigint, "
               "n_tokens bigint, ids array<int>")
-    rows.mapInArrow(_encode(definition), schema).write.options(**FILE_OPTIONS).parquet(path)
+    with session_setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)):
+        rows.mapInArrow(_encode(definition), schema).write.options(**FILE_OPTIONS).parquet(path)
 
 
 def read_token_files(spark, path: str) -> DataFrame:

@@ -58,6 +58,42 @@ def test_places_keep_their_numbers_when_the_table_grows():
     assert sorted(places.find(hashes)) == list(range(1, len(hashes) + 1))
 
 
+def test_memory_follows_the_words_met(definition, monkeypatch):
+    learned = []
+    learn = token_files.WordTokenizer.learn
+    monkeypatch.setattr(token_files.WordTokenizer, "learn",
+                        lambda self, keys, words: (learned.append(len(words)), learn(self, keys, words)))
+    tokenizer = token_files.WordTokenizer(definition)
+    assert len(tokenizer.places.hashes) <= 1 << 16
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = [a + b + c + d for a in letters for b in letters for c in letters for d in "xyz"]
+    plain = Tokenizer.from_str(definition)
+    assert encoded(tokenizer, [" ".join(words)]) == [plain.encode(" ".join(words), add_special_tokens=False).ids
+                                                     + [token_files.END_ID]]
+    assert sum(learned) == len(words) and max(learned) <= 8192
+    assert len(tokenizer.places.hashes) <= 4 * len(words)
+
+
+def test_tasks_get_long_texts_in_small_batches(spark, tmp_path, monkeypatch):
+    def sizes(definition):
+        def run(batches):
+            for batch in batches:
+                n = pa.array([batch.nbytes] * batch.num_rows, pa.int64())
+                ids = pa.array([[1]] * batch.num_rows, pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch["id"], batch["part"], n, n, ids],
+                                                 ["id", "part", "before", "n_tokens", "ids"])
+        return run
+
+    monkeypatch.setattr(token_files, "_encode", sizes)
+    rows = spark.range(0, 300, 1, 1).selectExpr("id as doc_id", "repeat('long text ', 10000) as text")
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    token_files.write_token_files(rows, str(tmp_path / "ids"), token_files.default_tokenizer(), by_id=False)
+    assert spark.conf.get(key, None) == before
+    found = spark.read.parquet(str(tmp_path / "ids")).selectExpr("count(*) n", "max(n_tokens) size").first()
+    assert found.n == 300 and found.size < 5 << 20
+
+
 def test_files_of_an_empty_table_and_of_clashing_columns(spark, tmp_path):
     schema = "doc_id long, text string, id string, part int, ids string"
     token_files.write_token_files(spark.createDataFrame([], schema), str(tmp_path / "none"),
