@@ -112,6 +112,7 @@ class WordTokenizer:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.letters = self.joining_letters()
         self.forget()
 
     def forget(self) -> None:
@@ -121,13 +122,22 @@ class WordTokenizer:
         self.bounds = np.ones(1 << 14, np.int32)
         self.bounds[0] = 0
 
+    def joining_letters(self) -> frozenset[str]:
+        """Latin letters that never part a word: all but those that the tokenizer rewrites with a mark."""
+        letters = [c for c in map(chr, range(0x250)) if c.isalpha()]
+        tried = self.tokenizer.encode([f"{c}a{c}" for c in letters], is_pretokenized=True, add_special_tokens=False)
+        ends = np.array(tried.word_ids, np.int64)[self.ends_word[np.array(tried.ids, np.int64)]]
+        once = np.bincount(ends, minlength=len(letters)) == 1
+        return frozenset(c for c, joins in zip(letters, once) if joins)
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all words in a row, how many each has, and the order in which they stand.
 
-        Words of plain letters are encoded as one text, which is faster.  Each ends with the first
+        Words of Latin letters are encoded as one text, which is faster.  Each ends with the first
         of its ids that marks a word's end; for tokenizers without such ids, all go the other way.
         """
-        plain = np.array([word.isascii() and word.isalpha() for word in words], bool)
+        plain = np.array([word.isalpha() and (word.isascii() or self.letters.issuperset(word))
+                          for word in words], bool)
         whole, = self.tokenizer.encode_batch_fast(
             [" ".join(word for word, joined in zip(words, plain) if joined)], add_special_tokens=False)
         ids = np.array(whole.ids, np.int32)

@@ -58,6 +58,17 @@ def test_places_keep_their_numbers_when_the_table_grows():
     assert sorted(places.find(hashes)) == list(range(1, len(hashes) + 1))
 
 
+def test_words_of_every_latin_letter(definition):
+    """Accented words go with the plain ones, except for letters that become two characters."""
+    tokenizer = token_files.WordTokenizer(definition)
+    assert {"a", "Z", "é", "ß", "Ñ", "ő"} <= tokenizer.letters and "İ" not in tokenizer.letters
+    letters = [c for c in map(chr, range(0x250)) if c.isalpha()]
+    texts = [f"{c} x{c} {c}x {c}{d} {d}n{c}" for c, d in zip(letters, reversed(letters))]
+    plain = Tokenizer.from_str(definition)
+    assert encoded(tokenizer, texts) == [plain.encode(t, add_special_tokens=False).ids + [token_files.END_ID]
+                                         for t in texts]
+
+
 def test_memory_follows_the_words_met(definition, monkeypatch):
     learned = []
     learn = token_files.WordTokenizer.learn
