@@ -54,6 +54,15 @@ def test_interval_counts_start_again_each_interval(spark, work):
         "20260601000000", "20260601000005", "20260601000010"]
 
 
+def test_interval_folders_are_written_by_several_tasks(spark, work):
+    counts = spark.range(24).selectExpr("timestamp_seconds(1780272000 + 5 * id) AS batch_start",
+                                        "'w' AS word", "id AS count")
+    out = sw.write_interval_folders(counts, f"{work}/folders")
+    assert out.count() == 24
+    parts = out.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct().count()
+    assert parts > 4
+
+
 def test_tables_of_one_or_several_files_stream_alike(spark, work):
     rows = spark.createDataFrame([line(i, f"w{i % 3} x", i) for i in range(20)], LINES)
     rows.repartition(4).write.parquet(f"{work}/many/text_lines.parquet")
