related_items: count pairs of items in the task that makes them

Symptom: related_items spilled to disk while it counted which items were rated together, and then shuffled nearly every pair.
Evidence: on 600,000 ratings, six tasks made 62 million pairs and combined them to only 49 million counts; 319 MB spilled, 391 MB shuffled, 11,058 JVM CPU seconds per input GB.
Fix: deal the items into groups and send each pair of groups to one task, with what every user rated of the two. All counts of a pair then meet in one task, which holds about a million of them, and the number of tasks grows with the data.
Effect: at 1 GB of input CPU 2070 -> 946 s, shuffle 3.62 -> 0.76 GB, spill 2.87 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 114 -> 6 s, peak JVM execution memory of a task 1523 -> 306 MB; at 6 GB of input CPU 8153 -> 3294 s, shuffle 12.34 -> 4.16 GB, spill 17.83 -> 3.22 GB, read 1.08 -> 1.08 GB, longest task 585 -> 28 s, peak JVM execution memory of a task 2382 -> 1174 MB; with hot keys, at 1 GB of input CPU 1964 -> 947 s, shuffle 3.62 -> 0.76 GB, spill 2.87 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 103 -> 7 s, peak JVM execution memory of a task 1523 -> 306 MB.

@@ -7,6 +7,7 @@ never fail a job; they are counted as a metric.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, Observation, Window
@@ -85,23 +86,34 @@ def related_items(ratings: DataFrame, min_common: int = 2, k: int = 10,
 
     Similarity is the number of users who rated both, ``common``, divided by those who rated
     either; items need ``min_common`` such users.  A user with n items makes n * (n - 1) / 2 pairs,
-    so those of a user with more than ``share_items`` are made in shares: a share has its part of
-    the items and meets all of them.  Pairs are counted before they are shuffled, by numbers given
-    to the items, which are much faster to compare than their ids.
+    far more than there are ratings.  So items are dealt into groups of about ``share_items``, and
+    each pair of groups goes to one task with what every user rated of the two.  The task makes and
+    counts all pairs of these items: no pair is shuffled before it is counted, and a task holds about
+    ``share_items`` ** 2 counts, however much is rated.  Items go by numbers, which are much faster to
+    compare than their ids.
     """
     named = materialize(ratings.select("user_id", "item_id").distinct(), "named")
     items = materialize(named.groupBy("item_id").agg(F.count(F.lit(1)).alias("users"))
                         .withColumn("number", F.monotonically_increasing_id()), "items")
     rated = materialize(named.join(items, "item_id").select("user_id", "number"), "rated")
-    shares = (rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-              .select("user_id", F.ceil(F.col("n") / share_items).alias("shares")))
-    shared = rated.join(shares, "user_id")
-    part = shared.select("user_id", F.pmod(F.xxhash64("number"), "shares").alias("share"),
-                         F.col("number").alias("one"))
-    whole = shared.select("user_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
-                          F.col("number").alias("two"))
-    pairs = (part.join(whole, ["user_id", "share"]).where("one < two").groupBy("one", "two")
-             .agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= min_common))
+    squares = rated.groupBy("user_id").count().agg(F.sum(F.pow("count", F.lit(2)))).first()[0] or 0
+    # As many groups as the items need, or fewer if users make fewer pairs than the items allow.
+    groups = max(1, math.ceil(min(items.count(), math.sqrt(squares)) / share_items))
+    baskets = (rated.repartition("user_id")
+               .groupBy("user_id", F.pmod(F.xxhash64("number"), F.lit(groups)).alias("group"))
+               .agg(F.collect_list("number").alias("numbers")))
+    met = (baskets.toDF("user_id", "a", "ones").join(baskets.toDF("user_id", "b", "twos"), "user_id")
+           .where("a <= b")
+           .select((F.col("b") * (F.col("b") + 1) / 2 + F.col("a")).cast("int").alias("task"),
+                   (F.col("a") < F.col("b")).alias("apart"), "ones", "twos")
+           .repartitionById(groups * (groups + 1) // 2, "task"))
+    # With the task among the keys, Spark knows that equal pairs are together already.
+    keys = ["task", "one", "two"] if groups > 1 else ["one", "two"]
+    pairs = (met.select("task", "apart", "twos", F.explode("ones").alias("one"))
+             .select("task", "apart", "one", F.explode("twos").alias("two"))
+             .where("apart or one < two").groupBy(keys)
+             .agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= min_common)
+             .select("one", "two", "common"))
     alike = (pairs.join(items.toDF("item", "a", "one"), "one").join(items.toDF("other", "b", "two"), "two")
              .withColumn("similarity", F.col("common") / (F.col("a") + F.col("b") - F.col("common"))))
     both = alike.select(F.explode(F.array(

@@ -85,3 +85,26 @@ def test_pairs_of_items_are_counted_by_number(spark):
     found = related_items(rated)
     assert sorted(tuple(r) for r in found.collect()) == [("a", "b", 1, 2, 1.0), ("b", "a", 1, 2, 1.0)]
     assert re.search(r"keys=\[one#\d+L, two#\d+L\]", found._jdf.queryExecution().executedPlan().toString())
+
+
+def test_pairs_of_items_are_counted_where_they_are_made(spark):
+    rated = spark.createDataFrame([(f"u{u}", f"i{i}") for u in range(4) for i in range(u, 9)],
+                                  "user_id string, item_id string")
+    found = related_items(rated, share_items=2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"keys=\[task#\d+, one#\d+L, two#\d+L\]", plan)
+    assert not re.search(r"Exchange hashpartitioning\((task|one|two)#\d+L?, (one|two)#", plan)
+    assert len(found.collect()) == 8 * 7  # only one user rated i0
+
+
+@pytest.mark.parametrize("share_items", [1000, 1])
+def test_related_items_of_ratings_without_a_user_or_item(spark, share_items):
+    shape = "user_id string, item_id string"
+    rated = [(user, item) for user in ("u1", "u2") for item in ("a", "b", None)] * 2
+    rated += [(None, "a"), (None, "b"), (None, "c"), ("u3", ""), ("u2", ""), ("u1", "")]
+    found = related_items(spark.createDataFrame(rated, shape), share_items=share_items)
+    # The missing user counts among those who rated an item, but never as one in common.
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("", "a", 1, 2, 0.5), ("", "b", 2, 2, 0.5), ("a", "", 1, 2, 0.5),
+        ("a", "b", 2, 2, 0.5), ("b", "", 1, 2, 0.5), ("b", "a", 2, 2, 0.5)]
+    assert related_items(spark.createDataFrame([], shape), share_items=share_items).collect() == []
