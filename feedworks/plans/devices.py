device_weak_signal_episodes: place messages by device and hour once

Symptom: device_weak_signal_episodes shuffled almost four times what it read.
Evidence: on 2 million messages (0.04 GB), 140 MB written and 140 MB read in seven shuffles; messages were parsed and shuffled twice, then shuffled again by device and hour.
Fix: shuffle messages by device and hour first. Re-sent records, stronger moments and hourly totals are then found in that sorted order, and both uses of the messages share the one shuffle. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1567 -> 651 s, shuffle 1.56 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.22 GB, longest task 104 -> 35 s, peak JVM execution memory of a task 369 -> 352 MB; at 6 GB of input CPU 7856 -> 2590 s, shuffle 9.79 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 1.34 GB, longest task 163 -> 61 s, peak JVM execution memory of a task 805 -> 554 MB; with hot keys, at 1 GB of input CPU 1428 -> 642 s, shuffle 1.56 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.22 GB, longest task 54 -> 33 s, peak JVM execution memory of a task 369 -> 352 MB.

@@ -8,7 +8,7 @@ Type text is compared exactly, so ``DB`` and ``db`` are separate groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks import tables
@@ -163,11 +163,18 @@ def weak_signal_episodes(feed: DataFrame, weakest: float = 30.0) -> DataFrame:
 
     Moments of a run have the same number of stronger moments before them.  That number is counted
     within hours and carried over by a summary of each hour, so no task holds all of a device and
-    a run may be of any length.
+    a run may be of any length.  Messages are placed by device and hour once, for all of this.
     """
-    moments = (valid_device_messages(feed).groupBy("device", "event_ms").agg(F.min("signal").alias("signal"))
+    sent = (valid_device_messages(feed)
+            .select("device", F.floor(F.col("event_ms") / HOUR_MS).alias("hour"), "event_ms", "signal")
+            # Always true.  Left to a later join, it would be asked of one use only, and no shuffle be shared.
+            .where("device is not null and hour is not null").repartition("device", "hour"))
+    # The first record of a moment has its lowest signal.
+    in_order = Window.partitionBy("device", "hour").orderBy("event_ms", "signal")
+    moments = (sent.withColumn("previous", F.lag("event_ms").over(in_order))
+               .where("previous is null or previous < event_ms").drop("previous")
                .withColumn("stronger", (F.col("signal") > weakest).cast("bigint")))
-    placed = running_offsets(moments, "device", "event_ms", "stronger", out="before", block=HOUR_MS)
+    placed = running_offsets(moments, "device", "event_ms", "stronger", out="before", block="hour")
     return (placed.where(F.col("stronger") == 0).groupBy("device", "before")
             .agg(F.min("event_ms").alias("start_ms"), F.max("event_ms").alias("end_ms"),
                  F.count(F.lit(1)).alias("moments"), F.min("signal").alias("lowest_signal")).drop("before"))

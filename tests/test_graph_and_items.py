@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from feedworks.operators.graph import link_ranks
+from feedworks.operators.timeseries import running_offsets
 from feedworks.plans.devices import weak_signal_episodes
 from feedworks.plans.records import related_items
 
@@ -108,3 +109,23 @@ def test_related_items_of_ratings_without_a_user_or_item(spark, share_items):
         ("", "a", 1, 2, 0.5), ("", "b", 2, 2, 0.5), ("a", "", 1, 2, 0.5),
         ("a", "b", 2, 2, 0.5), ("b", "", 1, 2, 0.5), ("b", "a", 2, 2, 0.5)]
     assert related_items(spark.createDataFrame([], shape), share_items=share_items).collect() == []
+
+
+def test_weak_signals_are_found_with_one_shuffle_of_the_messages(spark, tmp_path):
+    values = [json.dumps({"device": d, "deviceType": "db", "signal": s, "time": t}).encode()
+              for d in "ab" for t, s in [(1, 50), (2, 20), (2, 10), (3, 5), (7_200_000, 7), (7_200_001, 31)]]
+    values += [None, b"", b'{"deviceType":"db","signal":1,"time":2}', b'{"device":"c","deviceType":"db","signal":1}']
+    spark.createDataFrame([(v,) for v in values * 2], "msg_value binary").write.parquet(f"{tmp_path}/feed")
+    found = weak_signal_episodes(spark.read.parquet(f"{tmp_path}/feed"))
+    assert sorted(tuple(r) for r in found.collect()) == [(d, 2, 7_200_000, 3, 5.0) for d in "ab"]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+    assert not re.search(r"hashpartitioning\(device#\d+, event_ms#", plan)
+
+
+@pytest.mark.parametrize("block", [10, "tens"])
+def test_running_offsets_by_blocks_of_either_kind(spark, block):
+    rows = [("a", 3, 1), ("a", 5, None), ("a", 12, 2), ("a", 40, 4), ("b", 1, 8), (None, 2, 1), ("b", None, 6)]
+    df = spark.createDataFrame(rows, "key string, at long, size long").selectExpr("*", "floor(at / 10) as tens")
+    found = running_offsets(df, "key", "at", "size", block=block).select("key", "at", "offset").collect()
+    assert sorted(tuple(r) for r in found) == [("a", 3, 0), ("a", 5, 1), ("a", 12, 1), ("a", 40, 3), ("b", 1, 6)]
