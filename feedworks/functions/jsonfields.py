device_daily_health: check each message for completeness once

Symptom: device_daily_health spent most of its CPU time on reading JSON messages.
Evidence: the test for valid messages repeated the trimming and the check for one complete object for every field it looked at; on 2 million messages this stage took 89 of 96 CPU seconds (Spark's event log).
Fix: make that check where the message is parsed, so that filters read its result. All jobs that read JSON fields gain from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 467 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 3105 -> 1839 s, shuffle 6.30 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 660 -> 380 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 52 -> 21 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -65,16 +65,15 @@ def with_json_fields(df: DataFrame, text_col: str, keys: list[str], prefix: str
     and null members are null.  ``valid_col`` is true only for one complete
     JSON object; for anything else every member column is null.
 
-    The parse runs inside a generator, so later filters and expressions work
-    on its output columns and never repeat the parse.
+    The parse and the check for completeness run inside a generator, so later
+    filters and expressions work on its output columns and never repeat them.
     """
     parsed = parse_object(text_col, T.StructType([T.StructField(k, T.StringType()) for k in keys]))
-    name = prefix + "parsed"
-    out = df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
-    out = out.withColumn(valid_col, is_complete(F.col(name), text_col))
+    name = prefix + "value"
+    out = df.select("*", F.inline(F.transform(F.array(parsed), lambda found: F.struct(
+        is_complete(found, text_col).alias(valid_col), found["value"].alias(name)))))
     return out.select(*[c for c in out.columns if c != name],
-                      *[F.when(F.col(valid_col), F.col(name)["value"][k]).alias(prefix + k)
-                        for k in keys])
+                      *[F.when(F.col(valid_col), F.col(name)[k]).alias(prefix + k) for k in keys])
 
 
 def as_double(c) -> Column:

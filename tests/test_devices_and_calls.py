@@ -310,3 +310,16 @@ def test_rate_model_scores_rows_without_copying_them(spark, tmp_path):
     assert len(p) == 400 and p["c1"] > 0.6 > 0.3 > p["c2"]
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in plan and "Aggregate" not in plan
+
+
+def test_messages_are_checked_for_completeness_once(spark):
+    good = '{"device":"a","deviceType":"db","signal":4,"time":1780272000000}'
+    # Made up for this test: texts that are not one complete object, and a copy of a message.
+    feed = topic_df(spark, [good, good, None, "", " ", good + "{}", good[:-1], f"[{good}]", f" {good}\n"],
+                    [None, None, *[b"k"] * 7])
+    valid = devices.valid_device_messages(feed)
+    assert "EndsWith" not in "".join(
+        line for line in valid._jdf.queryExecution().executedPlan().toString().split("+- ") if line.startswith("Filter"))
+    found = devices.device_daily_health(feed).collect()
+    assert [(r.device, str(r.day), r.messages, r.avg_signal, r.late_messages) for r in found] == [
+        ("a", "2026-06-01", 2, 4.0, 0)]
